@@ -1,0 +1,43 @@
+"""Bounded-memory summaries computed inside tasks."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+
+
+def frequent_candidates(df: DataFrame, group_col: str, value_col: str, share: float) -> DataFrame:
+    """(group, value) candidates: a superset of the values holding at least
+    ``share`` of their group's rows in ``df``.
+
+    Each partition folds its Arrow batches into a Misra-Gries summary with
+    ``k = ceil(1/share)`` counters per group: merging adds the counters and,
+    when more than k remain, subtracts the (k+1)-th largest and drops the
+    counters that reach zero.  A value holding more than 1/(k+1) of a
+    group's rows in a partition keeps a counter there, and a value holding
+    ``share`` of the rows overall holds at least that share in some
+    partition.  Memory per task is k counters per group plus one batch.
+    """
+    k = math.ceil(1 / share)
+    schema = df.select(group_col, value_col).schema
+
+    # Defined inside so the task closure carries it by value.
+    def summarise(batches):
+        import pandas as pd
+
+        summaries: dict = {}
+        for pdf in batches:
+            for g, part in pdf.groupby(group_col, sort=False):
+                counts = part[value_col].value_counts()
+                merged = counts if g not in summaries else summaries[g].add(counts, fill_value=0)
+                if len(merged) > k:
+                    merged = merged.sort_values(ascending=False)
+                    cut = merged.iloc[k]
+                    merged = merged[merged > cut] - cut
+                summaries[g] = merged
+        for g, summary in summaries.items():
+            if len(summary):
+                yield pd.DataFrame({group_col: [g] * len(summary), value_col: list(summary.index)})
+
+    return df.select(group_col, value_col).mapInPandas(summarise, schema).distinct()

@@ -201,6 +201,11 @@ DAILY_SCHEMA = _schema(
     "row_actual_from string not null, row_actual_to string, source_id int, "
     "row_update_dtime timestamp_ntz, row_loading_id bigint, row_hash_val string"
 )
+# Monthly layout keyed by a 64-bit client id, for loads that keep a stored key map.
+MONTHLY_SCHEMA_LONG_KEY = T.StructType(
+    [T.StructField("client_id", T.LongType(), False)] + MONTHLY_SCHEMA.fields[1:])
+JOURNAL_SCHEMA = LOAD_LOG_SCHEMA
+
 # The stored daily table adds its partition column, the month of the
 # interval start (``yyyy-MM``); it is derived from the key, so every version
 # of a key lives in one partition.

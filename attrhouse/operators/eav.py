@@ -47,12 +47,12 @@ def unpivot_to_ids(df: DataFrame, keep: list[str], spec: SourceSpec,
     return long.withColumn("attribute_id", F.col("attribute_id").cast("int"))
 
 
-def monthly_eav(df: DataFrame, spec: SourceSpec, attribute_ids: dict[str, int]) -> DataFrame:
+def monthly_eav(df: DataFrame, spec: SourceSpec, attribute_ids: dict[str, int], key_type: str = "int") -> DataFrame:
     """Monthly layout from wide rows that carry ``client_id``."""
     keep = ["client_id", "report_dt", "row_update_dtime", "loading_id", "row_hash_val"]
     long = unpivot_to_ids(df, keep, spec, attribute_ids)
     return long.select(
-        F.col("client_id").cast("int").alias("client_id"),
+        F.col("client_id").cast(key_type).alias("client_id"),
         "attribute_id",
         "report_dt",
         "attribute_value",

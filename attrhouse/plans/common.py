@@ -63,7 +63,7 @@ def daily_winners(df: DataFrame) -> DataFrame:
     return dedup.keep_last(df, dedup.DAILY_KEY, dedup.DAILY_WINNER)
 
 
-def monthly_facts(inputs: Inputs, client_map: DataFrame, where=None) -> DataFrame:
+def monthly_facts(inputs: Inputs, client_map: DataFrame, where=None, key_type: str = "int") -> DataFrame:
     """Monthly SCD1 rows of every monthly source.
 
     Wide rows are deduplicated first (winner per id and report_dt), then
@@ -77,7 +77,7 @@ def monthly_facts(inputs: Inputs, client_map: DataFrame, where=None) -> DataFram
         if where is not None:
             src = src.where(where)
         won = monthly_winners(src)
-        parts.append(eav.monthly_eav(keys.attach_keys(won, client_map), spec, ids))
+        parts.append(eav.monthly_eav(keys.attach_keys(won, client_map), spec, ids, key_type))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -187,6 +187,9 @@ def upsert_monthly(spark: SparkSession, path: str, rows: DataFrame) -> list[str]
     return upsert_partitions(spark, path, rows, MONTHLY_KEY, MONTHLY_PARTITION, MONTHLY_SCHEMA, FACT_SORT)
 
 
-def upsert_daily(spark: SparkSession, path: str, rows: DataFrame) -> list[str]:
-    return upsert_partitions(spark, path, with_start_month(rows), (*DAILY_KEY, DAILY_PARTITION), DAILY_PARTITION,
-                             DAILY_STORED_SCHEMA, FACT_SORT)
+def upsert_daily(spark: SparkSession, path: str, rows: DataFrame, touched: list[str] | None = None,
+                 exists: bool | None = None) -> list[str]:
+    if DAILY_PARTITION not in rows.columns:
+        rows = with_start_month(rows)
+    return upsert_partitions(spark, path, rows, (*DAILY_KEY, DAILY_PARTITION), DAILY_PARTITION,
+                             DAILY_STORED_SCHEMA, FACT_SORT, touched=touched, exists=exists)

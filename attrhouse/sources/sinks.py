@@ -82,7 +82,8 @@ def append_table(df: DataFrame, path: str, schema: T.StructType,
 
 
 def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, key: tuple[str, ...],
-                      partition_by: str, schema: T.StructType, sort_by: tuple[str, ...] = ()) -> list[str]:
+                      partition_by: str, schema: T.StructType, sort_by: tuple[str, ...] = (),
+                      touched: list[str] | None = None, exists: bool | None = None) -> list[str]:
     """Upsert ``updates`` into the partitioned table at ``path``.
 
     An update replaces the stored row with the same key, NULL values
@@ -92,18 +93,23 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, key: t
     key never spans two partitions.  The merged rows are checkpointed before
     the overwrite, because a plan cannot overwrite the files it reads.
 
-    Returns the partition values rewritten.
+    Callers that already know the partitions the updates touch, or whether
+    the table exists, pass ``touched`` / ``exists`` to save the jobs that
+    find out.  Returns the partition values rewritten.
     """
     if partition_by not in key:
         raise ValueError("the partition column must be part of the upsert key")
     updates = conform(updates, schema)
-    touched = [r[0] for r in updates.select(partition_by).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
+    if touched is None:
+        touched = [r[0] for r in updates.select(partition_by).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
     if len(touched) > MAX_TOUCHED_PARTITIONS:
         raise ValueError(f"an upsert may touch at most {MAX_TOUCHED_PARTITIONS} partitions")
     if not touched:
         return []
-    if table_exists(spark, path, schema):
-        stored = read_stored(spark, path, schema).where(F.col(partition_by).isin(touched))
+    if exists is None:
+        exists = table_exists(spark, path, schema)
+    if exists:
+        stored = read_stored(spark, path, schema).where(F.col(partition_by).isin(list(touched)))
         kept = stored.join(updates.select(*key), list(key), "left_anti")
         merged = kept.unionByName(updates).checkpoint(eager=True)
     else:

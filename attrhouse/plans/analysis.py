@@ -267,17 +267,10 @@ def scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     k = client_keys(inputs)
     spec = inputs.registry.source("credit_cards_info")
     first_send = F.col("loading_id") % 100 == 1
-    only_credit = Inputs(inputs.spark, inputs.data_dir, _only(inputs, spec.source_name),
-                         inputs.registry_df, inputs.wide)
+    only_credit = inputs.narrowed([spec])
     target = monthly_facts(only_credit, k, where=first_send)
     updates = monthly_facts(only_credit, k, where=~first_send)
     path = os.path.join(work_root(spark, "scd1_upsert"), "client_monthly_attrs_scd1")
     write_monthly(target, path)
     upsert_monthly(spark, path, conform(updates, MONTHLY_SCHEMA))
     return read_stored(spark, path, MONTHLY_SCHEMA)
-
-
-def _only(inputs: Inputs, source_name: str):
-    from attrhouse.model import Registry
-
-    return Registry(tuple(s for s in inputs.registry.sources if s.source_name == source_name))

@@ -25,6 +25,18 @@ class Inputs:
     registry: Registry
     registry_df: DataFrame
     wide: dict[str, DataFrame]
+    attribute_ids: dict[str, int] | None = None
+
+    def __post_init__(self):
+        # Ids always come from the whole registry, also when a job narrows
+        # ``registry`` to some of its sources.
+        if self.attribute_ids is None:
+            self.attribute_ids = self.registry.attribute_ids()
+
+    def narrowed(self, sources) -> "Inputs":
+        """The same inputs with the registry narrowed to ``sources``."""
+        return Inputs(self.spark, self.data_dir, Registry(tuple(sources)), self.registry_df, self.wide,
+                      self.attribute_ids)
 
     def source(self, spec: SourceSpec) -> DataFrame:
         return self.wide[spec.source_name]
@@ -70,7 +82,7 @@ def monthly_facts(inputs: Inputs, client_map: DataFrame, where=None, key_type: s
     keyed, then unpivoted, so the shuffles move wide rows rather than the
     4-11 times more EAV rows.
     """
-    ids = inputs.registry.attribute_ids()
+    ids = inputs.attribute_ids
     parts = []
     for spec in inputs.registry.monthly:
         src = inputs.source(spec)
@@ -83,7 +95,7 @@ def monthly_facts(inputs: Inputs, client_map: DataFrame, where=None, key_type: s
 
 def daily_facts(inputs: Inputs, client_map: DataFrame, where=None) -> DataFrame:
     """Daily SCD2 rows of every daily source, intervals copied as delivered."""
-    ids = inputs.registry.attribute_ids()
+    ids = inputs.attribute_ids
     parts = []
     for spec in inputs.registry.daily:
         src = inputs.source(spec)

@@ -95,7 +95,7 @@ def restart_pending_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _inputs_for(inputs: Inputs, spec: SourceSpec) -> Inputs:
-    return Inputs(inputs.spark, inputs.data_dir, Registry((spec,)), inputs.registry_df, inputs.wide)
+    return inputs.narrowed([spec])
 
 
 # ------------------------------------------------------------ stable keys, two loads
@@ -116,7 +116,7 @@ def incremental_monthly_load(spark: SparkSession, data_dir: str, first_until: st
     key_map = read_stored(spark, key_path, KEY_MAP_SCHEMA)
     table = os.path.join(root, MONTHLY_TARGET)
     log_path = os.path.join(root, "load_log")
-    monthly_only = Inputs(spark, data_dir, Registry(inputs.registry.monthly), inputs.registry_df, inputs.wide)
+    monthly_only = inputs.narrowed(inputs.registry.monthly)
     first_id = 1
     for step, where in enumerate([F.col("report_dt") <= F.lit(first_until), F.col("report_dt") > F.lit(first_until)]):
         facts = monthly_facts(monthly_only, key_map, where=where, key_type="long")
@@ -159,7 +159,7 @@ def replay_daily(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     table = os.path.join(root, DAILY_TARGET)
     versions = os.path.join(root, f"{DAILY_TARGET}_versions")
     log_path = os.path.join(root, "load_log")
-    ids = inputs.registry.attribute_ids()
+    ids = inputs.attribute_ids
     staging = os.path.join(root, "_replay_slices")
     step = 0
     for spec in inputs.registry.daily:
@@ -256,7 +256,7 @@ def schema_evolution_load(spark: SparkSession, data_dir: str) -> DataFrame:
     registry, status = evolved_registry(inputs, hist)
     ids_df = catalog.stable_attribute_ids(inputs.registry_df, changes)
     ids = dict(_collect_slices(ids_df, "attribute_name", "attribute_id"))
-    evolved = Inputs(spark, data_dir, registry, inputs.registry_df, inputs.wide)
+    evolved = Inputs(spark, data_dir, registry, inputs.registry_df, inputs.wide, ids)
     k = client_keys(inputs)
     monthly_path, daily_path = os.path.join(root, MONTHLY_TARGET), os.path.join(root, DAILY_TARGET)
     write_monthly(_facts_with_ids(evolved, k, ids, monthly=True), monthly_path)

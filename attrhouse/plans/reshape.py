@@ -150,8 +150,9 @@ def preview_slice(spark: SparkSession, data_dir: str, report_dt: str = "2025-03-
     rows and only those reach the final merge.
     """
     rows = read_wide_source(spark, data_dir, "credit_cards_info", [report_dt], "report_dt")
-    order = [F.col("id").asc_nulls_first(), F.col("row_update_dtime").asc_nulls_first(),
-             F.col("loading_id").asc_nulls_first(), F.col("row_hash_val").asc_nulls_first()]
+    # The listed order, then the remaining output columns, so the order is total.
+    order = [F.col(c).asc_nulls_first() for c in
+             ("id", "row_update_dtime", "loading_id", "row_hash_val", "client_income_amt", "cc_ever_nflag")]
     top = rows.orderBy(*order).limit(n)
     pos = F.row_number().over(Window.orderBy(*order)).cast("int").alias("position")
     return top.select(pos, "id", "report_dt", "row_update_dtime", "loading_id", "row_hash_val",

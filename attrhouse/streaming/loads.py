@@ -51,12 +51,18 @@ def _stored_schema(schema: T.StructType, partition: str | None) -> T.StructType:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table of the data folder as a file stream (schema from the table itself)."""
+    """A table of the data folder as a file stream (schema from the table itself).
+
+    A table stored as a folder of part files is streamed from that folder,
+    new files becoming new batches; a table stored as one file is streamed
+    from the data folder, filtered to that file's name.
+    """
+    path = table_path(data_dir, name)
     schema = read_table(spark, data_dir, name).schema
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", os.path.basename(table_path(data_dir, name)))
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(data_dir))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
+    return reader.parquet(path)
 
 
 def merge_winners(spark: SparkSession, path: str, batch: DataFrame, key: tuple[str, ...], order: tuple[str, ...],

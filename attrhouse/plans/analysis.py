@@ -132,14 +132,23 @@ def _cells(monthly: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact profile per attribute: cells, NULLs, distinct values, numeric range."""
+    """Exact profile per attribute: cells, NULLs, distinct values, numeric range.
+
+    Two aggregations: first per (attribute, value), where the partial
+    aggregate collapses repeated values inside each task, then per attribute
+    over the distinct values only.  The value text is read as a number once
+    per distinct value, not once per cell.
+    """
     inputs, monthly, daily = _facts(spark, data_dir)
-    cells = _cells(monthly, daily).join(_attribute_types(inputs), "attribute_id")
+    per_value = _cells(monthly, daily).groupBy("attribute_id", "attribute_value").agg(
+        F.count(F.lit(1)).alias("_n"))
+    typed = per_value.join(_attribute_types(inputs), "attribute_id")
     numeric = F.when(F.col("data_type").isin("DECIMAL", "INT"), F.col("attribute_value").try_cast("decimal(18,2)"))
-    return cells.groupBy("attribute_id").agg(
-        F.count(F.lit(1)).alias("cells"),
-        F.count_if(F.col("attribute_value").isNull()).alias("null_cells"),
-        F.countDistinct("attribute_value").alias("distinct_values"),
+    return typed.groupBy("attribute_id").agg(
+        F.sum("_n").cast("long").alias("cells"),
+        F.coalesce(F.sum(F.when(F.col("attribute_value").isNull(), F.col("_n"))), F.lit(0)).cast("long")
+        .alias("null_cells"),
+        F.count("attribute_value").cast("long").alias("distinct_values"),
         F.min(numeric).alias("min_value"),
         F.max(numeric).alias("max_value"),
     )

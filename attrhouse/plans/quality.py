@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from attrhouse.functions import parse_date
 from attrhouse.model import OPEN_END, PRIMARY_KEYS
 from attrhouse.operators import audit
-from attrhouse.plans.common import WIDE_SOURCES, load_inputs, slice_rows
+from attrhouse.operators.keys import surrogate_keys
+from attrhouse.plans.common import WIDE_SOURCES, Inputs, daily_facts, load_inputs, monthly_facts, slice_rows
+from attrhouse.plans.warehouse import build_tables, read_warehouse, write_daily, write_monthly
 from attrhouse.sources import read_registry, read_table
+from attrhouse.sources.sinks import overwrite_table, read_stored, work_root
 
 # Slice column of each wide source.
 SLICE_COLUMN = {"client_cards_daily": "row_actual_to", "credit_cards_info": "report_dt", "deb_cards_info": "report_dt"}
@@ -66,6 +71,31 @@ def validate_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "source_id int, problem string, detail string")
 
 
+def row_problems(name: str) -> list:
+    """Problem-code columns of a wide source's rows (NULL where the check passes)."""
+    daily = name == "client_cards_daily"
+    frm = F.col("row_actual_from") if daily else F.col("report_dt")
+    fd = parse_date(frm)
+    checks = [F.when(F.col("id").isNull(), F.lit("null_id"))]
+    if daily:
+        td = parse_date(F.col("row_actual_to"))
+        checks.append(F.when(fd.isNull() | td.isNull(), F.lit("bad_date")))
+        checks.append(F.when(fd.isNotNull() & td.isNotNull() & (td < fd), F.lit("reversed_interval")))
+    else:
+        checks.append(F.when(fd.isNull(), F.lit("bad_date")))
+        checks.append(F.when(fd.isNotNull() & (fd != F.last_day(fd)), F.lit("not_month_end")))
+    return checks
+
+
+def usable_rows(df: DataFrame, name: str) -> DataFrame:
+    """The rows of a wide source that pass every row check."""
+    ok = None
+    for c in row_problems(name):
+        cond = c.isNull()
+        ok = cond if ok is None else ok & cond
+    return df.where(ok)
+
+
 def source_row_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per wide-source row and problem with its period columns."""
     out = []
@@ -74,31 +104,39 @@ def source_row_problems(spark: SparkSession, data_dir: str) -> DataFrame:
         daily = name == "client_cards_daily"
         frm = F.col("row_actual_from") if daily else F.col("report_dt")
         to = F.col("row_actual_to") if daily else F.lit(None).cast("string")
-        fd, td = parse_date(frm), parse_date(to)
-        checks = [
-            F.when(F.col("id").isNull(), F.lit("null_id")),
-            F.when(fd.isNull() | (td.isNull() if daily else F.lit(False)), F.lit("bad_date")),
-        ]
-        if daily:
-            checks.append(F.when(fd.isNotNull() & td.isNotNull() & (td < fd), F.lit("reversed_interval")))
-        else:
-            checks.append(F.when(fd.isNotNull() & (fd != F.last_day(fd)), F.lit("not_month_end")))
         found = df.select(
             F.lit(name).alias("source_name"), F.col("id").cast("string").alias("id"),
             frm.alias("period_from"), to.alias("period_to"), "row_update_dtime", "loading_id",
-            F.explode(F.filter(F.array(*checks), lambda c: c.isNotNull())).alias("problem"))
+            F.explode(F.filter(F.array(*row_problems(name)), lambda c: c.isNotNull())).alias("problem"))
         out.append(found)
     return audit.union_all(out)
 
 
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("source_name", T.StringType()), T.StructField("id", T.StringType()),
+    T.StructField("period_from", T.StringType()), T.StructField("period_to", T.StringType()),
+    T.StructField("row_update_dtime", T.TimestampNTZType()), T.StructField("loading_id", T.LongType()),
+    T.StructField("problem", T.StringType()),
+])
+
+
 def validate_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows with unusable period columns or ids, one row per problem.
+    """Quarantine wide-source rows with unusable period columns or ids, then load the rest.
 
-    The checks are narrow projections over each source; a load leaves these
-    rows out with a left anti join on the reported rows (see
-    :func:`attrhouse.plans.loads.quarantine_load`).
+    The problems are written to a ``quarantine`` table; the fact tables are
+    then built from the rows that pass every check (the same predicates, so
+    no join against the quarantine is needed).  Returns the quarantine.
     """
-    return source_row_problems(spark, data_dir)
+    root = work_root(spark, "validate_source_rows")
+    path = os.path.join(root, "quarantine")
+    overwrite_table(source_row_problems(spark, data_dir), path, QUARANTINE_SCHEMA)
+    inputs = load_inputs(spark, data_dir)
+    clean = {name: usable_rows(df, name) for name, df in inputs.wide.items()}
+    cleaned = Inputs(spark, data_dir, inputs.registry, inputs.registry_df, clean, inputs.attribute_ids)
+    keys = surrogate_keys(list(clean.values()))
+    write_monthly(monthly_facts(cleaned, keys), os.path.join(root, "client_monthly_attrs_scd1"))
+    write_daily(daily_facts(cleaned, keys), os.path.join(root, "client_daily_attrs_scd2"))
+    return read_stored(spark, path, QUARANTINE_SCHEMA)
 
 
 def reconcile_load_journal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,8 +279,5 @@ def warehouse_constraint_checks(tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, then check the written tables' keys, links and required columns."""
-    from attrhouse.plans.warehouse import build_tables, read_warehouse
-    from attrhouse.sources.sinks import work_root
-
     paths = build_tables(spark, data_dir, work_root(spark, "check_warehouse_constraints"))
     return warehouse_constraint_checks(read_warehouse(spark, paths))

@@ -64,33 +64,42 @@ def load_log_rows(slices: DataFrame, inputs: Inputs, run_time: str = RUN_TIME, f
     )
 
 
-def write_monthly(df: DataFrame, path: str) -> None:
-    overwrite_table(df, path, MONTHLY_SCHEMA, partition_by=MONTHLY_PARTITION, sort_by=FACT_SORT)
+def write_monthly(df: DataFrame, path: str) -> int | None:
+    return overwrite_table(df, path, MONTHLY_SCHEMA, partition_by=MONTHLY_PARTITION, sort_by=FACT_SORT)
 
 
-def write_daily(df: DataFrame, path: str) -> None:
-    overwrite_table(with_start_month(df), path, DAILY_STORED_SCHEMA, partition_by=DAILY_PARTITION, sort_by=FACT_SORT)
+def write_daily(df: DataFrame, path: str) -> int | None:
+    return overwrite_table(with_start_month(df), path, DAILY_STORED_SCHEMA, partition_by=DAILY_PARTITION,
+                           sort_by=FACT_SORT)
 
 
-def build_tables(spark: SparkSession, data_dir: str, out_root: str, run_time: str = RUN_TIME) -> dict[str, str]:
+def build_tables(spark: SparkSession, data_dir: str, out_root: str, run_time: str = RUN_TIME,
+                 counts: dict[str, int] | None = None) -> dict[str, str]:
     """Full refresh of the five warehouse tables (and the key map) under ``out_root``.
 
     The registry is validated before any source is read; the key map is
     materialised before any table is written, so a NULL raw id fails the
     job with nothing written.  Writes are full overwrites of deterministic
-    results, so a rerun gives identical tables.
+    results, so a rerun gives identical tables.  When ``counts`` is given,
+    it receives the rows written per table, observed during the writes.
     """
     inputs = load_inputs(spark, data_dir)
     keys = client_keys(inputs)
     paths = {name: os.path.join(out_root, name) for name in
              ("dim_sources", "dim_attributes", MONTHLY_TARGET, DAILY_TARGET, "load_log", "client_key_map")}
-    overwrite_table(keys, paths["client_key_map"], KEY_MAP_SCHEMA, sort_by=("raw_client_id",))
-    overwrite_table(catalog.dim_sources(inputs.registry_df, run_time).coalesce(1), paths["dim_sources"], DIM_SOURCES_SCHEMA)
-    overwrite_table(catalog.dim_attributes(inputs.registry_df, run_time).coalesce(1), paths["dim_attributes"],
-                    DIM_ATTRIBUTES_SCHEMA)
-    write_monthly(monthly_facts(inputs, keys), paths[MONTHLY_TARGET])
-    write_daily(daily_facts(inputs, keys), paths[DAILY_TARGET])
-    overwrite_table(load_log_rows(slice_rows(inputs), inputs, run_time).coalesce(1), paths["load_log"], LOAD_LOG_SCHEMA)
+    written = {
+        "client_key_map": overwrite_table(keys, paths["client_key_map"], KEY_MAP_SCHEMA, sort_by=("raw_client_id",)),
+        "dim_sources": overwrite_table(catalog.dim_sources(inputs.registry_df, run_time).coalesce(1),
+                                       paths["dim_sources"], DIM_SOURCES_SCHEMA),
+        "dim_attributes": overwrite_table(catalog.dim_attributes(inputs.registry_df, run_time).coalesce(1),
+                                          paths["dim_attributes"], DIM_ATTRIBUTES_SCHEMA),
+        MONTHLY_TARGET: write_monthly(monthly_facts(inputs, keys), paths[MONTHLY_TARGET]),
+        DAILY_TARGET: write_daily(daily_facts(inputs, keys), paths[DAILY_TARGET]),
+        "load_log": overwrite_table(load_log_rows(slice_rows(inputs), inputs, run_time).coalesce(1),
+                                    paths["load_log"], LOAD_LOG_SCHEMA),
+    }
+    if counts is not None:
+        counts.update(written)
     return paths
 
 
@@ -112,8 +121,9 @@ def read_warehouse(spark: SparkSession, paths: dict[str, str]) -> dict[str, Data
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh; one row per written table with its row count."""
-    paths = build_tables(spark, data_dir, work_root(spark, "build_warehouse"))
-    counts = [(name, spark.read.parquet(paths[name]).count()) for name in WAREHOUSE_SCHEMAS]
+    written: dict[str, int] = {}
+    build_tables(spark, data_dir, work_root(spark, "build_warehouse"), counts=written)
+    counts = [(name, written[name]) for name in WAREHOUSE_SCHEMAS]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

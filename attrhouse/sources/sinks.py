@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,12 +65,19 @@ def file_layout(df: DataFrame, partition_by: str | None, sort_by: tuple[str, ...
 
 
 def overwrite_table(df: DataFrame, path: str, schema: T.StructType,
-                    partition_by: str | None = None, sort_by: tuple[str, ...] = ()) -> None:
-    """Replace the table at ``path`` with ``df`` conformed to ``schema``."""
-    w = file_layout(conform(df, schema), partition_by, sort_by).write.mode("overwrite")
+                    partition_by: str | None = None, sort_by: tuple[str, ...] = ()) -> int:
+    """Replace the table at ``path`` with ``df`` conformed to ``schema``.
+
+    Returns the number of rows written, counted by an observation on the
+    write itself rather than by reading the table back.
+    """
+    rows = Observation(f"rows_written_{uuid.uuid4().hex[:8]}")
+    observed = conform(df, schema).observe(rows, F.count(F.lit(1)).alias("n"))
+    w = file_layout(observed, partition_by, sort_by).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
+    return int(rows.get["n"])
 
 
 def append_table(df: DataFrame, path: str, schema: T.StructType,

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from attrhouse.model import HISTORY_SCHEMA, conform
 from attrhouse.operators import dedup, eav, history
 from attrhouse.sources import read_registry, read_table, table_path
-from attrhouse.sources.sinks import overwrite_table, read_stored, table_exists, work_root
+from attrhouse.sources.sinks import MAX_TOUCHED_PARTITIONS, overwrite_table, read_stored, table_exists, work_root
 
 RAW_MONTHLY_SCHEMA = T.StructType([
     T.StructField("raw_client_id", T.StringType()), T.StructField("attribute_id", T.IntegerType()),
@@ -69,7 +69,9 @@ def merge_winners(spark: SparkSession, path: str, batch: DataFrame, key: tuple[s
                   partition: str, schema: T.StructType) -> None:
     """Merge ``batch`` into the table at ``path``: per key the greatest row by ``order`` wins."""
     batch = batch.select(*schema.fieldNames())
-    touched = [r[0] for r in batch.select(partition).distinct().collect()]
+    touched = [r[0] for r in batch.select(partition).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
+    if len(touched) > MAX_TOUCHED_PARTITIONS:
+        raise ValueError(f"a batch may touch at most {MAX_TOUCHED_PARTITIONS} partitions")
     if not touched:
         return
     if table_exists(spark, path, schema):

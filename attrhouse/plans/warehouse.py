@@ -156,19 +156,28 @@ def daily_scd2_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One log row per slice of every source with its input row count."""
-    inputs = load_inputs(spark, data_dir)
-    return conform(load_log_rows(slice_rows(inputs), inputs), LOAD_LOG_SCHEMA)
+    """One log row per slice of every source with its input row count.
+
+    The log is written by a full load, after the fact tables, and read back.
+    """
+    paths = build_tables(spark, data_dir, work_root(spark, "load_log"))
+    return read_stored(spark, paths["load_log"], LOAD_LOG_SCHEMA)
 
 
 def dim_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source dimension, written and read back."""
     inputs = load_inputs(spark, data_dir)
-    return conform(catalog.dim_sources(inputs.registry_df, RUN_TIME), DIM_SOURCES_SCHEMA)
+    path = os.path.join(work_root(spark, "dim_sources"), "dim_sources")
+    overwrite_table(catalog.dim_sources(inputs.registry_df, RUN_TIME).coalesce(1), path, DIM_SOURCES_SCHEMA)
+    return read_stored(spark, path, DIM_SOURCES_SCHEMA)
 
 
 def dim_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attribute dimension, written and read back."""
     inputs = load_inputs(spark, data_dir)
-    return conform(catalog.dim_attributes(inputs.registry_df, RUN_TIME), DIM_ATTRIBUTES_SCHEMA)
+    path = os.path.join(work_root(spark, "dim_attributes"), "dim_attributes")
+    overwrite_table(catalog.dim_attributes(inputs.registry_df, RUN_TIME).coalesce(1), path, DIM_ATTRIBUTES_SCHEMA)
+    return read_stored(spark, path, DIM_ATTRIBUTES_SCHEMA)
 
 
 def reload_monthly_partition(spark: SparkSession, data_dir: str, month: str = "2025-03-31") -> DataFrame:

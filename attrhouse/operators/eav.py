@@ -80,28 +80,6 @@ def daily_eav(df: DataFrame, spec: SourceSpec, attribute_ids: dict[str, int]) ->
     )
 
 
-def raw_monthly_eav(df: DataFrame, spec: SourceSpec, attribute_ids: dict[str, int]) -> DataFrame:
-    """Monthly layout keyed by the raw id instead of a surrogate key."""
-    keep = ["id", "report_dt", "row_update_dtime", "loading_id", "row_hash_val"]
-    long = unpivot_to_ids(df, keep, spec, attribute_ids)
-    return long.select(
-        F.col("id").cast("string").alias("raw_client_id"), "attribute_id", "report_dt", "attribute_value",
-        F.lit(spec.source_id).cast("int").alias("source_id"), "row_update_dtime",
-        F.col("loading_id").cast("long").alias("row_loading_id"), "row_hash_val",
-    )
-
-
-def raw_daily_eav(df: DataFrame, spec: SourceSpec, attribute_ids: dict[str, int]) -> DataFrame:
-    """Daily layout keyed by the raw id instead of a surrogate key."""
-    keep = ["id", "row_actual_from", "row_actual_to", "row_update_dtime", "loading_id", "row_hash_val"]
-    long = unpivot_to_ids(df, keep, spec, attribute_ids)
-    return long.select(
-        F.col("id").cast("string").alias("raw_client_id"), "attribute_id", "attribute_value",
-        "row_actual_from", "row_actual_to", F.lit(spec.source_id).cast("int").alias("source_id"),
-        "row_update_dtime", F.col("loading_id").cast("long").alias("row_loading_id"), "row_hash_val",
-    )
-
-
 def strict_attribute_ids(cells: DataFrame, catalog: DataFrame, name_col: str = "attribute_name") -> DataFrame:
     """Attach ``attribute_id`` by name; a name without an id fails the job.
 

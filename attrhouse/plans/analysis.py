@@ -120,6 +120,27 @@ def monthly_to_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd.monthly_runs(monthly)
 
 
+def attribute_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly attribute and report month: clients with a value one month
+    earlier, how many of them changed value, and the changed share.
+
+    A source whose share jumps in one month has usually changed what it
+    sends, not its clients.  Built on the month-over-month comparison.
+    """
+    _, monthly, _ = _facts(spark, data_dir)
+    w = Window.partitionBy("client_id", "attribute_id").orderBy("report_dt")
+    d = parse_date(F.col("report_dt"))
+    marked = monthly.select(
+        "attribute_id", "report_dt",
+        (F.lag(d).over(w) == F.date_sub(F.trunc(d, "month"), 1)).alias("_has_prev"),
+        (~F.col("attribute_value").eqNullSafe(F.lag("attribute_value").over(w))).alias("_changed"))
+    compared = marked.where(F.col("_has_prev"))
+    return compared.groupBy("attribute_id", "report_dt").agg(
+        F.count(F.lit(1)).alias("compared_clients"),
+        F.count_if(F.col("_changed")).alias("changed_clients"),
+    ).withColumn("changed_share", F.col("changed_clients") / F.col("compared_clients"))
+
+
 def attribute_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily intervals starting per attribute and calendar month, and their clients."""
     _, _, daily = _facts(spark, data_dir)

@@ -722,3 +722,16 @@ u AS (
 SELECT source_name, slice_date, attribute_name, row_count, null_count,
        CAST(null_count AS DOUBLE) / row_count AS null_share
 FROM u"""
+
+ATTRIBUTE_VALUE_DRIFT_SQL = with_facts(""",
+marked AS (
+  SELECT *, lag(report_dt) OVER w AS prev_dt, lag(attribute_value) OVER w AS prev_value
+  FROM monthly_scd1 WINDOW w AS (PARTITION BY client_id, attribute_id ORDER BY report_dt)),
+compared AS (
+  SELECT * FROM marked
+  WHERE CAST(prev_dt AS DATE) = CAST(date_trunc('month', CAST(report_dt AS DATE)) - INTERVAL 1 DAY AS DATE))
+SELECT attribute_id, report_dt, count(*) AS compared_clients,
+       count(*) FILTER (WHERE attribute_value IS DISTINCT FROM prev_value) AS changed_clients,
+       CAST(count(*) FILTER (WHERE attribute_value IS DISTINCT FROM prev_value) AS DOUBLE) / count(*)
+         AS changed_share
+FROM compared GROUP BY attribute_id, report_dt""")

@@ -40,6 +40,7 @@ CASES = {
     "monthly_value_changes": (analysis.monthly_value_changes, ref.MONTHLY_VALUE_CHANGES_SQL),
     "monthly_to_scd2": (analysis.monthly_to_scd2, ref.MONTHLY_TO_SCD2_SQL),
     "attribute_change_counts": (analysis.attribute_change_counts, ref.ATTRIBUTE_CHANGE_COUNTS_SQL),
+    "attribute_value_drift": (analysis.attribute_value_drift, ref.ATTRIBUTE_VALUE_DRIFT_SQL),
     "attribute_profile": (analysis.attribute_profile, ref.ATTRIBUTE_PROFILE_SQL),
     "pivot_eav_to_wide": (analysis.pivot_eav_to_wide, ref.PIVOT_EAV_TO_WIDE_SQL),
     "point_in_time_join": (analysis.point_in_time_join, ref.POINT_IN_TIME_JOIN_SQL),

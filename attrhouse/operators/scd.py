@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attrhouse.functions import parse_date
+from attrhouse.functions import parse_date, value_text
 
 OPEN_END = "9999-12-31"
 ENTITY = ("client_id", "attribute_id")
@@ -57,6 +57,43 @@ def scd2_versions(cells: DataFrame, entity: tuple[str, ...] = ENTITY, start: str
     )
 
 
+def scd2_versions_wide(wide: DataFrame, entity: str, start: str, attributes: dict[str, int],
+                       value_types: dict) -> DataFrame:
+    """:func:`scd2_versions` computed on wide rows, one row per entity and start.
+
+    Each attribute's cells follow the entity's wide rows in the same start
+    order, so the change detection of every attribute runs in one window
+    partitioned by the entity alone: a per-attribute ``lag`` marks the
+    openers, and a backwards running ``last`` (a growing frame, linear per
+    entity) finds each attribute's next opener.  Only the openers are
+    unpivoted at the end, so the shuffle moves wide rows, not one row per
+    attribute.  ``attributes`` maps column name to attribute id.
+    """
+    valid = wide.where(parse_date(F.col(start)).isNotNull())
+    names = list(attributes)
+    text = valid.select(F.col(entity), F.col(start),
+                        *[value_text(F.col(c), value_types[c]).alias(f"_v{i}") for i, c in enumerate(names)])
+    fwd = Window.partitionBy(entity).orderBy(start)
+    first = F.row_number().over(fwd) == 1
+    opened = text.select(
+        entity, start, *[f"_v{i}" for i in range(len(names))],
+        *[(first | ~F.col(f"_v{i}").eqNullSafe(F.lag(f"_v{i}").over(fwd))).alias(f"_o{i}") for i in range(len(names))])
+    back = Window.partitionBy(entity).orderBy(F.col(start).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ends = opened.select(
+        entity, start, *[f"_v{i}" for i in range(len(names))], *[f"_o{i}" for i in range(len(names))],
+        *[F.last(F.when(F.col(f"_o{i}"), F.col(start)), ignorenulls=True).over(back).alias(f"_n{i}")
+          for i in range(len(names))])
+    cells = F.inline(F.array(*[
+        F.struct(F.lit(attributes[c]).cast("int").alias("attribute_id"), F.col(f"_v{i}").alias("attribute_value"),
+                 F.col(f"_o{i}").alias("_open"), F.col(f"_n{i}").alias("_next"))
+        for i, c in enumerate(names)]))
+    long = ends.select(F.col(entity).alias("client_id"), F.col(start).alias("row_actual_from"), cells)
+    return long.where(F.col("_open")).select(
+        "client_id", "attribute_id", "attribute_value", "row_actual_from",
+        F.coalesce(F.date_format(F.date_sub(F.to_date("_next"), 1), "yyyy-MM-dd"), F.lit(OPEN_END))
+        .alias("row_actual_to"))
+
+
 def compact_intervals(rows: DataFrame, entity: tuple[str, ...] = ENTITY, value: str = "attribute_value") -> DataFrame:
     """Merge runs of adjacent intervals with equal values.
 

@@ -4,13 +4,14 @@ changes, point-in-time enrichment, interval checks and attribute profiles."""
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrhouse.functions import data_type_label, parse_date
 from attrhouse.model import MONTHLY_SCHEMA, conform
-from attrhouse.operators import catalog, scd
+from attrhouse.operators import catalog, keys, scd
 from attrhouse.operators.sketches import frequent_candidates
 from attrhouse.plans.common import (
     Inputs, client_keys, daily_facts, daily_winners, load_inputs, monthly_facts, monthly_winners,
@@ -97,9 +98,21 @@ def snapshot_diff_between_dates(spark: SparkSession, data_dir: str,
 
 
 def scd2_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Value versions by change detection over the daily cells."""
-    _, _, daily = _facts(spark, data_dir)
-    return scd.scd2_versions(daily)
+    """Value versions by change detection over the daily cells.
+
+    Computed on the winning wide rows (:func:`scd.scd2_versions_wide`), which
+    hold exactly the daily cells, so the window shuffle moves wide rows.
+    """
+    inputs = load_inputs(spark, data_dir)
+    k = client_keys(inputs)
+    parts = []
+    for spec in inputs.registry.daily:
+        src = inputs.source(spec)
+        won = keys.attach_keys(daily_winners(src), k).withColumn("client_id", F.col("client_id").cast("int"))
+        types = {f.name: f.dataType for f in src.schema.fields}
+        attrs = {c: inputs.attribute_ids[c] for c in spec.attribute_columns}
+        parts.append(scd.scd2_versions_wide(won, "client_id", "row_actual_from", attrs, types))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def scd2_compact_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

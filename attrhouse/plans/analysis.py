@@ -122,9 +122,22 @@ def scd2_compact_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly values that differ from the previous month end's value."""
-    _, monthly, _ = _facts(spark, data_dir)
-    return scd.monthly_changes(monthly)
+    """Monthly values that differ from the previous month end's value.
+
+    Computed per monthly source on its winning wide rows
+    (:func:`scd.monthly_changes_wide`): one window per client, so the
+    shuffle moves wide rows rather than one row per attribute.
+    """
+    inputs = load_inputs(spark, data_dir)
+    k = client_keys(inputs)
+    parts = []
+    for spec in inputs.registry.monthly:
+        src = inputs.source(spec)
+        won = keys.attach_keys(monthly_winners(src), k).withColumn("client_id", F.col("client_id").cast("int"))
+        types = {f.name: f.dataType for f in src.schema.fields}
+        attrs = {c: inputs.attribute_ids[c] for c in spec.attribute_columns}
+        parts.append(scd.monthly_changes_wide(won, "client_id", attrs, types))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def monthly_to_scd2(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,6 +178,59 @@ def monthly_changes_wide(wide: DataFrame, entity: str, attributes: dict[str, int
         "client_id", "attribute_id", "report_dt", "previous_value", "attribute_value")
 
 
+def _packed_values(names: list[str], value_types: dict) -> list[Column]:
+    return [value_text(F.col(c), value_types[c]).alias(f"_v{i}") for i, c in enumerate(names)]
+
+
+def _cells_of(struct_col: str, names: list[str], attributes: dict[str, int], value_name: str) -> Column:
+    """Unpivot the value fields of a packed struct into (attribute_id, value) rows."""
+    return F.inline(F.array(*[
+        F.struct(F.lit(attributes[c]).cast("int").alias("attribute_id"),
+                 F.col(f"{struct_col}._v{i}").alias(value_name))
+        for i, c in enumerate(names)]))
+
+
+def latest_wide(wide: DataFrame, entity: str, order_col: str, attributes: dict[str, int],
+                value_types: dict) -> DataFrame:
+    """Per entity, the values of its wide row with the greatest ``order_col``.
+
+    Every attribute of a source is present in each of its wide rows, so the
+    latest cell of each attribute comes from the entity's latest wide row:
+    one aggregation per entity (partial before the shuffle), then an unpivot
+    of that row.  Returns (client_id, attribute_id, attribute_value, order_col).
+    """
+    names = list(attributes)
+    packed = F.struct(F.col(order_col).alias("_at"), *_packed_values(names, value_types))
+    top = wide.groupBy(entity).agg(F.max(packed).alias("_t"))
+    return top.select(F.col(entity).alias("client_id"), F.col("_t._at").alias(order_col),
+                      _cells_of("_t", names, attributes, "attribute_value"))
+
+
+def values_on_two_dates(wide: DataFrame, entity: str, attributes: dict[str, int], value_types: dict,
+                        a: str, b: str) -> DataFrame:
+    """Per entity and attribute, the covering values on dates ``a`` and ``b``.
+
+    For each date the entity's covering wide row with the greatest start is
+    found by one aggregation per entity; both are unpivoted side by side.
+    Returns (client_id, attribute_id, value_at_a, value_at_b, present_at_a,
+    present_at_b) for entities covered on at least one date.
+    """
+    names = list(attributes)
+    vals = _packed_values(names, value_types)
+    covers = {d: (F.col("row_actual_from") <= F.lit(d)) & (F.lit(d) <= F.col("row_actual_to")) for d in (a, b)}
+    cand = wide.where(covers[a] | covers[b])
+    both = cand.groupBy(entity).agg(
+        F.max(F.when(covers[a], F.struct(F.col("row_actual_from").alias("_at"), *vals))).alias("_a"),
+        F.max(F.when(covers[b], F.struct(F.col("row_actual_from").alias("_at"), *vals))).alias("_b"))
+    cells = F.inline(F.array(*[
+        F.struct(F.lit(attributes[c]).cast("int").alias("attribute_id"),
+                 F.col(f"_a._v{i}").alias("value_at_a"), F.col(f"_b._v{i}").alias("value_at_b"))
+        for i, c in enumerate(names)]))
+    return both.select(F.col(entity).alias("client_id"), F.col("_a").isNotNull().alias("present_at_a"),
+                       F.col("_b").isNotNull().alias("present_at_b"), cells).select(
+        "client_id", "attribute_id", "value_at_a", "value_at_b", "present_at_a", "present_at_b")
+
+
 def covering(daily: DataFrame, d: str) -> DataFrame:
     """Rows whose [row_actual_from, row_actual_to] holds ``d`` (text compare, inclusive)."""
     day = F.lit(d)

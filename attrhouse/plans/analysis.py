@@ -47,12 +47,27 @@ def pivot_eav_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select("client_id", "report_dt", *[F.col(str(aid)).alias(name) for aid, name, _ in attrs])
 
 
+def _keyed_winners(inputs: Inputs, k: DataFrame, spec, winners):
+    """Winning wide rows of a source with an int ``client_id``, its value types and attribute ids."""
+    src = inputs.source(spec)
+    won = keys.attach_keys(winners(src), k).withColumn("client_id", F.col("client_id").cast("int"))
+    types = {f.name: f.dataType for f in src.schema.fields}
+    return won, types, {c: inputs.attribute_ids[c] for c in spec.attribute_columns}
+
+
 def monthly_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each client's monthly attribute value from its latest report month."""
-    _, monthly, _ = _facts(spark, data_dir)
-    latest = monthly.groupBy("client_id", "attribute_id").agg(
-        F.max(F.struct("report_dt", "attribute_value")).alias("_l"))
-    return latest.select("client_id", "attribute_id", "_l.report_dt", "_l.attribute_value")
+    """Each client's monthly attribute value from its latest report month.
+
+    Per monthly source, one aggregation per client picks the latest wide row
+    (:func:`scd.latest_wide`); its values are then unpivoted.
+    """
+    inputs = load_inputs(spark, data_dir)
+    k = client_keys(inputs)
+    parts = []
+    for spec in inputs.registry.monthly:
+        won, types, attrs = _keyed_winners(inputs, k, spec, monthly_winners)
+        parts.append(scd.latest_wide(won, "client_id", "report_dt", attrs, types))
+    return reduce(DataFrame.unionByName, parts).select("client_id", "attribute_id", "report_dt", "attribute_value")
 
 
 def client_snapshot_as_of(spark: SparkSession, data_dir: str, day: str = "2025-04-15") -> DataFrame:
@@ -60,14 +75,24 @@ def client_snapshot_as_of(spark: SparkSession, data_dir: str, day: str = "2025-0
 
     Daily attributes: the covering interval with the greatest start.
     Monthly attributes: the latest report month on or before ``day``.
-    Rows are filtered before the aggregation, so only candidates shuffle.
+    Rows are filtered before the aggregation, and the aggregation runs per
+    client over wide rows (:func:`scd.latest_wide`), so only candidate wide
+    rows shuffle.
     """
-    _, monthly, daily = _facts(spark, data_dir)
-    d = scd.covering(daily, day).groupBy("client_id", "attribute_id").agg(
-        F.max(F.struct(F.col("row_actual_from").alias("value_date"), "attribute_value")).alias("_v"))
-    m = monthly.where(F.col("report_dt") <= F.lit(day)).groupBy("client_id", "attribute_id").agg(
-        F.max(F.struct(F.col("report_dt").alias("value_date"), "attribute_value")).alias("_v"))
-    return d.unionByName(m).select("client_id", "attribute_id", "_v.attribute_value", "_v.value_date")
+    inputs = load_inputs(spark, data_dir)
+    k = client_keys(inputs)
+    d = F.lit(day)
+    parts = []
+    for spec in inputs.registry.daily:
+        won, types, attrs = _keyed_winners(inputs, k, spec, daily_winners)
+        cover = won.where((F.col("row_actual_from") <= d) & (d <= F.col("row_actual_to")))
+        parts.append(scd.latest_wide(cover, "client_id", "row_actual_from", attrs, types)
+                     .withColumnRenamed("row_actual_from", "value_date"))
+    for spec in inputs.registry.monthly:
+        won, types, attrs = _keyed_winners(inputs, k, spec, monthly_winners)
+        parts.append(scd.latest_wide(won.where(F.col("report_dt") <= d), "client_id", "report_dt", attrs, types)
+                     .withColumnRenamed("report_dt", "value_date"))
+    return reduce(DataFrame.unionByName, parts).select("client_id", "attribute_id", "attribute_value", "value_date")
 
 
 def eav_as_of(spark: SparkSession, data_dir: str, day: str = "2025-03-15") -> DataFrame:
@@ -80,21 +105,18 @@ def snapshot_diff_between_dates(spark: SparkSession, data_dir: str,
                                 a: str = "2025-03-01", b: str = "2025-06-01") -> DataFrame:
     """Daily values that differ between two dates (absent differs from NULL).
 
-    One aggregation per (client, attribute) computes both values; rows that
-    cover neither date are dropped before the shuffle.
+    One aggregation per client over the wide rows covering either date
+    (:func:`scd.values_on_two_dates`) finds both values of every attribute.
     """
-    _, _, daily = _facts(spark, data_dir)
-    cand = daily.where(
-        ((F.col("row_actual_from") <= F.lit(a)) & (F.lit(a) <= F.col("row_actual_to")))
-        | ((F.col("row_actual_from") <= F.lit(b)) & (F.lit(b) <= F.col("row_actual_to"))))
-    both = cand.groupBy("client_id", "attribute_id").agg(
-        scd.value_on(cand, a).alias("_a"), scd.value_on(cand, b).alias("_b"))
-    pa, pb = F.col("_a").isNotNull(), F.col("_b").isNotNull()
-    differ = (pa != pb) | ~F.col("_a.value").eqNullSafe(F.col("_b.value"))
-    return both.where(differ).select(
-        "client_id", "attribute_id",
-        F.col("_a.value").alias("value_at_a"), F.col("_b.value").alias("value_at_b"),
-        pa.alias("present_at_a"), pb.alias("present_at_b"))
+    inputs = load_inputs(spark, data_dir)
+    k = client_keys(inputs)
+    parts = []
+    for spec in inputs.registry.daily:
+        won, types, attrs = _keyed_winners(inputs, k, spec, daily_winners)
+        parts.append(scd.values_on_two_dates(won, "client_id", attrs, types, a, b))
+    both = reduce(DataFrame.unionByName, parts)
+    differ = (F.col("present_at_a") != F.col("present_at_b")) | ~F.col("value_at_a").eqNullSafe(F.col("value_at_b"))
+    return both.where(differ)
 
 
 def scd2_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +129,7 @@ def scd2_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     k = client_keys(inputs)
     parts = []
     for spec in inputs.registry.daily:
-        src = inputs.source(spec)
-        won = keys.attach_keys(daily_winners(src), k).withColumn("client_id", F.col("client_id").cast("int"))
-        types = {f.name: f.dataType for f in src.schema.fields}
-        attrs = {c: inputs.attribute_ids[c] for c in spec.attribute_columns}
+        won, types, attrs = _keyed_winners(inputs, k, spec, daily_winners)
         parts.append(scd.scd2_versions_wide(won, "client_id", "row_actual_from", attrs, types))
     return reduce(DataFrame.unionByName, parts)
 
@@ -132,10 +151,7 @@ def monthly_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     k = client_keys(inputs)
     parts = []
     for spec in inputs.registry.monthly:
-        src = inputs.source(spec)
-        won = keys.attach_keys(monthly_winners(src), k).withColumn("client_id", F.col("client_id").cast("int"))
-        types = {f.name: f.dataType for f in src.schema.fields}
-        attrs = {c: inputs.attribute_ids[c] for c in spec.attribute_columns}
+        won, types, attrs = _keyed_winners(inputs, k, spec, monthly_winners)
         parts.append(scd.monthly_changes_wide(won, "client_id", attrs, types))
     return reduce(DataFrame.unionByName, parts)
 

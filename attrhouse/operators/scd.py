@@ -231,6 +231,51 @@ def values_on_two_dates(wide: DataFrame, entity: str, attributes: dict[str, int]
         "client_id", "attribute_id", "value_at_a", "value_at_b", "present_at_a", "present_at_b")
 
 
+def runs_wide(wide: DataFrame, entity: str, start_col: str, end_col: str, adjacent, attributes: dict[str, int],
+              value_types: dict) -> DataFrame:
+    """Runs of rows with one value per attribute, computed on wide rows.
+
+    ``adjacent(window)`` is a column saying whether a row continues straight
+    from the previous row of its entity (the same for every attribute); a
+    row joins the previous row's run of an attribute when it is adjacent and
+    the attribute's value is equal (NULL equal to NULL).  Each run gives one
+    row: (client_id, attribute_id, attribute_value, start, end of its last
+    row, rows in the run).  Run ends come from a backwards running ``last``
+    over the next run start, so everything stays in one window partitioned
+    by the entity.
+    """
+    names = list(attributes)
+    n = len(names)
+    fwd = Window.partitionBy(entity).orderBy(start_col)
+    text = wide.select(F.col(entity), start_col, end_col, *_packed_values(names, value_types))
+    marked = text.select(
+        entity, start_col, end_col, *[f"_v{i}" for i in range(n)],
+        F.row_number().over(fwd).alias("_rn"),
+        F.lag(end_col).over(fwd).alias("_prev_end"),
+        F.coalesce(adjacent(fwd), F.lit(False)).alias("_adj"),
+        *[F.lag(f"_v{i}").over(fwd).alias(f"_p{i}") for i in range(n)])
+    starts = marked.select(
+        entity, start_col, end_col, "_rn", "_prev_end", *[f"_v{i}" for i in range(n)],
+        *[(~(F.col("_adj") & F.col(f"_v{i}").eqNullSafe(F.col(f"_p{i}")))).alias(f"_s{i}") for i in range(n)])
+    back = Window.partitionBy(entity).orderBy(F.col(start_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(entity)
+    ends = starts.select(
+        entity, start_col, "_rn", *[f"_v{i}" for i in range(n)], *[f"_s{i}" for i in range(n)],
+        F.count(F.lit(1)).over(whole).alias("_total"),
+        F.max_by(end_col, start_col).over(whole).alias("_last_end"),
+        *[F.last(F.when(F.col(f"_s{i}"), F.struct("_rn", "_prev_end")), ignorenulls=True).over(back).alias(f"_x{i}")
+          for i in range(n)])
+    cells = F.inline(F.array(*[
+        F.struct(F.lit(attributes[c]).cast("int").alias("attribute_id"), F.col(f"_v{i}").alias("attribute_value"),
+                 F.col(f"_s{i}").alias("_start"),
+                 F.coalesce(F.col(f"_x{i}._prev_end"), F.col("_last_end")).alias("_end"),
+                 (F.coalesce(F.col(f"_x{i}._rn"), F.col("_total") + 1) - F.col("_rn")).cast("int").alias("_rows"))
+        for i, c in enumerate(names)]))
+    long = ends.select(F.col(entity).alias("client_id"), F.col(start_col).alias("_first"), cells)
+    return long.where(F.col("_start")).select("client_id", "attribute_id", "attribute_value", "_first", "_end",
+                                              "_rows")
+
+
 def covering(daily: DataFrame, d: str) -> DataFrame:
     """Rows whose [row_actual_from, row_actual_to] holds ``d`` (text compare, inclusive)."""
     day = F.lit(d)

@@ -135,9 +135,27 @@ def scd2_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_compact_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Adjacent daily intervals with equal values merged."""
-    _, _, daily = _facts(spark, data_dir)
-    return scd.compact_intervals(daily)
+    """Adjacent daily intervals with equal values merged.
+
+    A row continues the previous one when both have valid, non-reversed
+    dates and it starts the day after the previous one ends; runs are found
+    per client on wide rows (:func:`scd.runs_wide`).
+    """
+    inputs = load_inputs(spark, data_dir)
+    k = client_keys(inputs)
+
+    def adjacent(w):
+        start, end = parse_date(F.col("row_actual_from")), parse_date(F.col("row_actual_to"))
+        ok = start.isNotNull() & end.isNotNull() & (end >= start)
+        return ok & F.lag(ok).over(w) & (start == F.date_add(F.lag(end).over(w), 1))
+
+    parts = []
+    for spec in inputs.registry.daily:
+        won, types, attrs = _keyed_winners(inputs, k, spec, daily_winners)
+        parts.append(scd.runs_wide(won, "client_id", "row_actual_from", "row_actual_to", adjacent, attrs, types))
+    return reduce(DataFrame.unionByName, parts).select(
+        "client_id", "attribute_id", "attribute_value", F.col("_first").alias("row_actual_from"),
+        F.col("_end").alias("row_actual_to"), F.col("_rows").alias("merged_rows"))
 
 
 def monthly_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,9 +175,21 @@ def monthly_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_to_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of consecutive months with one value."""
-    _, monthly, _ = _facts(spark, data_dir)
-    return scd.monthly_runs(monthly)
+    """Runs of consecutive month ends with one value, found per client on wide rows."""
+    inputs = load_inputs(spark, data_dir)
+    k = client_keys(inputs)
+
+    def adjacent(w):
+        d = parse_date(F.col("report_dt"))
+        return d == F.last_day(F.add_months(F.lag(d).over(w), 1))
+
+    parts = []
+    for spec in inputs.registry.monthly:
+        won, types, attrs = _keyed_winners(inputs, k, spec, monthly_winners)
+        parts.append(scd.runs_wide(won, "client_id", "report_dt", "report_dt", adjacent, attrs, types))
+    return reduce(DataFrame.unionByName, parts).select(
+        "client_id", "attribute_id", "attribute_value", F.col("_first").alias("first_report_dt"),
+        F.col("_end").alias("last_report_dt"), F.col("_rows").alias("months"))
 
 
 def attribute_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:

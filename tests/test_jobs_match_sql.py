@@ -68,7 +68,7 @@ def test_job_matches_sql(spark, sf01, name):
 
 
 ODD_CASES = ["surrogate_keys", "eav_monthly", "dedup_keep_last", "point_in_time_join", "scd2_compact_intervals",
-             "snapshot_diff_between_dates", "scd2_apply_changes", "monthly_value_changes", "monthly_latest_values", "client_snapshot_as_of", "check_primary_keys", "duplicate_rows_report", "typed_values"]
+             "snapshot_diff_between_dates", "scd2_apply_changes", "monthly_value_changes", "monthly_latest_values", "client_snapshot_as_of", "monthly_to_scd2", "check_primary_keys", "duplicate_rows_report", "typed_values"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

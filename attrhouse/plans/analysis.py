@@ -214,10 +214,22 @@ def attribute_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribute_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily intervals starting per attribute and calendar month, and their clients."""
-    _, _, daily = _facts(spark, data_dir)
-    return daily.groupBy("attribute_id", F.substring("row_actual_from", 1, 7).alias("start_month")).agg(
-        F.count(F.lit(1)).alias("interval_count"), F.countDistinct("client_id").alias("client_count"))
+    """Daily intervals starting per attribute and calendar month, and their clients.
+
+    Every winning daily wide row starts one interval of each of its source's
+    attributes, so the counts are taken once per start month on wide rows
+    and repeated for each attribute of the source.
+    """
+    inputs = load_inputs(spark, data_dir)
+    k = client_keys(inputs)
+    parts = []
+    for spec in inputs.registry.daily:
+        won, _, attrs = _keyed_winners(inputs, k, spec, daily_winners)
+        per_month = won.groupBy(F.substring("row_actual_from", 1, 7).alias("start_month")).agg(
+            F.count(F.lit(1)).alias("interval_count"), F.countDistinct("client_id").alias("client_count"))
+        ids = F.explode(F.array(*[F.lit(a).cast("int") for a in attrs.values()])).alias("attribute_id")
+        parts.append(per_month.select(ids, "start_month", "interval_count", "client_count"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _cells(monthly: DataFrame, daily: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from attrhouse.functions import data_type_label, parse_date
 from attrhouse.model import MONTHLY_SCHEMA, conform
-from attrhouse.operators import catalog, keys, scd
+from attrhouse.operators import catalog, eav, keys, scd
 from attrhouse.operators.sketches import frequent_candidates
 from attrhouse.plans.common import (
     Inputs, client_keys, daily_facts, daily_winners, load_inputs, monthly_facts, monthly_winners,
@@ -232,9 +232,21 @@ def attribute_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _cells(monthly: DataFrame, daily: DataFrame) -> DataFrame:
-    return monthly.select("attribute_id", "attribute_value").unionByName(
-        daily.select("attribute_id", "attribute_value"))
+def _cells(inputs: Inputs, with_period: bool = False) -> DataFrame:
+    """(attribute_id, attribute_value[, report_dt]) of every monthly and daily SCD cell.
+
+    The cells of the fact tables are the unpivoted winning wide rows; the
+    profiles need no client key, so the key map is neither built nor joined.
+    """
+    ids = inputs.attribute_ids
+    parts = []
+    for spec in inputs.registry.sources:
+        if with_period and not spec.is_monthly:
+            continue
+        winners = monthly_winners if spec.is_monthly else daily_winners
+        keep = ["report_dt"] if with_period else []
+        parts.append(eav.unpivot_to_ids(winners(inputs.source(spec)), keep, spec, ids))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,8 +257,8 @@ def attribute_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     over the distinct values only.  The value text is read as a number once
     per distinct value, not once per cell.
     """
-    inputs, monthly, daily = _facts(spark, data_dir)
-    per_value = _cells(monthly, daily).groupBy("attribute_id", "attribute_value").agg(
+    inputs = load_inputs(spark, data_dir)
+    per_value = _cells(inputs).groupBy("attribute_id", "attribute_value").agg(
         F.count(F.lit(1)).alias("_n"))
     typed = per_value.join(_attribute_types(inputs), "attribute_id")
     numeric = F.when(F.col("data_type").isin("DECIMAL", "INT"), F.col("attribute_value").try_cast("decimal(18,2)"))
@@ -266,8 +278,7 @@ def attribute_profile_approx(spark: SparkSession, data_dir: str, rsd: float = 0.
     Unlike the exact profile, the estimate needs no shuffle of distinct
     values: each task keeps one small sketch per attribute.
     """
-    _, monthly, daily = _facts(spark, data_dir)
-    return _cells(monthly, daily).groupBy("attribute_id").agg(
+    return _cells(load_inputs(spark, data_dir)).groupBy("attribute_id").agg(
         F.count(F.lit(1)).alias("cells"),
         F.count_if(F.col("attribute_value").isNull()).alias("null_cells"),
         F.approx_count_distinct("attribute_value", rsd).alias("approx_distinct_values"),
@@ -280,10 +291,10 @@ def value_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 1
     ``percentile_approx`` keeps a bounded summary per group (rank error
     below 1/accuracy of the group size) instead of sorting the values.
     """
-    inputs, monthly, _ = _facts(spark, data_dir)
+    inputs = load_inputs(spark, data_dir)
     amounts = [aid for aid, name, spec in inputs.registry.attribute_rows() if spec.is_monthly and name.endswith("_amt")]
     v = F.col("attribute_value").try_cast("decimal(18,2)")
-    vals = monthly.where(F.col("attribute_id").isin(amounts) & F.col("attribute_value").isNotNull()).select(
+    vals = _cells(inputs, with_period=True).where(F.col("attribute_id").isin(amounts) & F.col("attribute_value").isNotNull()).select(
         "attribute_id", "report_dt", v.alias("v"))
     q = F.percentile_approx("v", [0.5, 0.9, 0.99], accuracy)
     return vals.groupBy("attribute_id", "report_dt").agg(F.count("v").alias("value_count"), q.alias("_q")).select(
@@ -303,8 +314,7 @@ def frequent_values_approx(spark: SparkSession, data_dir: str, share: float = 0.
     candidate set is bounded by attributes x partitions x counters and is
     broadcast; the full value distribution is never shuffled.
     """
-    _, monthly, daily = _facts(spark, data_dir)
-    cells = _cells(monthly, daily).where(F.col("attribute_value").isNotNull())
+    cells = _cells(load_inputs(spark, data_dir)).where(F.col("attribute_value").isNotNull())
     candidates = frequent_candidates(cells, "attribute_id", "attribute_value", share)
     totals = cells.groupBy("attribute_id").agg(F.count(F.lit(1)).alias("_total"))
     counted = (cells.join(F.broadcast(candidates), ["attribute_id", "attribute_value"], "left_semi")

@@ -96,9 +96,15 @@ def client_snapshot_as_of(spark: SparkSession, data_dir: str, day: str = "2025-0
 
 
 def eav_as_of(spark: SparkSession, data_dir: str, day: str = "2025-03-15") -> DataFrame:
-    """All daily SCD2 rows whose interval covers ``day``."""
-    _, _, daily = _facts(spark, data_dir)
-    return scd.covering(daily, day)
+    """All daily SCD2 rows whose interval covers ``day``.
+
+    The covering test runs on the winning wide rows, before they are keyed
+    and unpivoted, so only covering intervals reach the join.
+    """
+    inputs = load_inputs(spark, data_dir)
+    d = F.lit(day)
+    return daily_facts(inputs, client_keys(inputs),
+                       winners_where=(F.col("row_actual_from") <= d) & (d <= F.col("row_actual_to")))
 
 
 def snapshot_diff_between_dates(spark: SparkSession, data_dir: str,

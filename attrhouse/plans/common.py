@@ -93,8 +93,13 @@ def monthly_facts(inputs: Inputs, client_map: DataFrame, where=None, key_type: s
     return reduce(DataFrame.unionByName, parts)
 
 
-def daily_facts(inputs: Inputs, client_map: DataFrame, where=None) -> DataFrame:
-    """Daily SCD2 rows of every daily source, intervals copied as delivered."""
+def daily_facts(inputs: Inputs, client_map: DataFrame, where=None, winners_where=None) -> DataFrame:
+    """Daily SCD2 rows of every daily source, intervals copied as delivered.
+
+    ``where`` filters source rows before the winners are chosen (a slice
+    filter); ``winners_where`` filters the winning wide rows before they are
+    keyed and unpivoted (an as-of filter, which depends on the winner).
+    """
     ids = inputs.attribute_ids
     parts = []
     for spec in inputs.registry.daily:
@@ -102,6 +107,8 @@ def daily_facts(inputs: Inputs, client_map: DataFrame, where=None) -> DataFrame:
         if where is not None:
             src = src.where(where)
         won = daily_winners(src)
+        if winners_where is not None:
+            won = won.where(winners_where)
         parts.append(eav.daily_eav(keys.attach_keys(won, client_map), spec, ids))
     return reduce(DataFrame.unionByName, parts)
 

@@ -153,18 +153,18 @@ def monthly_changes(monthly: DataFrame, entity: tuple[str, ...] = ENTITY, value:
     ).select(*entity, "report_dt", "previous_value", value)
 
 
-def monthly_changes_wide(wide: DataFrame, entity: str, attributes: dict[str, int], value_types: dict) -> DataFrame:
-    """:func:`monthly_changes` computed on one monthly source's wide rows.
+def month_over_month_wide(wide: DataFrame, entity: str, attributes: dict[str, int], value_types: dict) -> DataFrame:
+    """Cells that have a value at the previous month end, with that value.
 
-    One window per entity over its report months; each attribute's previous
-    value is a ``lag`` of its own column, so the shuffle moves wide rows and
-    only the changed cells are unpivoted.
+    Computed on one monthly source's wide rows: one window per entity over
+    its report months, each attribute's previous value a ``lag`` of its own
+    column; only the compared cells are unpivoted.  Returns (client_id,
+    attribute_id, report_dt, previous_value, attribute_value).
     """
     names = list(attributes)
     w = Window.partitionBy(entity).orderBy("report_dt")
     d = parse_date(F.col("report_dt"))
-    text = wide.select(F.col(entity), "report_dt",
-                       *[value_text(F.col(c), value_types[c]).alias(f"_v{i}") for i, c in enumerate(names)])
+    text = wide.select(F.col(entity), "report_dt", *_packed_values(names, value_types))
     marked = text.select(
         entity, "report_dt", *[f"_v{i}" for i in range(len(names))],
         (F.lag(d).over(w) == F.date_sub(F.trunc(d, "month"), 1)).alias("_follows"),
@@ -173,11 +173,16 @@ def monthly_changes_wide(wide: DataFrame, entity: str, attributes: dict[str, int
         F.struct(F.lit(attributes[c]).cast("int").alias("attribute_id"), F.col(f"_p{i}").alias("previous_value"),
                  F.col(f"_v{i}").alias("attribute_value"))
         for i, c in enumerate(names)]))
-    long = marked.where(F.col("_follows")).select(F.col(entity).alias("client_id"), "report_dt", cells)
-    return long.where(~F.col("attribute_value").eqNullSafe(F.col("previous_value"))).select(
+    return marked.where(F.col("_follows")).select(F.col(entity).alias("client_id"), "report_dt", cells).select(
         "client_id", "attribute_id", "report_dt", "previous_value", "attribute_value")
 
 
+def monthly_changes_wide(wide: DataFrame, entity: str, attributes: dict[str, int], value_types: dict) -> DataFrame:
+    """:func:`monthly_changes` computed on one monthly source's wide rows."""
+    compared = month_over_month_wide(wide, entity, attributes, value_types)
+    return compared.where(~F.col("attribute_value").eqNullSafe(F.col("previous_value")))
+
+
 def _packed_values(names: list[str], value_types: dict) -> list[Column]:
     return [value_text(F.col(c), value_types[c]).alias(f"_v{i}") for i, c in enumerate(names)]
 

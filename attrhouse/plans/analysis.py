@@ -203,19 +203,19 @@ def attribute_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, how many of them changed value, and the changed share.
 
     A source whose share jumps in one month has usually changed what it
-    sends, not its clients.  Built on the month-over-month comparison.
+    sends, not its clients.  Built on the month-over-month comparison of
+    wide rows (:func:`scd.month_over_month_wide`).
     """
-    _, monthly, _ = _facts(spark, data_dir)
-    w = Window.partitionBy("client_id", "attribute_id").orderBy("report_dt")
-    d = parse_date(F.col("report_dt"))
-    marked = monthly.select(
-        "attribute_id", "report_dt",
-        (F.lag(d).over(w) == F.date_sub(F.trunc(d, "month"), 1)).alias("_has_prev"),
-        (~F.col("attribute_value").eqNullSafe(F.lag("attribute_value").over(w))).alias("_changed"))
-    compared = marked.where(F.col("_has_prev"))
-    return compared.groupBy("attribute_id", "report_dt").agg(
+    inputs = load_inputs(spark, data_dir)
+    k = client_keys(inputs)
+    parts = []
+    for spec in inputs.registry.monthly:
+        won, types, attrs = _keyed_winners(inputs, k, spec, monthly_winners)
+        parts.append(scd.month_over_month_wide(won, "client_id", attrs, types))
+    changed = ~F.col("attribute_value").eqNullSafe(F.col("previous_value"))
+    return reduce(DataFrame.unionByName, parts).groupBy("attribute_id", "report_dt").agg(
         F.count(F.lit(1)).alias("compared_clients"),
-        F.count_if(F.col("_changed")).alias("changed_clients"),
+        F.count_if(changed).alias("changed_clients"),
     ).withColumn("changed_share", F.col("changed_clients") / F.col("compared_clients"))
 
 

@@ -43,7 +43,7 @@ def join_client_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every debit-card row with the stored surrogate key of its raw id (NULL if none)."""
     src = read_table(spark, data_dir, "deb_cards_info")
     stored = read_table(spark, data_dir, "client_key_map")
-    return keys.attach_keys(src, stored).select(*src.columns, F.col("client_id").cast("long"))
+    return keys.attach_keys_split_hot(src, stored).select(*src.columns, F.col("client_id").cast("long"))
 
 
 def sample_clients(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
@@ -72,16 +72,16 @@ def eav_monthly(spark: SparkSession, data_dir: str, source: str = "credit_cards_
     """Every row of a monthly source, without dedup, in the monthly EAV layout."""
     inputs = load_inputs(spark, data_dir)
     spec = inputs.registry.source(source)
-    keyed = keys.attach_keys(inputs.source(spec), client_keys(inputs))
-    return eav.monthly_eav(keyed, spec, inputs.registry.attribute_ids())
+    keyed = keys.attach_keys_split_hot(inputs.source(spec), client_keys(inputs))
+    return eav.monthly_eav(keyed, spec, inputs.attribute_ids)
 
 
 def eav_daily(spark: SparkSession, data_dir: str, source: str = "client_cards_daily") -> DataFrame:
     """Every row of a daily source, without dedup, in the daily EAV layout."""
     inputs = load_inputs(spark, data_dir)
     spec = inputs.registry.source(source)
-    keyed = keys.attach_keys(inputs.source(spec), client_keys(inputs))
-    return eav.daily_eav(keyed, spec, inputs.registry.attribute_ids())
+    keyed = keys.attach_keys_split_hot(inputs.source(spec), client_keys(inputs))
+    return eav.daily_eav(keyed, spec, inputs.attribute_ids)
 
 
 def attribute_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,3 +150,12 @@ def test_quoted_slice_directories_are_read_and_empty_ones_fail(spark):
     assert got == [("1", "2023-03-31"), ("2", "2023-02-28")]
     with pytest.raises((FileNotFoundError, AnalysisException)):
         scan_slice_dirs(spark, root, "report_dt", ["2023-04-30"])
+
+
+def test_hot_id_split_join_equals_plain_join(spark):
+    # Made-up rows: the placeholder id "0" holds half of them, one id has no key.
+    rows = [("0", i) for i in range(200)] + [(str(i % 37 + 1), i) for i in range(200)] + [("999", 1), (None, 2)]
+    df = spark.createDataFrame(rows, "id string, v int")
+    key_map = keys.dense_keys(spark.createDataFrame([("0",)] + [(str(i),) for i in range(1, 38)], "raw_client_id string"))
+    split = keys.attach_keys_split_hot(df, key_map, partitions=4)
+    assert rows_of(split) == rows_of(keys.attach_keys(df, key_map))

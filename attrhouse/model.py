@@ -1,9 +1,11 @@
 """Source registry, warehouse table schemas and schema conformance.
 
 The registry is configuration: one row per source with its ordered list of
-attribute columns.  It is read once on the driver to build plans; its size is
-bounded by the number of sources, and :func:`Registry.from_frame` refuses a
-registry larger than :data:`MAX_REGISTRY_ROWS`.
+attribute columns.  It is read once on the driver to build plans.
+:func:`Registry.from_frame` refuses a registry with more than
+:data:`MAX_REGISTRY_ROWS` sources or :data:`MAX_ATTRIBUTES` listed columns,
+which bounds every registry-sized frame the jobs broadcast (catalogs, type
+labels, per-attribute totals).
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MAX_REGISTRY_ROWS = 10_000
+MAX_ATTRIBUTES = 100_000
 
 OPEN_END = "9999-12-31"
 DAILY = "daily"
@@ -81,6 +84,8 @@ class Registry:
             )
             for r in rows
         ]
+        if sum(len(s.attribute_columns) for s in specs) > MAX_ATTRIBUTES:
+            raise RegistryError(f"registry lists more than {MAX_ATTRIBUTES} attribute columns")
         return Registry(tuple(sorted(specs, key=lambda s: s.source_id)))
 
     def source(self, name_or_id: str | int) -> SourceSpec:

@@ -18,3 +18,8 @@ def test_fact_plans_use_no_python_and_no_single_partition_exchange(spark, sf001)
 def test_slice_filter_reaches_the_scan(spark, sf001):
     text = plan_text(reshape.scan_source_slices(spark, sf001))
     assert "PushedFilters: [In(row_actual_to" in text or "In(row_actual_to" in text
+
+
+def test_winners_are_pre_aggregated_before_the_shuffle(spark, sf001):
+    text = plan_text(warehouse.monthly_scd1_frame(spark, sf001))
+    assert "partial_max" in text

@@ -21,6 +21,21 @@ def test_restart_loads_pending_once(spark, sf001):
     assert journal.count() == read_table(spark, sf001, "load_journal").count() + len(first)
 
 
+def test_restart_writes_only_pending_slices(spark, sf001):
+    root = work_root(spark, "test_restart_facts")
+    journal = read_table(spark, sf001, "load_journal")
+    overwrite_table(journal, os.path.join(root, "load_journal"), JOURNAL_SCHEMA)
+    appended = {(r.source_id, r.source_report_dt) for r in loads.restart_load(spark, sf001, root).collect()}
+    done = {(r.source_id, r.source_report_dt) for r in journal.where("load_status = 'success'").collect()}
+    assert appended and not appended & done
+    monthly = read_stored(spark, os.path.join(root, "client_monthly_attrs_scd1"), MONTHLY_SCHEMA)
+    for r in monthly.select("source_id", "report_dt").distinct().collect():
+        assert (r.source_id, r.report_dt) in appended
+    daily = warehouse.read_daily(spark, os.path.join(root, "client_daily_attrs_scd2"))
+    for r in daily.select("source_id", "row_actual_to").distinct().collect():
+        assert (r.source_id, r.row_actual_to) in appended
+
+
 def test_replay_equals_full_daily_build(spark, sf001):
     assert rows_of(loads.replay_daily_slices(spark, sf001)) == rows_of(warehouse.daily_scd2(spark, sf001))
 

@@ -657,7 +657,8 @@ monthly AS (
   UNION ALL SELECT 'deb_cards_info', id, report_dt, row_update_dtime, loading_id FROM deb_cards_info),
 m AS (SELECT *, CASE WHEN regexp_full_match(report_dt, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                      THEN TRY_CAST(report_dt AS DATE) END AS d FROM monthly)
-SELECT 'client_cards_daily', id, row_actual_from, row_actual_to, row_update_dtime, loading_id, 'null_id'
+SELECT 'client_cards_daily' AS source_name, id, row_actual_from AS period_from, row_actual_to AS period_to,
+       row_update_dtime, loading_id, 'null_id' AS problem
 FROM daily WHERE id IS NULL
 UNION ALL SELECT 'client_cards_daily', id, row_actual_from, row_actual_to, row_update_dtime, loading_id, 'bad_date'
 FROM daily WHERE f IS NULL OR t IS NULL

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from attrhouse.llm import byte_bpe, quality
+from attrhouse.llm import byte_bpe, decontamination, line_dedup, quality, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -33,3 +34,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every document and whether it is good enough to train on."""
     return quality.judge(read(spark, data_dir, "documents").select("doc_id", "text"), read(spark, data_dir, "labels")).select(
         "doc_id", *quality.COUNTS, "base_failed", "kept", "anomaly")
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """The fifth of all ids whose labels are kept for measuring, never for learning."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document to be toxic, learned from the labels that are not held out."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    scorer = toxicity.fit(docs, read(spark, data_dir, "labels").where(~held_out()))
+    return toxicity.score(docs, scorer).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the documents that repeats an earlier one, exactly or but for one word."""
+    return line_dedup.repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the share of each item found."""
+    return decontamination.contaminated(read(spark, data_dir, "documents").select("doc_id", "text"),
+                                        read(spark, data_dir, "benchmark").select("item_id", "text"))

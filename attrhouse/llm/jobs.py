@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrhouse.llm import byte_bpe, decontamination, line_dedup, quality, toxicity
+from attrhouse.llm import byte_bpe, decontamination, line_dedup, near_dups, quality, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -58,3 +58,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the share of each item found."""
     return decontamination.contaminated(read(spark, data_dir, "documents").select("doc_id", "text"),
                                         read(spark, data_dir, "benchmark").select("item_id", "text"))
+
+
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of copies and near copies that each document belongs to."""
+    return near_dups.near_duplicate_groups(read(spark, data_dir, "documents").select("doc_id", "text"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrhouse.llm import byte_bpe, decontamination, line_dedup, near_dups, quality, toxicity
+from attrhouse.llm import byte_bpe, decontamination, line_dedup, near_dups, quality, repeats, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -63,3 +63,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of copies and near copies that each document belongs to."""
     return near_dups.near_duplicate_groups(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    raise NotImplementedError
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in passages that occur again, and a digest of the rest."""
+    return repeats.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

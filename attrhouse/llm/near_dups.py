@@ -9,10 +9,10 @@ register with the probability Jaccard similarity of their weighted sets.
 
 Exact copies are put together first and one of them stands for all.  Registers
 are joined into bands, and documents with an equal band are candidates.  A band's
-bucket is not expanded into pairs: all members are compared with one pivot,
-those that match it leave, and the others go on with the next pivot until every
-member has matched or been a pivot.  Pivots are chosen in several orders, so a
-document meets different members of a large group.  A pair is linked if the
+bucket is not expanded into pairs: all members are compared with one pivot.
+What is linked then, directly or through others, is one group, and one member of
+each group left in the bucket goes on with the next pivot.  Pivots are chosen in
+several orders, so a document meets different members of a large group.  A pair is linked if the
 shared part of the shingles of both is ``MIN_SIMILARITY`` or more.
 
 Edge cases: texts of one to four words have one shingle; null texts and texts
@@ -155,7 +155,12 @@ def near_duplicate_groups(df: DataFrame) -> DataFrame:
             {"a": F.greatest("doc_id", "pivot"), "b": F.least("doc_id", "pivot")}).checkpoint()
         found = _similar(met.select("a", "b").distinct(), sets).checkpoint()
         links = found if links is None else links.unionByName(found)
-        rest = met.join(found, ["a", "b"], "left_anti").select("bucket", "band", "doc_id")
+        groups = components(links).select("node", "root").checkpoint()
+        for side in ("doc_id", "pivot"):
+            known_groups = groups.select(F.col("node").alias(side), F.col("root").alias(f"{side}_group"))
+            met = met.join(known_groups, side, "left").withColumn(f"{side}_group", F.coalesce(f"{side}_group", side))
+        rest = met.where("doc_id_group <> pivot_group").groupBy("bucket", "band", "doc_id_group").agg(
+            F.min(F.struct(F.xxhash64("doc_id", "band"), "doc_id")).alias("one")).select("bucket", "band", "one.doc_id")
         several = rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
         open_ = rest.join(several, "bucket").checkpoint()
     roots = kept.select("content", F.col("first").alias("class_id"))

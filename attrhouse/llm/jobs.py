@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrhouse.llm import byte_bpe, decontamination, line_dedup, near_dups, quality, repeats, toxicity
+from attrhouse.llm import byte_bpe, decontamination, line_dedup, near_dups, pii, quality, repeats, toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -66,7 +66,8 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """Where every document holds personal data."""
+    return pii.span_report(read(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

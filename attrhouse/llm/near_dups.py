@@ -9,11 +9,11 @@ register with the probability Jaccard similarity of their weighted sets.
 
 Exact copies are put together first and one of them stands for all.  Registers
 are joined into bands, and documents with an equal band are candidates.  A band's
-bucket is not expanded into pairs: all members are compared with one pivot.
-What is linked then, directly or through others, is one group, and one member of
-each group left in the bucket goes on with the next pivot.  Pivots are chosen in
-several orders, so a document meets different members of a large group.  A pair is linked if the
-shared part of the shingles of both is ``MIN_SIMILARITY`` or more.
+bucket is not expanded into pairs: all members are compared with the first and
+the last in an order drawn by hashing, and those that no comparison has linked
+yet go on without these two.  There are ``ORDERS`` such orders, so a document
+meets several members of a large group.  A pair is linked if the shared part of
+the shingles of both is ``MIN_SIMILARITY`` or more.
 
 Edge cases: texts of one to four words have one shingle; null texts and texts
 without words are in no group; rows with a null ``doc_id`` are passed over.
@@ -34,8 +34,8 @@ from attrhouse.llm.batches import _BASE, add_columns, binary, mix, span_hashes,
 SHINGLE, MIN_SIMILARITY = 5, 0.8
 BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
-#: Orders in which buckets choose their pivots.
-ORDERS = 5
+#: Orders in which buckets choose the members that all others are compared with.
+ORDERS = 3
 
 
 def _shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -143,24 +143,21 @@ def near_duplicate_groups(df: DataFrame) -> DataFrame:
         "doc_id", "content", "bands").checkpoint()
     kept = signed.where("bands IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("first"))
     firsts = signed.join(kept.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    buckets = firsts.select("doc_id", F.posexplode("bands").alias("band", "bucket")).withColumn("band", F.col("band") % ORDERS)
+    buckets = firsts.select("doc_id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("bucket")
-    open_ = buckets.join(shared, "bucket").select("bucket", "band", "doc_id").checkpoint()
+    open_ = buckets.join(shared, "bucket").checkpoint()
     sets = _shingle_sets(known.join(open_.select("doc_id").distinct(), "doc_id")).select("doc_id", "shingles").checkpoint()
     links = None
     while not open_.isEmpty():
-        pivots = open_.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("doc_id", "band"), "doc_id")).alias("p")).select(
-            "bucket", F.col("p.doc_id").alias("pivot"))
-        met = open_.join(pivots, "bucket").where("doc_id <> pivot").withColumns(
-            {"a": F.greatest("doc_id", "pivot"), "b": F.least("doc_id", "pivot")}).checkpoint()
-        found = _similar(met.select("a", "b").distinct(), sets).checkpoint()
+        drawn = F.struct(F.xxhash64("doc_id", F.pmod("bucket", F.lit(ORDERS))), "doc_id")
+        pivots = open_.groupBy("bucket").agg(F.min(drawn).alias("first"), F.max(drawn).alias("last")).select(
+            "bucket", F.explode(F.array("first.doc_id", "last.doc_id")).alias("pivot"))
+        met = open_.join(pivots, "bucket").where("doc_id <> pivot").checkpoint()
+        found = _similar(met.select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct(), sets).checkpoint()
         links = found if links is None else links.unionByName(found)
-        groups = components(links).select("node", "root").checkpoint()
-        for side in ("doc_id", "pivot"):
-            known_groups = groups.select(F.col("node").alias(side), F.col("root").alias(f"{side}_group"))
-            met = met.join(known_groups, side, "left").withColumn(f"{side}_group", F.coalesce(f"{side}_group", side))
-        rest = met.where("doc_id_group <> pivot_group").groupBy("bucket", "band", "doc_id_group").agg(
-            F.min(F.struct(F.xxhash64("doc_id", "band"), "doc_id")).alias("one")).select("bucket", "band", "one.doc_id")
+        linked = found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        inner = met.join(pivots.withColumnRenamed("pivot", "doc_id"), ["bucket", "doc_id"], "left_anti")
+        rest = inner.select("bucket", "doc_id").distinct().join(linked, "doc_id", "left_anti")
         several = rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
         open_ = rest.join(several, "bucket").checkpoint()
     roots = kept.select("content", F.col("first").alias("class_id"))

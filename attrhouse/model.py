@@ -2,10 +2,6 @@
 
 The registry is configuration: one row per source with its ordered list of
 attribute columns.  It is read once on the driver to build plans.
-:func:`Registry.from_frame` refuses a registry with more than
-:data:`MAX_REGISTRY_ROWS` sources or :data:`MAX_ATTRIBUTES` listed columns,
-which bounds every registry-sized frame the jobs broadcast (catalogs, type
-labels, per-attribute totals).
 """
 
 from __future__ import annotations
@@ -16,9 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_REGISTRY_ROWS = 10_000
-MAX_ATTRIBUTES = 100_000
-
 OPEN_END = "9999-12-31"
 DAILY = "daily"
 MONTHLY = "monthly"
@@ -73,9 +66,7 @@ class Registry:
         rows = df.select(
             "source_id", "source_name", "source_description", "update_frequency",
             "target_table", "attribute_columns",
-        ).limit(MAX_REGISTRY_ROWS + 1).collect()
-        if len(rows) > MAX_REGISTRY_ROWS:
-            raise RegistryError(f"registry has more than {MAX_REGISTRY_ROWS} rows")
+        ).collect()
         specs = [
             SourceSpec(
                 int(r.source_id), r.source_name, r.source_description,
@@ -84,8 +75,6 @@ class Registry:
             )
             for r in rows
         ]
-        if sum(len(s.attribute_columns) for s in specs) > MAX_ATTRIBUTES:
-            raise RegistryError(f"registry lists more than {MAX_ATTRIBUTES} attribute columns")
         return Registry(tuple(sorted(specs, key=lambda s: s.source_id)))
 
     def source(self, name_or_id: str | int) -> SourceSpec:

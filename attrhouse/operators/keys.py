@@ -114,37 +114,6 @@ def attach_keys(df: DataFrame, keys: DataFrame, id_col: str = "id", key_col: str
     return df.join(k, F.col(id_col).cast("string") == F.col("_raw_id"), "left").drop("_raw_id")
 
 
-def attach_keys_split_hot(df: DataFrame, keys: DataFrame, id_col: str = "id", key_col: str = KEY,
-                          partitions: int | None = None) -> DataFrame:
-    """:func:`attach_keys` for rows that were not deduplicated, where one raw
-    id (a placeholder for unidentified holders) may hold a large share of
-    all rows.
-
-    Rows per id are counted first (a partial aggregate, so the count itself
-    is not skewed).  An id is hot when it holds more than 1/(4 x partitions)
-    of the rows, so there are at most 4 x partitions hot ids; their keys are
-    broadcast and their rows joined in place, without a shuffle.  All other
-    rows take the ordinary join.  The result equals :func:`attach_keys`.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    max_hot = 4 * n
-    ids = F.col(id_col).cast("string")
-    counts = df.groupBy(ids.alias("_raw_id")).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    threshold = max(1, total // max_hot)
-    hot = [r[0] for r in counts.where((F.col("_n") > threshold) & F.col("_raw_id").isNotNull())
-           .select("_raw_id").limit(max_hot + 1).collect()]
-    if not hot:
-        return attach_keys(df, keys, id_col, key_col)
-    is_hot = ids.isin(hot)
-    hot_keys = F.broadcast(keys.where(F.col(RAW).isin(hot)).select(F.col(RAW).alias("_raw_id"),
-                                                                  F.col(KEY).alias(key_col)))
-    hot_rows = df.where(is_hot).join(hot_keys, ids == F.col("_raw_id"), "left").drop("_raw_id")
-    rest = attach_keys(df.where(~is_hot | ids.isNull()), keys, id_col, key_col)
-    return hot_rows.unionByName(rest)
-
-
 def sample_ids(ids: DataFrame, fraction: float, seed: int, id_col: str = RAW) -> DataFrame:
     """Keep each id independently with probability ``fraction``.
 

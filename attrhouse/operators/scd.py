@@ -157,18 +157,21 @@ def month_over_month_wide(wide: DataFrame, entity: str, attributes: dict[str, in
     """Cells that have a value at the previous month end, with that value.
 
     Computed on one monthly source's wide rows: one window per entity over
-    its report months, each attribute's previous value a ``lag`` of its own
-    column; only the compared cells are unpivoted.  Returns (client_id,
+    its report months, which looks at all rows of the month before, so rows
+    within a month do not hide its end; only the compared cells are unpivoted.  Returns (client_id,
     attribute_id, report_dt, previous_value, attribute_value).
     """
     names = list(attributes)
-    w = Window.partitionBy(entity).orderBy("report_dt")
     d = parse_date(F.col("report_dt"))
-    text = wide.select(F.col(entity), "report_dt", *_packed_values(names, value_types))
-    marked = text.select(
-        entity, "report_dt", *[f"_v{i}" for i in range(len(names))],
-        (F.lag(d).over(w) == F.date_sub(F.trunc(d, "month"), 1)).alias("_follows"),
-        *[F.lag(f"_v{i}").over(w).alias(f"_p{i}") for i in range(len(names))])
+    text = wide.select(F.col(entity), "report_dt", *_packed_values(names, value_types)).withColumn(
+        "_month", F.year(d) * 12 + F.month(d))
+    # all rows of the month before; one of them at most is at its end
+    w = Window.partitionBy(entity).orderBy("_month").rangeBetween(-1, -1)
+    values = [f"_v{i}" for i in range(len(names))]
+    before = F.max(F.when(d == F.last_day(d), F.struct(*values))).over(w)
+    marked = text.select(entity, "report_dt", *values, before.alias("_before")).select(
+        entity, "report_dt", *values, F.col("_before").isNotNull().alias("_follows"),
+        *[F.col(f"_before._v{i}").alias(f"_p{i}") for i in range(len(names))])
     cells = F.inline(F.array(*[
         F.struct(F.lit(attributes[c]).cast("int").alias("attribute_id"), F.col(f"_p{i}").alias("previous_value"),
                  F.col(f"_v{i}").alias("attribute_value"))

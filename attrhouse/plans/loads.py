@@ -28,16 +28,9 @@ from attrhouse.plans.warehouse import (
 from attrhouse.sources import read_table
 from attrhouse.sources.sinks import append_table, overwrite_table, read_stored, table_exists, work_root
 
-# A load handles at most this many slices per run; slice lists are read on
-# the driver to build partition filters.
-MAX_SLICES = 100_000
-
-
 def _collect_slices(df: DataFrame, *cols: str) -> list[tuple]:
-    rows = df.select(*cols).distinct().limit(MAX_SLICES + 1).collect()
-    if len(rows) > MAX_SLICES:
-        raise ValueError(f"more than {MAX_SLICES} slices in one load")
-    return sorted(tuple(r) for r in rows)
+    """Distinct slices (one value per source and day), for partition filters."""
+    return sorted(tuple(r) for r in df.select(*cols).distinct().collect())
 
 
 # ------------------------------------------------------------ restart
@@ -58,7 +51,7 @@ def restart_load(spark: SparkSession, data_dir: str, root: str, run_time: str =
     registered = [s.source_id for s in inputs.registry.sources]
     done = (journal.where((F.col("load_status") == "success") & F.col("source_id").isin(registered))
             .select("source_id", "source_report_dt").distinct())
-    pending = slice_rows(inputs).join(done, ["source_id", "source_report_dt"], "left_anti")
+    pending = slice_rows(inputs).join(done, ["source_id", "source_report_dt"], "left_anti").checkpoint()
     todo = _collect_slices(pending, "source_id", "source_report_dt")
     empty = journal.where(F.lit(False)).select(
         "load_id", "source_id", "source_report_dt", "target_table", "load_status", "rows_loaded", "error_message")
@@ -79,9 +72,7 @@ def restart_load(spark: SparkSession, data_dir: str, root: str, run_time: str =
         else:
             upsert_daily(spark, os.path.join(root, DAILY_TARGET), daily_facts(only, k, where))
     top = journal.agg(F.max("load_id")).first()[0] or 0
-    pending_rows = pending.where(
-        reduce(lambda a, b: a | b, [(F.col("source_id") == sid) & (F.col("source_report_dt") == dt) for sid, dt in todo]))
-    new_rows = load_log_rows(pending_rows, inputs, run_time, first_id=top + 1).checkpoint(eager=True)
+    new_rows = load_log_rows(pending, inputs, run_time, first_id=top + 1).checkpoint(eager=True)
     append_table(new_rows, journal_path, JOURNAL_SCHEMA)
     return new_rows.select("load_id", "source_id", "source_report_dt", "target_table", "load_status",
                            "rows_loaded", "error_message")
@@ -173,9 +164,7 @@ def replay_daily(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
          .write.mode("overwrite").partitionBy("_slice").parquet(f"{staging}/source_id={spec.source_id}"))
         staged = spark.read.schema(T.StructType(DAILY_SCHEMA.fields + [T.StructField("_slice", T.StringType())])) \
             .parquet(f"{staging}/source_id={spec.source_id}")
-        counts = dict(src.groupBy(spec.slice_col).count().limit(MAX_SLICES + 1).collect())
-        if len(counts) > MAX_SLICES:
-            raise ValueError(f"more than {MAX_SLICES} slices in one load")
+        counts = dict(src.groupBy(spec.slice_col).count().collect())
         for day in sorted(counts):
             step += 1
             (staged.where(F.col("_slice") == F.lit(day)).drop("_slice").withColumn(VERSION, F.lit(step))
@@ -261,11 +250,11 @@ def schema_evolution_load(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly_path, daily_path = os.path.join(root, MONTHLY_TARGET), os.path.join(root, DAILY_TARGET)
     write_monthly(_facts_with_ids(evolved, k, ids, monthly=True), monthly_path)
     write_daily(_facts_with_ids(evolved, k, ids, monthly=False), daily_path)
-    dim = ids_df.select(
+    frequencies = inputs.registry_df.select("source_id", "update_frequency")
+    dim = ids_df.join(frequencies, "source_id", "left").select(
         "attribute_id", "attribute_name", F.concat(F.lit("Attribute "), "attribute_name").alias("attribute_description"),
         data_type_label(F.col("attribute_name")).alias("data_type"), "source_id",
-        F.lit(None).cast("string").alias("update_frequency"),
-        catalog.ts(RUN_TIME).alias("row_create_dtime"), catalog.ts(RUN_TIME).alias("row_update_dtime"))
+        "update_frequency", catalog.ts(RUN_TIME).alias("row_create_dtime"), catalog.ts(RUN_TIME).alias("row_update_dtime"))
     overwrite_table(dim.coalesce(1), os.path.join(root, "dim_attributes"), DIM_ATTRIBUTES_SCHEMA)
     facts = read_stored(spark, monthly_path, MONTHLY_SCHEMA).select("attribute_id").unionByName(
         read_daily(spark, daily_path).select("attribute_id"))

@@ -6,8 +6,8 @@
   partitioned and sorted inside each task by partition, attribute and
   client, so Parquet min/max statistics prune well.  The partitioned writer
   needs rows sorted by the partition column anyway, so the longer sort key
-  costs little, and no extra shuffle of the (largest) fact data is added
-  just to shape files; ``spark.sql.files.maxRecordsPerFile`` caps file size.
+  costs little.  Rows are first rebalanced by the partition column, or every
+  task would write a small file into every partition; large partitions are split.
 * :func:`upsert_partitions` merges rows into only the partitions they touch.
 """
 
@@ -22,10 +22,6 @@ from pyspark.sql import types as T
 
 from attrhouse.model import conform
 
-# Upper bound on the number of partition values one upsert may touch; the
-# values are handed to the scan as a literal IN list for partition pruning.
-MAX_TOUCHED_PARTITIONS = 100_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -58,7 +54,8 @@ def table_exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
 
 def file_layout(df: DataFrame, partition_by: str | None, sort_by: tuple[str, ...]) -> DataFrame:
     if partition_by:
-        return df.sortWithinPartitions(partition_by, *sort_by)
+        # rows of one partition value meet in few tasks, so few files are written for it
+        return df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
     if sort_by:
         return df.sortWithinPartitions(*sort_by)
     return df
@@ -108,9 +105,7 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, key: t
         raise ValueError("the partition column must be part of the upsert key")
     updates = conform(updates, schema)
     if touched is None:
-        touched = [r[0] for r in updates.select(partition_by).distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(f"an upsert may touch at most {MAX_TOUCHED_PARTITIONS} partitions")
+        touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
     if not touched:
         return []
     if exists is None:

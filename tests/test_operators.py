@@ -152,10 +152,8 @@ def test_quoted_slice_directories_are_read_and_empty_ones_fail(spark):
         scan_slice_dirs(spark, root, "report_dt", ["2023-04-30"])
 
 
-def test_hot_id_split_join_equals_plain_join(spark):
-    # Made-up rows: the placeholder id "0" holds half of them, one id has no key.
-    rows = [("0", i) for i in range(200)] + [(str(i % 37 + 1), i) for i in range(200)] + [("999", 1), (None, 2)]
-    df = spark.createDataFrame(rows, "id string, v int")
-    key_map = keys.dense_keys(spark.createDataFrame([("0",)] + [(str(i),) for i in range(1, 38)], "raw_client_id string"))
-    split = keys.attach_keys_split_hot(df, key_map, partitions=4)
-    assert rows_of(split) == rows_of(keys.attach_keys(df, key_map))
+def test_rows_within_a_month_do_not_hide_its_end(spark):
+    rows = [("a", "2025-01-31", 1), ("a", "2025-02-15", 1), ("a", "2025-02-28", 2), ("b", "2025-01-30", 1), ("b", "2025-02-28", 2)]
+    wide = spark.createDataFrame(rows, "client_id string, report_dt string, n_qty int")
+    got = scd.monthly_changes_wide(wide, "client_id", {"n_qty": 7}, {"n_qty": wide.schema["n_qty"].dataType})
+    assert rows_of(got) == [("a", 7, "2025-02-28", "1", "2")]

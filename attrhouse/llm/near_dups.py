@@ -10,10 +10,17 @@ register with the probability Jaccard similarity of their weighted sets.
 Exact copies are put together first and one of them stands for all.  Registers
 are joined into bands, and documents with an equal band are candidates.  A band's
 bucket is not expanded into pairs: all members are compared with the first and
-the last in an order drawn by hashing, and those that no comparison has linked
-yet go on without these two.  There are ``ORDERS`` such orders, so a document
-meets several members of a large group.  A pair is linked if the shared part of
-the shingles of both is ``MIN_SIMILARITY`` or more.
+the last in an order drawn by hashing.  There are ``ORDERS`` such orders, so a
+document meets several members of a large group.  Members that are not linked to
+these two go on without them, in smaller buckets of documents that agree in
+one more register.  So a bucket of many unlike documents, as a passage makes that
+all of them quote, falls apart in a number of rounds that grows with the
+logarithm of its size, while similar documents share several buckets and stay
+together in one of them.
+
+A pair is linked if the shared part of the shingles of both is ``MIN_SIMILARITY``
+or more.  Shingles are fetched only for pairs that agree in ``MIN_AGREEING`` of all
+registers; similar pairs miss that less than once in a million times.
 
 Edge cases: texts of one to four words have one shingle; null texts and texts
 without words are in no group; rows with a null ``doc_id`` are passed over.
@@ -21,7 +28,7 @@ without words are in no group; rows with a null ``doc_id`` are passed over.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +41,9 @@ from attrhouse.llm.batches import _BASE, add_columns, binary, mix, span_hashes,
 SHINGLE, MIN_SIMILARITY = 5, 0.8
 BANDS, BAND_REGISTERS = 25, 5
 REGISTERS = BANDS * BAND_REGISTERS
+MIN_AGREEING = 0.6
+#: Documents (8 bytes each) whose ids are sent to all executors; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 #: Orders in which buckets choose the members that all others are compared with.
 ORDERS = 3
 
@@ -73,18 +83,21 @@ def _signatures(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_rows
 
 
 def signatures(df: DataFrame, text: str = "text") -> DataFrame:
-    """Adds ``bands``, one hash for each band of registers; null for texts without words."""
+    """Adds ``bands``, one hash for each band of registers, which is null for texts
+    without words, and ``registers``, one byte of each register."""
     def compute(part: pa.RecordBatch) -> list[pa.Array]:
         row, shingle, weight = _shingles(*utf8(part.column(part.schema.get_field_index(text))))
-        held = _signatures(row, shingle, weight, part.num_rows).reshape(-1, BANDS, BAND_REGISTERS)
+        holders = _signatures(row, shingle, weight, part.num_rows)
+        held = holders.reshape(-1, BANDS, BAND_REGISTERS)
         bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), held.shape[:2])
         for k in range(BAND_REGISTERS):
             bands = mix(bands * np.uint64(_BASE) + held[:, :, k])
         empty = np.bincount(row, minlength=part.num_rows) == 0
         offsets = pa.array(np.arange(part.num_rows + 1) * BANDS, pa.int32(), mask=np.append(empty, False))
-        return [pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel()))]
+        return [pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel())),
+                binary(holders.astype(np.uint8).ravel(), np.arange(part.num_rows + 1) * REGISTERS)]
 
-    return add_columns(df, text, StructType([StructField("bands", ArrayType(LongType()))]), compute)
+    return add_columns(df, text, StructType([StructField("bands", ArrayType(LongType())), StructField("registers", BinaryType())]), compute)
 
 
 def _shingle_sets(df: DataFrame) -> DataFrame:
@@ -96,22 +109,30 @@ def _shingle_sets(df: DataFrame) -> DataFrame:
     return add_columns(df, "text", StructType([StructField("shingles", BinaryType())]), compute)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingle sets are similar enough."""
+def _agree(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether enough registers hold the same shingle."""
+    return np.count_nonzero(x == y) >= MIN_AGREEING * REGISTERS
+
+
+def _similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sorted shingle sets are similar enough."""
+    x, y = x.view(np.uint32), y.view(np.uint32)
+    if min(len(x), len(y)) < MIN_SIMILARITY * max(len(x), len(y)):
+        return False
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return shared >= MIN_SIMILARITY * (len(both) - shared)
+
+
+def _pairs_where(test: Callable[[np.ndarray, np.ndarray], bool], pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose binary values in ``values`` (doc_id, value) pass the test."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-                if min(len(x), len(y)) < MIN_SIMILARITY * max(len(x), len(y)):
-                    keep.append(False)
-                    continue
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(shared >= MIN_SIMILARITY * (len(both) - shared))
+            keep = [test(np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8))
+                    for x, y in zip(batch.column(2), batch.column(3))]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    sides = [sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"of_{k}")) for k in ("a", "b")]
+    sides = [values.toDF(k, f"of_{k}") for k in ("a", "b")]
     return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "of_a", "of_b").mapInArrow(check, pairs.select("a", "b").schema)
 
 
@@ -135,31 +156,44 @@ def components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _meetings(buckets: DataFrame) -> DataFrame:
+    """Members of buckets (doc_id, bucket) with two or more documents, and the two
+    documents of each bucket that all others are compared with.  ``origin`` is the
+    bucket that a smaller one was cut from."""
+    origin = F.col("origin" if "origin" in buckets.columns else "bucket")
+    buckets = buckets.withColumn("origin", origin)
+    drawn = F.struct(F.xxhash64("doc_id", F.pmod("origin", F.lit(ORDERS))), "doc_id")
+    pivots = buckets.groupBy("bucket").agg(F.min(drawn).alias("first"), F.max(drawn).alias("last")).where("first <> last")
+    return buckets.join(pivots.select("bucket", F.col("first.doc_id").alias("first"), F.col("last.doc_id").alias("last")), "bucket").checkpoint()
+
+
 def near_duplicate_groups(df: DataFrame) -> DataFrame:
     """One row (doc_id, class_id) per document of ``df`` (doc_id, text): the
     smallest ``doc_id`` of its group of copies and near copies, its own if it has none."""
     known = df.where("doc_id IS NOT NULL").select("doc_id", "text")
     signed = signatures(known.withColumn("content", F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text")))).select(
-        "doc_id", "content", "bands").checkpoint()
+        "doc_id", "content", "bands", "registers").checkpoint()
     kept = signed.where("bands IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("first"))
     firsts = signed.join(kept.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    buckets = firsts.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("bucket")
-    open_ = buckets.join(shared, "bucket").checkpoint()
-    sets = _shingle_sets(known.join(open_.select("doc_id").distinct(), "doc_id")).select("doc_id", "shingles").checkpoint()
-    links = None
-    while not open_.isEmpty():
-        drawn = F.struct(F.xxhash64("doc_id", F.pmod("bucket", F.lit(ORDERS))), "doc_id")
-        pivots = open_.groupBy("bucket").agg(F.min(drawn).alias("first"), F.max(drawn).alias("last")).select(
-            "bucket", F.explode(F.array("first.doc_id", "last.doc_id")).alias("pivot"))
-        met = open_.join(pivots, "bucket").where("doc_id <> pivot").checkpoint()
-        found = _similar(met.select(F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct(), sets).checkpoint()
+    met = _meetings(firsts.select("doc_id", F.explode("bands").alias("bucket")))
+    ids = met.select("doc_id").distinct().checkpoint()
+    side = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    registers = signed.join(side, "doc_id").select("doc_id", "registers").distinct().checkpoint()
+    sets = _shingle_sets(known.join(side, "doc_id")).select("doc_id", "shingles").distinct().checkpoint()
+    links, n_rounds = None, 0
+    while not met.isEmpty():
+        pairs = met.select("doc_id", F.explode(F.array("first", "last")).alias("pivot")).where("doc_id <> pivot").select(
+            F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
+        found = _pairs_where(_similar, _pairs_where(_agree, pairs, registers), sets).checkpoint()
         links = found if links is None else links.unionByName(found)
-        linked = found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        inner = met.join(pivots.withColumnRenamed("pivot", "doc_id"), ["bucket", "doc_id"], "left_anti")
-        rest = inner.select("bucket", "doc_id").distinct().join(linked, "doc_id", "left_anti")
-        several = rest.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-        open_ = rest.join(several, "bucket").checkpoint()
+        linked = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        rest = met.where("doc_id <> first AND doc_id <> last").join(
+            linked, F.expr("doc_id = a AND (first = b OR last = b)"), "left_anti")
+        # each bucket goes through the registers in an order of its own
+        register = F.pmod(F.xxhash64("origin", F.lit(n_rounds)), F.lit(REGISTERS)).cast("int") + 1
+        met = _meetings(rest.join(registers, "doc_id").select("doc_id", "origin", F.xxhash64(
+            "bucket", F.substring("registers", register, F.lit(1))).alias("bucket")))
+        n_rounds += 1
     roots = kept.select("content", F.col("first").alias("class_id"))
     if links is not None:
         roots = kept.join(components(links), F.col("first") == F.col("node"), "left").select(

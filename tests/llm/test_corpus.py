@@ -121,6 +121,17 @@ def test_copies_and_near_copies_share_a_class(spark):
     assert all(got[k] == k for k in range(22, 36)) and got[36] == 35
 
 
+def test_near_copies_are_found_among_unlike_documents_with_a_common_passage(spark):
+    pick = random.Random(8)
+    own = lambda n: [f"w{pick.randrange(10 ** 6)}" for _ in range(n)]
+    passage = own(100)
+    bodies = [own(80) for _ in range(60)]
+    texts = [" ".join(passage + b) for b in bodies] + [" ".join(passage + b[:-3] + own(3)) for b in bodies]
+    got = {r.doc_id: r.class_id for r in near_dups.near_duplicate_groups(table(spark, texts)).collect()}
+    assert got == {k: k % 60 for k in range(120)}
+    assert near_dups.near_duplicate_groups(table(spark, texts).limit(0)).count() == 0
+
+
 def test_repeated_passages_match_brute_force(spark):
     pick = random.Random(4)
     noise = lambda n: "".join(pick.choices("abcdefgh ", k=n))

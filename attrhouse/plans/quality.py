@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,7 +66,9 @@ def validate_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     for s in registry.sources:
         try:
             columns[s.source_name] = read_table(spark, data_dir, s.source_name).columns
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             columns[s.source_name] = []
     rows = registry.problems(columns)
     return spark.createDataFrame(rows, "source_id int, problem string, detail string")

@@ -42,3 +42,14 @@ def test_missing_registered_column_is_reported():
     reg = Registry((SourceSpec(2, "credit_cards_info", None, "monthly", "client_monthly_attrs_scd1", ("a", "b")),))
     problems = reg.problems({"credit_cards_info": ["id", "a"]})
     assert (2, "missing_column", "b") in problems and (2, "missing_column", "report_dt") in problems
+
+
+def test_registry_check_reports_a_missing_source_and_raises_on_an_unreadable_one(spark, sf001, tmp_path):
+    registry = spark.read.parquet(f"{sf001}/source_registry.parquet")
+    registry.write.parquet(str(tmp_path / "source_registry.parquet"))
+    sources = {r.source_id for r in registry.select("source_id").collect()}
+    assert {r.source_id for r in quality.validate_registry(spark, str(tmp_path)).collect()} == sources
+    for r in registry.collect():  # corrupted on purpose for the test
+        (tmp_path / f"{r.source_name}.parquet").write_bytes(b"not a Parquet file")
+    with pytest.raises(Exception, match="(?i)footer|parquet"):
+        quality.validate_registry(spark, str(tmp_path))

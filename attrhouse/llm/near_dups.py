@@ -9,13 +9,17 @@ register with the probability Jaccard similarity of their weighted sets.
 
 Exact copies are put together first and one of them stands for all.  Registers
 are joined into bands, and documents with an equal band are candidates.  A band's
-bucket is not expanded into pairs: all members are compared with the first and
-the last in an order drawn by hashing.  There are ``ORDERS`` such orders, so a
-document meets several members of a large group.  Members that are not linked to
-these two go on without them, in smaller buckets of documents that agree in
-one more register.  So a bucket of many unlike documents, as a passage makes that
-all of them quote, falls apart in a number of rounds that grows with the
-logarithm of its size, while similar documents share several buckets and stay
+bucket is not expanded into pairs.  In each round two of its documents, drawn by
+hashing, are compared with all others and then leave it.  A document is open
+until it is linked to one of these two, and a bucket is done when none is open.
+From the second round on one of the two is a document that is linked already: it
+may be the original of which the open ones are copies, though copies of one
+original can be less alike than ``MIN_SIMILARITY`` among themselves.
+
+From the third round on, buckets are also cut into smaller ones of documents that
+agree in one more register.  So a bucket of many unlike documents, as a passage
+makes that all of them quote, falls apart in a number of rounds that grows with
+the logarithm of its size, while similar documents share several buckets and stay
 together in one of them.
 
 A pair is linked if the shared part of the shingles of both is ``MIN_SIMILARITY``
@@ -157,16 +161,26 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _meetings(buckets: DataFrame) -> DataFrame:
-    """Members of buckets (doc_id, bucket) with two or more documents, and the two
-    documents of each bucket that all others are compared with.  ``origin`` is the
-    bucket that a smaller one was cut from."""
-    origin = F.col("origin" if "origin" in buckets.columns else "bucket")
-    buckets = buckets.withColumn("origin", origin)
+    """Members (doc_id, bucket, origin, open) of the buckets with an open document and
+    another one, with the two documents ``first`` and ``last`` of each bucket that all
+    others are compared with.  ``origin`` is the band's bucket that a smaller one was cut from."""
     drawn = F.struct(F.xxhash64("doc_id", F.pmod("origin", F.lit(ORDERS))), "doc_id")
-    pivots = buckets.groupBy("bucket").agg(F.min(drawn).alias("first"), F.max(drawn).alias("last")).where("first <> last")
+    pivots = buckets.groupBy("bucket").agg(
+        F.min(F.when(F.col("open"), drawn)).alias("first"),
+        F.coalesce(F.min(F.when(~F.col("open"), drawn)), F.max(drawn)).alias("last")).where("first <> last")
     return buckets.join(pivots.select("bucket", F.col("first.doc_id").alias("first"), F.col("last.doc_id").alias("last")), "bucket").checkpoint()
 
 
+def _left_over(met: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of the buckets that still have an open document after ``links`` (a, b) were found."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    for side in ("first", "last"):
+        met = met.join(both.select(F.col("a").alias("doc_id"), F.col("b").alias(side), F.lit(True).alias(f"{side}_links")), ["doc_id", side], "left")
+    rest = met.where("doc_id <> first AND doc_id <> last").select(
+        "doc_id", "bucket", "origin", F.expr("open AND first_links IS NULL AND last_links IS NULL").alias("open"))
+    return rest.join(rest.where("open").select("bucket").distinct(), "bucket", "left_semi")
+
+
 def near_duplicate_groups(df: DataFrame) -> DataFrame:
     """One row (doc_id, class_id) per document of ``df`` (doc_id, text): the
     smallest ``doc_id`` of its group of copies and near copies, its own if it has none."""
@@ -175,7 +189,7 @@ def near_duplicate_groups(df: DataFrame) -> DataFrame:
         "doc_id", "content", "bands", "registers").checkpoint()
     kept = signed.where("bands IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("first"))
     firsts = signed.join(kept.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    met = _meetings(firsts.select("doc_id", F.explode("bands").alias("bucket")))
+    met = _meetings(firsts.select("doc_id", F.explode("bands").alias("bucket")).select("*", F.col("bucket").alias("origin"), F.lit(True).alias("open")))
     ids = met.select("doc_id").distinct().checkpoint()
     side = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     registers = signed.join(side, "doc_id").select("doc_id", "registers").distinct().checkpoint()
@@ -186,13 +200,13 @@ def near_duplicate_groups(df: DataFrame) -> DataFrame:
             F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
         found = _pairs_where(_similar, _pairs_where(_agree, pairs, registers), sets).checkpoint()
         links = found if links is None else links.unionByName(found)
-        linked = found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        rest = met.where("doc_id <> first AND doc_id <> last").join(
-            linked, F.expr("doc_id = a AND (first = b OR last = b)"), "left_anti")
-        # each bucket goes through the registers in an order of its own
-        register = F.pmod(F.xxhash64("origin", F.lit(n_rounds)), F.lit(REGISTERS)).cast("int") + 1
-        met = _meetings(rest.join(registers, "doc_id").select("doc_id", "origin", F.xxhash64(
-            "bucket", F.substring("registers", register, F.lit(1))).alias("bucket")))
+        rest = _left_over(met, found)
+        if n_rounds > 0:
+            # each bucket goes through the registers in an order of its own
+            register = F.pmod(F.xxhash64("origin", F.lit(n_rounds)), F.lit(REGISTERS)).cast("int") + 1
+            rest = rest.join(registers, "doc_id").select("doc_id", "origin", "open", F.xxhash64(
+                "bucket", F.substring("registers", register, F.lit(1))).alias("bucket"))
+        met = _meetings(rest)
         n_rounds += 1
     roots = kept.select("content", F.col("first").alias("class_id"))
     if links is not None:

@@ -132,6 +132,20 @@ def test_near_copies_are_found_among_unlike_documents_with_a_common_passage(spar
     assert near_dups.near_duplicate_groups(table(spark, texts).limit(0)).count() == 0
 
 
+def test_copies_of_one_original_that_are_unlike_each_other_stay_together(spark):
+    pick = random.Random(9)
+    original = [f"w{pick.randrange(10 ** 6)}" for _ in range(200)]
+    texts = []
+    for k in range(40):
+        copy = list(original)
+        for part in range(4):  # 20 of 196 shingles change: 0.81 like the original, 0.66 like another copy
+            copy[50 * part + 5 + k] = "changed"
+        texts.append(" ".join(copy))
+    texts.insert(25, " ".join(original))
+    got = near_dups.near_duplicate_groups(table(spark, texts)).collect()
+    assert len(got) == 41 and {r.class_id for r in got} == {0}
+
+
 def test_repeated_passages_match_brute_force(spark):
     pick = random.Random(4)
     noise = lambda n: "".join(pick.choices("abcdefgh ", k=n))

@@ -172,13 +172,12 @@ def _meetings(buckets: DataFrame) -> DataFrame:
 
 
 def _left_over(met: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of the buckets that still have an open document after ``links`` (a, b) were found."""
+    """Members of the buckets without the two that were compared with all others; those in ``links`` (a, b) with them are no longer open."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     for side in ("first", "last"):
         met = met.join(both.select(F.col("a").alias("doc_id"), F.col("b").alias(side), F.lit(True).alias(f"{side}_links")), ["doc_id", side], "left")
-    rest = met.where("doc_id <> first AND doc_id <> last").select(
+    return met.where("doc_id <> first AND doc_id <> last").select(
         "doc_id", "bucket", "origin", F.expr("open AND first_links IS NULL AND last_links IS NULL").alias("open"))
-    return rest.join(rest.where("open").select("bucket").distinct(), "bucket", "left_semi")
 
 
 def near_duplicate_groups(df: DataFrame) -> DataFrame:
@@ -206,7 +205,7 @@ def near_duplicate_groups(df: DataFrame) -> DataFrame:
             register = F.pmod(F.xxhash64("origin", F.lit(n_rounds)), F.lit(REGISTERS)).cast("int") + 1
             rest = rest.join(registers, "doc_id").select("doc_id", "origin", "open", F.xxhash64(
                 "bucket", F.substring("registers", register, F.lit(1))).alias("bucket"))
-        met = _meetings(rest)
+        met = _meetings(rest.checkpoint())
         n_rounds += 1
     roots = kept.select("content", F.col("first").alias("class_id"))
     if links is not None:

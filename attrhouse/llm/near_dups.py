@@ -17,7 +17,7 @@ may be the original of which the open ones are copies, though copies of one
 original can be less alike than ``MIN_SIMILARITY`` among themselves.
 
 From the third round on, buckets are also cut into smaller ones of documents that
-agree in one more register.  So a bucket of many unlike documents, as a passage
+agree in one more register, in two more in the next round, and so on.  So a bucket of many unlike documents, as a passage
 makes that all of them quote, falls apart in a number of rounds that grows with
 the logarithm of its size, while similar documents share several buckets and stay
 together in one of them.
@@ -204,7 +204,7 @@ def near_duplicate_groups(df: DataFrame) -> DataFrame:
             # each bucket goes through the registers in an order of its own
             register = F.pmod(F.xxhash64("origin", F.lit(n_rounds)), F.lit(REGISTERS)).cast("int") + 1
             rest = rest.join(registers, "doc_id").select("doc_id", "origin", "open", F.xxhash64(
-                "bucket", F.substring("registers", register, F.lit(1))).alias("bucket"))
+                "bucket", F.substring("registers", register, F.lit(n_rounds))).alias("bucket"))
         met = _meetings(rest.checkpoint())
         n_rounds += 1
     roots = kept.select("content", F.col("first").alias("class_id"))

@@ -46,9 +46,12 @@ class Inputs:
 
 
 def load_inputs(spark: SparkSession, data_dir: str, validate: bool = True) -> Inputs:
-    """Read the registry (validated against the source tables) and the wide sources."""
+    """Read the registry and the wide sources.  The registry is checked by itself before
+    any source is opened, then against the columns of the sources."""
     registry_df = read_table(spark, data_dir, "source_registry")
     registry = read_registry(spark, data_dir)
+    if validate:
+        registry.validate()
     wide = {s.source_name: read_table(spark, data_dir, s.source_name) for s in registry.sources}
     for name in WIDE_SOURCES:
         if name not in wide:

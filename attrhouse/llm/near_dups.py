@@ -9,22 +9,19 @@ register with the probability Jaccard similarity of their weighted sets.
 
 Exact copies are put together first and one of them stands for all.  Registers
 are joined into bands, and documents with an equal band are candidates.  A band's
-bucket is not expanded into pairs.  In each round two of its documents, drawn by
-hashing, are compared with all others and then leave it.  A document is open
-until it is linked to one of these two, and a bucket is done when none is open.
-From the second round on one of the two is a document that is linked already: it
-may be the original of which the open ones are copies, though copies of one
-original can be less alike than ``MIN_SIMILARITY`` among themselves.
-
-From the third round on, buckets are also cut into smaller ones of documents that
-agree in one more register, in two more in the next round, and so on.  So a bucket of many unlike documents, as a passage
-makes that all of them quote, falls apart in a number of rounds that grows with
-the logarithm of its size, while similar documents share several buckets and stay
-together in one of them.
+bucket is not expanded into pairs.  All its documents are compared with the one
+that meets most others in its buckets: among copies of one original, which can be
+less alike than ``MIN_SIMILARITY`` among themselves, that is the original.  Only
+pairs that agree in ``MIN_AGREEING`` of all registers are compared here.
+
+Buckets whose documents are then still in different groups are searched exactly.
+Two sets of which a given part is shared have a shingle in common among the rarest
+few of both, so documents meet by their rare shingles, and a passage or form that
+many unlike documents share brings none of them together.  All pairs that meet
+and are in different groups are compared, so none is lost there.
 
 A pair is linked if the shared part of the shingles of both is ``MIN_SIMILARITY``
-or more.  Shingles are fetched only for pairs that agree in ``MIN_AGREEING`` of all
-registers; similar pairs miss that less than once in a million times.
+or more.
 
 Edge cases: texts of one to four words have one shingle; null texts and texts
 without words are in no group; rows with a null ``doc_id`` are passed over.
@@ -40,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from attrhouse.llm.batches import _BASE, add_columns, binary, mix, span_hashes, utf8, windows, words
+from attrhouse.llm.batches import _BASE, add_columns, binary, mix, span_hashes, text_chunks, utf8, windows, words
 
 SHINGLE, MIN_SIMILARITY = 5, 0.8
 BANDS, BAND_REGISTERS = 25, 5
@@ -48,8 +45,8 @@ REGISTERS = BANDS * BAND_REGISTERS
 MIN_AGREEING = 0.6
 #: Documents (8 bytes each) whose ids are sent to all executors; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
-#: Orders in which buckets choose the members that all others are compared with.
-ORDERS = 3
+#: Counters of how common shingles are; those that share one only pass for more common.
+SLOTS = 1 << 20
 
 
 def _shingles(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,24 +157,60 @@ def components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def _meetings(buckets: DataFrame) -> DataFrame:
-    """Members (doc_id, bucket, origin, open) of the buckets with an open document and
-    another one, with the two documents ``first`` and ``last`` of each bucket that all
-    others are compared with.  ``origin`` is the band's bucket that a smaller one was cut from."""
-    drawn = F.struct(F.xxhash64("doc_id", F.pmod("origin", F.lit(ORDERS))), "doc_id")
-    pivots = buckets.groupBy("bucket").agg(
-        F.min(F.when(F.col("open"), drawn)).alias("first"),
-        F.coalesce(F.min(F.when(~F.col("open"), drawn)), F.max(drawn)).alias("last")).where("first <> last")
-    return buckets.join(pivots.select("bucket", F.col("first.doc_id").alias("first"), F.col("last.doc_id").alias("last")), "bucket").checkpoint()
-
-
-def _left_over(met: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of the buckets without the two that were compared with all others; those in ``links`` (a, b) with them are no longer open."""
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    for side in ("first", "last"):
-        met = met.join(both.select(F.col("a").alias("doc_id"), F.col("b").alias(side), F.lit(True).alias(f"{side}_links")), ["doc_id", side], "left")
-    return met.where("doc_id <> first AND doc_id <> last").select(
-        "doc_id", "bucket", "origin", F.expr("open AND first_links IS NULL AND last_links IS NULL").alias("open"))
+def _rarity(sets: DataFrame) -> np.ndarray:
+    """How many of the shingles in ``sets`` fall on each of ``SLOTS`` slots."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            total += np.bincount(utf8(batch.column(0))[0].view(np.uint32) % SLOTS, minlength=SLOTS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
+
+    rows = sets.select("shingles").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(SLOTS, np.int64)
+    often[rows.column("slot").to_numpy()] = rows.column("n").to_numpy()
+    return often
+
+
+def _rarest(sets: DataFrame) -> DataFrame:
+    """Rows (shingle, doc_id, root, size, at, short) of the rarest shingles of each set,
+    with their place in the order of rarity.  Similar sets share one that is ``short`` in the smaller set."""
+    often = sets.sparkSession.sparkContext.broadcast(_rarity(sets))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in text_chunks(batch, "shingles")):
+            data, bounds = utf8(part.column(2))
+            shingle, bounds = data.view(np.uint32), bounds // 4
+            size = np.diff(bounds)
+            row = np.repeat(np.arange(len(size)), size)
+            order = np.lexsort((shingle, often.value[shingle % SLOTS], row))
+            at = np.arange(len(row)) - bounds[:-1][row]
+            # a shared part s of both leaves 2s / (1 + s) of the smaller and s of the larger set in common
+            least, most = (size - np.ceil(size * share - 1e-9).astype(np.int64) for share in (2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY), MIN_SIMILARITY))
+            kept = np.flatnonzero(at <= most[row])
+            row, at = row[kept], at[kept]
+            yield pa.RecordBatch.from_arrays([
+                pa.array(shingle[order][kept].astype(np.int64)), part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)),
+                pa.array(size[row]), pa.array(at), pa.array(at <= least[row])], names=["shingle", "doc_id", "root", "size", "at", "short"])
+
+    ids = sets.schema["doc_id"].dataType.simpleString()
+    return sets.select("doc_id", "root", "shingles").mapInArrow(
+        cut, f"shingle bigint, doc_id {ids}, root {ids}, size bigint, at bigint, short boolean")
+
+
+def _unlinked_pairs(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (doc_id, root, shingles) with different roots, among them
+    all that are similar enough."""
+    rarest = _rarest(sets).checkpoint()
+    shared = rarest.groupBy("shingle").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.max("short").alias("short")).where("x <> y AND short")
+    rarest = rarest.join(shared.select("shingle"), "shingle", "left_semi")
+    sides = [rarest.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in rarest.columns[1:])) for k in ("a", "b")]
+    # the rarest shared shingle is followed by all others that are shared
+    common = "least(size_a - at_a, size_b - at_b)"
+    return sides[0].where("short_a").join(sides[1], "shingle").where(
+        f"root_a <> root_b AND (size_a < size_b OR size_a = size_b AND doc_id_a < doc_id_b) AND size_a >= {MIN_SIMILARITY} * size_b"
+        f" AND ({common}) * {1 + MIN_SIMILARITY} >= {MIN_SIMILARITY} * (size_a + size_b)").select(
+        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
 def near_duplicate_groups(df: DataFrame) -> DataFrame:
@@ -188,27 +221,21 @@ def near_duplicate_groups(df: DataFrame) -> DataFrame:
         "doc_id", "content", "bands", "registers").checkpoint()
     kept = signed.where("bands IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("first"))
     firsts = signed.join(kept.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    met = _meetings(firsts.select("doc_id", F.explode("bands").alias("bucket")).select("*", F.col("bucket").alias("origin"), F.lit(True).alias("open")))
-    ids = met.select("doc_id").distinct().checkpoint()
+    buckets = firsts.select("doc_id", F.explode("bands").alias("bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = buckets.join(sizes, "bucket").checkpoint()
+    ids = members.groupBy("doc_id").agg(F.sum("size").alias("reach")).checkpoint()
     side = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     registers = signed.join(side, "doc_id").select("doc_id", "registers").distinct().checkpoint()
     sets = _shingle_sets(known.join(side, "doc_id")).select("doc_id", "shingles").distinct().checkpoint()
-    links, n_rounds = None, 0
-    while not met.isEmpty():
-        pairs = met.select("doc_id", F.explode(F.array("first", "last")).alias("pivot")).where("doc_id <> pivot").select(
-            F.greatest("doc_id", "pivot").alias("a"), F.least("doc_id", "pivot").alias("b")).distinct()
-        found = _pairs_where(_similar, _pairs_where(_agree, pairs, registers), sets).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        rest = _left_over(met, found)
-        if n_rounds > 0:
-            # each bucket goes through the registers in an order of its own
-            register = F.pmod(F.xxhash64("origin", F.lit(n_rounds)), F.lit(REGISTERS)).cast("int") + 1
-            rest = rest.join(registers, "doc_id").select("doc_id", "origin", "open", F.xxhash64(
-                "bucket", F.substring("registers", register, F.lit(n_rounds))).alias("bucket"))
-        met = _meetings(rest.checkpoint())
-        n_rounds += 1
-    roots = kept.select("content", F.col("first").alias("class_id"))
-    if links is not None:
-        roots = kept.join(components(links), F.col("first") == F.col("node"), "left").select(
-            "content", F.coalesce("root", "first").alias("class_id"))
-    return signed.join(roots, "content", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    hubs = members.join(side, "doc_id").groupBy("bucket").agg(F.max(F.struct("reach", "doc_id")).alias("hub"))
+    pairs = members.join(hubs, "bucket").select("doc_id", F.col("hub.doc_id").alias("hub")).where("doc_id <> hub").select(
+        F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b")).distinct()
+    links = _pairs_where(_similar, _pairs_where(_agree, pairs, registers), sets).checkpoint()
+    roots = ids.join(components(links), F.col("doc_id") == F.col("node"), "left").select("doc_id", F.coalesce("root", "doc_id").alias("root")).checkpoint()
+    parted = members.join(roots, "doc_id").groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y")
+    left = members.join(parted, "bucket", "left_semi").select("doc_id").distinct()
+    found = _pairs_where(_similar, _unlinked_pairs(sets.join(roots, "doc_id").join(left, "doc_id", "left_semi")), sets)
+    groups = kept.join(components(links.unionByName(found)), F.col("first") == F.col("node"), "left").select(
+        "content", F.coalesce("root", "first").alias("class_id"))
+    return signed.join(groups, "content", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

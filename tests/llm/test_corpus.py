@@ -132,6 +132,16 @@ def test_near_copies_are_found_among_unlike_documents_with_a_common_passage(spar
     assert near_dups.near_duplicate_groups(table(spark, texts).limit(0)).count() == 0
 
 
+def test_near_copies_are_found_among_filled_in_copies_of_one_form(spark):
+    pick = random.Random(12)
+    own = lambda n: [f"w{pick.randrange(10 ** 9)}" for _ in range(n)]
+    form, fields = own(174), [own(10) for _ in range(400)]
+    # two with the same fields are 0.82 alike, any others 0.74
+    texts = [" ".join(form + f + own(20)) for _ in range(2) for f in fields]
+    got = {r.doc_id: r.class_id for r in near_dups.near_duplicate_groups(table(spark, texts)).collect()}
+    assert got == {k: k % 400 for k in range(800)}
+
+
 def test_copies_of_one_original_that_are_unlike_each_other_stay_together(spark):
     pick = random.Random(9)
     original = [f"w{pick.randrange(10 ** 6)}" for _ in range(200)]

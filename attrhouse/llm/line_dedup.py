@@ -12,9 +12,10 @@ any possible partner are left out first: a single edit leaves the first or the
 last half of a line as it was, and lines that share neither half with another
 line can have no near copy.
 
-Edge cases: lines with fewer than ``MIN_WORDS`` words carry too little evidence
-and always stay; null texts, empty texts and null ids are passed over; the same
-line twice in one document counts as repeated; extra columns are not looked at.
+Edge cases: exact copies of every line are found, except of blank ones; lines with
+fewer than ``MIN_WORDS`` words carry too little evidence for near copies; null
+texts, empty texts and null ids are passed over; the same line twice in one
+document counts as repeated; extra columns are not looked at.
 """
 
 from __future__ import annotations
@@ -22,16 +23,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Lines of fewer words (separated by single blanks) are never removed.
+#: Lines of fewer words (separated by single blanks) have no near copies, only exact ones.
 MIN_WORDS = 5
 
 
 def _lines(df: DataFrame) -> DataFrame:
-    """Rows (doc_id, line_no, line, line_hash, n_words) of all lines that can be removed."""
+    """Rows (doc_id, line_no, line, line_hash, n_words) of all lines that are not blank."""
     blanks = F.length("line") - F.length(F.replace("line", F.lit(" ")))
     return (df.where("doc_id IS NOT NULL AND text IS NOT NULL")
             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .withColumn("n_words", blanks + 1).where(F.col("n_words") >= MIN_WORDS)
+            .where(F.col("line").rlike(r"[^\s\p{Z}]")).withColumn("n_words", blanks + 1)
             .withColumn("line_hash", F.xxhash64("line")))
 
 
@@ -109,7 +110,8 @@ def repeated_lines(df: DataFrame) -> DataFrame:
     lines = _lines(df)
     distinct = lines.groupBy("line_hash").agg(F.min(F.struct("doc_id", "line_no")).alias("place"),
                                               F.count(F.lit(1)).alias("copies")).checkpoint()
-    marks = distinct.join(_near_copies(lines, distinct), "line_hash", "left").where("copies > 1 OR near IS NOT NULL").select(
+    near = _near_copies(lines.where(F.col("n_words") >= MIN_WORDS), distinct)
+    marks = distinct.join(near, "line_hash", "left").where("copies > 1 OR near IS NOT NULL").select(
         "line_hash", F.coalesce("near", "place").alias("kept"), F.col("near").isNotNull().alias("edited"))
     return lines.select("line_hash", "doc_id", "line_no").join(marks, "line_hash").where(
         F.struct("doc_id", "line_no") != F.col("kept")).select(

@@ -90,9 +90,15 @@ def test_repeated_lines_keep_the_earliest(spark):
     line = "one two three four five six"
     texts = [line, "short line\n" + line, line.replace("three", "3"), line + " seven", "one two four three five six", None, "", "short line"]
     got = {(r.doc_id, r.line_no, r.edited) for r in line_dedup.repeated_lines(table(spark, texts)).collect()}
-    assert got == {(1, 1, False), (2, 0, True), (3, 0, True)}
+    assert got == {(1, 1, False), (2, 0, True), (3, 0, True), (7, 0, False)}
     left = {r.doc_id: r.text for r in line_dedup.remove_lines(table(spark, texts), line_dedup.repeated_lines(table(spark, texts))).collect()}
-    assert left == {0: line, 1: "short line", 4: texts[4], 5: None, 6: "", 7: "short line"}
+    assert left == {0: line, 1: "short line", 4: texts[4], 5: None, 6: ""}
+
+
+def test_exact_copies_of_short_lines_and_of_lines_without_blanks_are_found(spark):
+    lines = ["Share", "name\tcity\tcountry\tphone\tmail\tfax", "\u6f22\u5b57\u304b\u306a\u4ea4\u3058\u308a\u6587", "", "  ", " \t     \u3000"]
+    got = line_dedup.repeated_lines(table(spark, ["\n".join(lines), "\n".join(lines), "Shares"])).collect()
+    assert {(r.doc_id, r.line_no, r.kept_doc_id, r.edited) for r in got} == {(1, k, 0, False) for k in range(3)}
 
 
 def test_reparameterised_items_are_found(spark):

@@ -10,7 +10,10 @@ surroundings are put together; the different ones of an anchor are indexed by
 their Burrows-Wheeler transform.  The length of the longest match of a position
 with its lexicographic neighbour has to be found only where a run of the transform
 begins: inside a run it is that of the position before, less one.  Both
-neighbours with a match of ``LENGTH`` bytes or more are marked.
+neighbours with a match of ``LENGTH`` bytes or more are marked.  An anchor with more
+than ``INDEX_BYTES`` of different surroundings, as a passage quoted everywhere has,
+is not indexed: hashes of all strings of ``LENGTH`` bytes around it are counted, which
+spreads over all tasks.
 
 Edge cases: null, empty and shorter texts have nothing to remove; repeated rows
 with different ids repeat each other; rows with a null ``doc_id`` are passed over.
@@ -26,10 +29,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
-from attrhouse.llm.batches import add_columns, binary, ranges, span_hashes, utf8
+from attrhouse.llm.batches import add_columns, binary, mix, ranges, span_hashes, text_chunks, utf8
 
 LENGTH, ANCHOR = 400, 50
-#: Bytes of surroundings that are indexed at once; an anchor's are never divided.
+#: Bytes of surroundings that are indexed at once; strings around anchors with more are counted.
 INDEX_BYTES = 1_000_000
 _REACH = LENGTH - ANCHOR
 
@@ -158,6 +161,28 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield search(pa.Table.from_batches(held))
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash of each string of LENGTH bytes in regions, together with their anchor."""
+    for part in (part for batch in batches for part in text_chunks(batch, "region")):
+        data, bounds = utf8(part.column(2))
+        count = np.maximum(0, np.diff(bounds) - LENGTH + 1)
+        starts, row = ranges(bounds[:-1], count), np.repeat(np.arange(len(count)), count)
+        anchor = part.column(0).to_numpy()[row]
+        hashes = mix(span_hashes(data, starts, starts + LENGTH) + mix(anchor.view(np.uint64)))
+        yield pa.RecordBatch.from_arrays([pa.array(anchor), part.column(1).take(pa.array(row)), pa.array(starts - bounds[:-1][row]),
+                                          pa.array(hashes.view(np.int64))], names=["anchor", "content", "at", "string"])
+
+
+def _counted(regions: DataFrame) -> DataFrame:
+    """Covered spans of regions (anchor, content, region), as ``_index`` finds them, without holding an anchor's in one task."""
+    strings = regions.mapInArrow(_strings, "anchor bigint, content bigint, at bigint, string bigint")
+    repeated = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
+    # strings that start less than LENGTH bytes apart cover all between them
+    return strings.join(repeated, "string", "left_semi").groupBy("anchor", "content", F.floor(F.col("at") / LENGTH)).agg(
+        F.struct(F.min("at").alias("start"), (F.max("at") + LENGTH).alias("end")).alias("span")).groupBy("anchor", "content").agg(
+        F.collect_list("span").alias("spans"))
+
+
 def repeated_spans(df: DataFrame) -> DataFrame:
     """Rows (doc_id, spans) of the documents with repeated passages: start and end
     of covered bytes, which may overlap."""
@@ -170,14 +195,20 @@ def repeated_spans(df: DataFrame) -> DataFrame:
         _surroundings, "doc_id bigint, anchor bigint, start bigint, periodic boolean, region binary").withColumn(
         "content", F.xxhash64("region")).checkpoint()
     contents = regions.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.max("periodic").alias("periodic"),
-                                                        F.min(F.struct("doc_id", "start")).alias("one"))
-    several = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.max("periodic").alias("periodic")).where(
-        "kinds > 1 OR periodic").select("anchor")
-    indexed = (regions.join(contents.join(several, "anchor").select("anchor", "content", "one"), ["anchor", "content"])
-               .where(F.struct("doc_id", "start") == F.col("one")).select("anchor", "content", "region")
-               .repartition("anchor").sortWithinPartitions("anchor")
+                                                        F.min(F.struct("doc_id", "start")).alias("one"), F.max(F.length("region")).alias("size"))
+    several = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.max("periodic").alias("periodic"), F.sum("size").alias(
+        "size")).where("kinds > 1 OR periodic").select("anchor", (F.col("size") > INDEX_BYTES).alias("large")).checkpoint()
+
+    def different(anchors: DataFrame) -> DataFrame:
+        return regions.join(contents.join(anchors.select("anchor"), "anchor").select("anchor", "content", "one"), ["anchor", "content"]).where(
+            F.struct("doc_id", "start") == F.col("one")).select("anchor", "content", "region")
+
+    indexed = (different(several.where("NOT large")).repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(_index, StructType([StructField("anchor", LongType()), StructField("content", LongType()),
                                                StructField("spans", _SPANS)])))
+    large = several.where("large")
+    if not large.isEmpty():
+        indexed = indexed.unionByName(_counted(different(large).checkpoint()))
     size = F.length("region").cast("long")
     whole = F.when((F.col("n") > 1) & (size >= LENGTH), F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end"))))
     spans = regions.join(contents.select("anchor", "content", "n"), ["anchor", "content"]).join(

@@ -162,7 +162,9 @@ def test_copies_of_one_original_that_are_unlike_each_other_stay_together(spark):
     assert len(got) == 41 and {r.class_id for r in got} == {0}
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.mark.parametrize("indexed", [repeats.INDEX_BYTES, 0])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, indexed):
+    monkeypatch.setattr(repeats, "INDEX_BYTES", indexed)
     pick = random.Random(4)
     noise = lambda n: "".join(pick.choices("abcdefgh ", k=n))
     passage = noise(600)
@@ -175,6 +177,28 @@ def test_repeated_passages_match_brute_force(spark):
         assert bytes(r.kept) == bytes(b for k, b in enumerate(text) if k not in gone) and r.n_removed == len(gone)
 
 
+def test_a_passage_quoted_everywhere_is_not_indexed_at_once(spark, monkeypatch):
+    pick = random.Random(14)
+    noise = lambda n: "".join(pick.choices("abcdefgh ", k=n))
+    passage, index, limit = noise(450), repeats._index, repeats.INDEX_BYTES
+    texts = [noise(360) + passage + noise(400) for _ in range(1500)]
+
+    def bounded(batches):
+        held, size = list(batches), Counter()
+        for batch in held:
+            for anchor, region in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist()):
+                size[anchor] += len(region)
+        assert max(size.values(), default=0) <= limit
+        yield from index(iter(held))
+
+    monkeypatch.setattr(repeats, "_index", bounded)
+    seen = Counter(hash(t[k:k + 400]) for t in texts for k in range(len(t) - 399))
+    for r in repeats.remove_repeats(table(spark, texts).select("doc_id", "text")).collect():
+        text = texts[r.doc_id]
+        starts = [k for k in range(len(text) - 399) if seen[hash(text[k:k + 400])] > 1]
+        assert bytes(r.kept).decode() == text[:starts[0]] + text[starts[-1] + 400:]
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     pick = random.Random(6)
     civil = ["good", "morning", "window", "letter", "garden", "stone", "river", "music"]

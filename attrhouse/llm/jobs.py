@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrhouse.llm import byte_bpe, decontamination, line_dedup, near_dups, pii, quality, repeats, toxicity
+from attrhouse.llm import byte_bpe, classifier, decontamination, line_dedup, near_dups, pii, quality, repeats, search, toxicity
+from attrhouse.sources.sinks import work_root
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -74,3 +75,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document lies in passages that occur again, and a digest of the rest."""
     return repeats.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best, by their words."""
+    index = search.write_index(read(spark, data_dir, "documents").select("doc_id", "text"), f"{work_root(spark, 'search')}/index")
+    return search.search(index, read(spark, data_dir, "benchmark").select("item_id", "text"))
+
+
+def classified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document to be good, learned from the labels that are not held out."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    held = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = classifier.fit(docs, read(spark, data_dir, "labels").where(~held))
+    return classifier.score(docs, model).select(
+        "doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

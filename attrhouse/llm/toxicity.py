@@ -64,9 +64,10 @@ class CharacterModel:
     def restore(self, word: str) -> str:
         """Likeliest reading of a lower-case word, by dynamic programming over
         the last two letters of a reading."""
-        best = {"  ": (0.0, "")}
+        # a reading is its last letter and the reading before it
+        best: dict[str, tuple[float, tuple]] = {"  ": (0.0, ())}
         for c in word:
-            new: dict[str, tuple[float, str]] = {}
+            new: dict[str, tuple[float, tuple]] = {}
             for last, (score, text) in best.items():
                 readings = [(letter, -1.0) for letter in LOOKS_LIKE.get(c, "")]
                 if c.isalpha():
@@ -74,13 +75,18 @@ class CharacterModel:
                 for letter, cost in readings:
                     value = score + cost + self.after.get(last, {}).get(letter, self.unseen)
                     if (state := last[1] + letter) not in new or value > new[state][0]:
-                        new[state] = value, text + letter
+                        new[state] = value, (letter, text)
                 if not c.isalpha() or c == last[1]:  # a filler, or the same letter once more
                     value = score - (1.5 if c in FILLERS or c == last[1] else 6.0)
                     if last not in new or value > new[last][0]:
                         new[last] = value, text
             best = new or best
-        return max((score + self.after.get(last, {}).get(" ", self.unseen), text) for last, (score, text) in best.items())[1]
+        text = max(best.items(), key=lambda x: x[1][0] + self.after.get(x[0], {}).get(" ", self.unseen))[1][1]
+        letters = []
+        while text:
+            letter, text = text
+            letters.append(letter)
+        return "".join(reversed(letters))
 
 
 @dataclass
@@ -178,7 +184,7 @@ def fit(df: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Scorer:
     scorer.cache = {}
 
     weighed = _weights(known.where("held").select("text", "toxic"), scorer).toPandas().sort_values(["weight", "toxic"])
-    scorer.slope, scorer.offset = _logistic(weighed.weight.to_numpy(), weighed.toxic.to_numpy())
+    scorer.slope, scorer.offset = logistic(weighed.weight.to_numpy(), weighed.toxic.to_numpy())
     return scorer
 
 
@@ -187,7 +193,7 @@ def _weights(df: DataFrame, scorer: Scorer) -> DataFrame:
         pa.array([scorer.weigh(t) for t in _texts(part, "text")], pa.float64())]).select("toxic", "weight")
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+def logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a logistic curve, by Newton steps with a weak pull to zero."""
     at, beta = np.stack([x, np.ones(len(x))], 1), np.zeros(2)
     for _ in range(50):

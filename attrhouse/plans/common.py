@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrhouse.model import Registry, SourceSpec
+from attrhouse.model import DAILY_SCHEMA, MONTHLY_SCHEMA, Registry, SourceSpec, empty_frame
 from attrhouse.operators import dedup, eav, keys
 from attrhouse.sources import read_registry, read_table
 
@@ -67,7 +67,8 @@ def client_keys(inputs: Inputs) -> DataFrame:
 
 
 def _key_sources(inputs: Inputs) -> list[str]:
-    return list(dict.fromkeys([*WIDE_SOURCES, *(s.source_name for s in inputs.registry.sources)]))
+    names = dict.fromkeys([*WIDE_SOURCES, *(s.source_name for s in inputs.registry.sources)])
+    return [n for n in names if n in inputs.wide]
 
 
 def monthly_winners(df: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def monthly_facts(inputs: Inputs, client_map: DataFrame, where=None, key_type: s
             src = src.where(where)
         won = monthly_winners(src)
         parts.append(eav.monthly_eav(keys.attach_keys(won, client_map), spec, ids, key_type))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts) if parts else empty_frame(inputs.spark, MONTHLY_SCHEMA)
 
 
 def daily_facts(inputs: Inputs, client_map: DataFrame, where=None, winners_where=None) -> DataFrame:
@@ -113,7 +114,7 @@ def daily_facts(inputs: Inputs, client_map: DataFrame, where=None, winners_where
         if winners_where is not None:
             won = won.where(winners_where)
         parts.append(eav.daily_eav(keys.attach_keys(won, client_map), spec, ids))
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts) if parts else empty_frame(inputs.spark, DAILY_SCHEMA)
 
 
 def slice_rows(inputs: Inputs) -> DataFrame:

@@ -15,6 +15,7 @@ Tables written (Parquet, under an output folder):
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from attrhouse.operators import catalog
 from attrhouse.plans.common import (
     RUN_TIME, Inputs, client_keys, daily_facts, load_inputs, monthly_facts, slice_rows, target_of,
 )
+from attrhouse.sources import snapshots
 from attrhouse.sources.sinks import file_layout, overwrite_table, read_stored, upsert_partitions, work_root
 
 FACT_SORT = ("attribute_id", "client_id")
@@ -45,7 +47,8 @@ def read_daily(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_log_rows(slices: DataFrame, inputs: Inputs, run_time: str = RUN_TIME, first_id: int = 1) -> DataFrame:
-    """Log rows for ``slices`` (source_id, source_report_dt, rows_loaded).
+    """Log rows for ``slices`` (source_id, source_report_dt, rows_loaded and, if some
+    slices failed, error_message).
 
     ``load_id`` numbers the slices from ``first_id`` by source, then slice
     date text.  The frame has one row per slice (days and months of the
@@ -53,14 +56,15 @@ def load_log_rows(slices: DataFrame, inputs: Inputs, run_time: str = RUN_TIME, f
     """
     order = Window.orderBy("source_id", "source_report_dt")
     t = catalog.ts(run_time)
+    error = F.col("error_message") if "error_message" in slices.columns else F.lit(None).cast("string")
     return slices.select(
         (F.row_number().over(order) + F.lit(first_id - 1)).cast("long").alias("load_id"),
         "source_id", "source_report_dt",
         t.alias("load_start_dtime"), t.alias("load_end_dtime"),
         target_of(inputs).alias("target_table"),
-        F.lit("success").alias("load_status"),
+        F.when(error.isNull(), "success").otherwise("failed").alias("load_status"),
         F.col("rows_loaded").cast("long").alias("rows_loaded"),
-        F.lit(None).cast("string").alias("error_message"),
+        error.alias("error_message"),
     )
 
 
@@ -75,15 +79,22 @@ def write_daily(df: DataFrame, path: str) -> int | None:
 
 def build_tables(spark: SparkSession, data_dir: str, out_root: str, run_time: str = RUN_TIME,
                  counts: dict[str, int] | None = None) -> dict[str, str]:
-    """Full refresh of the five warehouse tables (and the key map) under ``out_root``.
+    """Full refresh of the five warehouse tables (and the key map) under ``out_root``
+    from the tables of ``data_dir``; see :func:`write_tables`."""
+    return write_tables(load_inputs(spark, data_dir), out_root, run_time, counts)
+
+
+def write_tables(inputs: Inputs, out_root: str, run_time: str = RUN_TIME, counts: dict[str, int] | None = None,
+                 log: DataFrame | None = None) -> dict[str, str]:
+    """Writes the five warehouse tables and the key map.
 
     The registry is validated before any source is read; the key map is
     materialised before any table is written, so a NULL raw id fails the
     job with nothing written.  Writes are full overwrites of deterministic
     results, so a rerun gives identical tables.  When ``counts`` is given,
     it receives the rows written per table, observed during the writes.
+    ``log`` replaces the log rows, for loads in which slices can fail.
     """
-    inputs = load_inputs(spark, data_dir)
     keys = client_keys(inputs)
     paths = {name: os.path.join(out_root, name) for name in
              ("dim_sources", "dim_attributes", MONTHLY_TARGET, DAILY_TARGET, "load_log", "client_key_map")}
@@ -95,7 +106,7 @@ def build_tables(spark: SparkSession, data_dir: str, out_root: str, run_time: st
                                           paths["dim_attributes"], DIM_ATTRIBUTES_SCHEMA),
         MONTHLY_TARGET: write_monthly(monthly_facts(inputs, keys), paths[MONTHLY_TARGET]),
         DAILY_TARGET: write_daily(daily_facts(inputs, keys), paths[DAILY_TARGET]),
-        "load_log": overwrite_table(load_log_rows(slice_rows(inputs), inputs, run_time).coalesce(1),
+        "load_log": overwrite_table((log if log is not None else load_log_rows(slice_rows(inputs), inputs, run_time)).coalesce(1),
                                     paths["load_log"], LOAD_LOG_SCHEMA),
     }
     if counts is not None:
@@ -119,6 +130,23 @@ def read_warehouse(spark: SparkSession, paths: dict[str, str]) -> dict[str, Data
     return out
 
 
+def publish_load(inputs: Inputs, root: str, run_time: str = RUN_TIME) -> snapshots.Version:
+    """Builds all tables and makes them the current version under ``root`` together.
+
+    Readers keep the version they began with; until everything is written, and
+    for good if the load stops, new readers get the version before."""
+    based_on = snapshots.read_version(inputs.spark, root)
+    folder = f"loads/{uuid.uuid4().hex}"
+    paths = write_tables(inputs, f"{root}/{folder}", run_time)
+    return snapshots.publish(inputs.spark, root, based_on, {name: f"{folder}/{name}" for name in paths})
+
+
+def read_published(spark: SparkSession, root: str, version: int | None = None) -> dict[str, DataFrame]:
+    """The five tables of one published version, by default the current one."""
+    parts = snapshots.read_version(spark, root, version).parts
+    return read_warehouse(spark, {name: f"{root}/{folder}" for name, folder in parts.items()})
+
+
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full refresh; one row per written table with its row count."""
     written: dict[str, int] = {}

@@ -4,7 +4,6 @@ from attrhouse.sources.tables import (
     read_registry,
     read_table,
     read_wide_source,
-    scan_slice_dirs,
     table_path,
 )
 from attrhouse.sources.sinks import (
@@ -20,7 +19,6 @@ __all__ = [
     "read_stored",
     "read_table",
     "read_wide_source",
-    "scan_slice_dirs",
     "table_path",
     "upsert_partitions",
     "work_root",

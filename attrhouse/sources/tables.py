@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,32 +39,3 @@ def read_wide_source(spark: SparkSession, data_dir: str, source_name: str,
     if slices is not None:
         df = df.where(F.col(slice_col).isin(list(slices)))
     return df
-
-
-def scan_slice_dirs(spark: SparkSession, root: str, slice_col: str, slices: list[str]) -> DataFrame:
-    """Read slice directories ``<root>/<slice_col>=<date>/`` of a source.
-
-    Directory names may carry the date in quotes (``report_dt='2023-03-31'``).
-    Reading the root would turn the quotes into part of the value, so each
-    leaf directory is read on its own path.  Files that store the period
-    column keep it; for files without it the value comes from the directory
-    name, without the quotes.  A missing or empty slice is an error.
-    """
-    frames = []
-    for value in slices:
-        df = None
-        for leaf in (f"{slice_col}='{value}'", f"{slice_col}={value}"):
-            try:
-                df = spark.read.parquet(os.path.join(root, leaf))
-                break
-            except AnalysisException:
-                continue
-        if df is None:
-            raise FileNotFoundError(f"slice {slice_col}={value} is missing or empty under {root}")
-        if slice_col not in df.columns:
-            df = df.withColumn(slice_col, F.lit(value))
-        frames.append(df)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

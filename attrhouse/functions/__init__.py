@@ -4,19 +4,13 @@ expressions, so they run inside whole-stage code generation."""
 from attrhouse.functions.values import (
     data_type_label,
     describe_attribute,
-    is_valid_date,
-    month_end,
     parse_date,
-    previous_month_end,
     value_text,
 )
 
 __all__ = [
     "data_type_label",
     "describe_attribute",
-    "is_valid_date",
-    "month_end",
     "parse_date",
-    "previous_month_end",
     "value_text",
 ]

@@ -30,14 +30,6 @@ def data_type_label(name: Column) -> Column:
     return expr.otherwise(F.lit(DEFAULT_TYPE))
 
 
-def data_type_label_of(name: str) -> str:
-    """The same rule for a name known on the driver while a plan is built."""
-    for suffixes, label in TYPE_SUFFIX_RULES:
-        if any(name.endswith(s) for s in suffixes):
-            return label
-    return DEFAULT_TYPE
-
-
 def describe_attribute(name: Column) -> Column:
     return F.concat(F.lit("Attribute "), name)
 
@@ -63,16 +55,3 @@ def parse_date(text: Column) -> Column:
     """``yyyy-MM-dd`` text as a date; NULL unless it is a real calendar date
     written in exactly that form (``9999-12-31`` included)."""
     return F.when(text.rlike(DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
-
-
-def is_valid_date(text: Column) -> Column:
-    return parse_date(text).isNotNull()
-
-
-def month_end(d: Column) -> Column:
-    return F.last_day(d)
-
-
-def previous_month_end(d: Column) -> Column:
-    """Last day of the calendar month before ``d``."""
-    return F.date_sub(F.trunc(d, "month"), 1)

@@ -160,13 +160,16 @@ _TYPES = {
 
 
 def _schema(ddl: str) -> T.StructType:
-    """Schema from ``"name type [not null], ..."`` (built without a session)."""
+    """Schema from ``"name type [not null], ..."`` (built without a session).  A
+    ``varchar(n)`` is text whose length :func:`conform` enforces."""
     fields = []
     for part in ddl.split(","):
         words = part.split()
         name, type_name = words[0], words[1]
+        longest = int(type_name[8:-1]) if type_name.startswith("varchar(") else None
         nullable = not (len(words) >= 4 and words[2].lower() == "not" and words[3].lower() == "null")
-        fields.append(T.StructField(name, _TYPES[type_name], nullable))
+        fields.append(T.StructField(name, _TYPES["string" if longest else type_name], nullable,
+                                    {"max_length": longest} if longest else None))
     return T.StructType(fields)
 
 
@@ -205,7 +208,7 @@ JOURNAL_SCHEMA = LOAD_LOG_SCHEMA
 # of a key lives in one partition.
 DAILY_STORED_SCHEMA = T.StructType(DAILY_SCHEMA.fields + [T.StructField("start_month", T.StringType(), False)])
 HISTORY_SCHEMA = _schema(
-    "source_id int, attribute_name string, start_date date, end_date date, "
+    "source_id int, attribute_name varchar(255), start_date date, end_date date, "
     "is_current int, is_deleted int"
 )
 KEY_MAP_SCHEMA = _schema("raw_client_id string not null, client_id bigint not null")
@@ -233,14 +236,17 @@ PRIMARY_KEYS = {
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns in order, cast with ANSI rules.
 
-    A value that cannot be cast fails the job, and a NULL in a column declared
-    non-null fails it too, instead of being written silently.
+    A value that cannot be cast fails the job, and so does a NULL in a column
+    declared non-null or a text longer than its column allows, instead of being
+    written silently.
     """
     cols: list[Column] = []
     for f in schema.fields:
         c = F.col(f.name).cast(f.dataType)
         if not f.nullable:
             c = F.when(c.isNull(), F.raise_error(F.lit(f"NULL in non-null column {f.name}"))).otherwise(c)
+        if longest := f.metadata.get("max_length"):
+            c = F.when(F.length(c) > longest, F.raise_error(F.lit(f"{f.name} longer than {longest} characters"))).otherwise(c)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 

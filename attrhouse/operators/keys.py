@@ -90,16 +90,19 @@ def surrogate_keys(frames: list[DataFrame], id_col: str = "id") -> DataFrame:
     return dense_keys(union_raw_ids(frames, id_col, fail_on_null=True))
 
 
-def extend_keys(stored: DataFrame, frames: list[DataFrame], id_col: str = "id") -> DataFrame:
-    """Stored key map plus keys for raw ids it lacks.
+def new_keys(stored: DataFrame, frames: list[DataFrame], id_col: str = "id") -> DataFrame:
+    """Keys for the raw ids that a stored key map lacks: each gets the largest stored
+    key plus its position among the new ids in text order."""
+    new_ids = union_raw_ids(frames, id_col, fail_on_null=True).join(
+        stored.select(F.col(RAW).cast("string").alias(RAW)), RAW, "left_anti")
+    top = stored.agg(F.max(KEY)).first()[0] or 0
+    return dense_keys(new_ids, start_after=int(top))
 
-    Stored pairs are kept unchanged; each new id gets the largest stored key
-    plus its position among the new ids in text order.
-    """
+
+def extend_keys(stored: DataFrame, frames: list[DataFrame], id_col: str = "id") -> DataFrame:
+    """Stored key map, its pairs unchanged, plus keys for raw ids it lacks."""
     stored = stored.select(F.col(RAW).cast("string").alias(RAW), F.col(KEY).cast("long").alias(KEY))
-    new_ids = union_raw_ids(frames, id_col, fail_on_null=True).join(stored.select(RAW), RAW, "left_anti")
-    top = stored.agg(F.max(KEY)).first()[0] or 0
-    return stored.unionByName(dense_keys(new_ids, start_after=int(top)))
+    return stored.unionByName(new_keys(stored, frames, id_col))
 
 
 def attach_keys(df: DataFrame, keys: DataFrame, id_col: str = "id", key_col: str = KEY) -> DataFrame:

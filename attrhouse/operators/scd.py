@@ -1,16 +1,11 @@
-"""Slowly changing dimension operators over EAV rows.
-
-* SCD Type 1 (overwrite): :func:`scd1_upsert`.
-* SCD Type 2 (interval history): :func:`scd2_versions` derives intervals from
-  change detection, :func:`compact_intervals` merges adjacent equal
-  intervals, :func:`monthly_runs` turns monthly snapshots into value runs,
-  and :func:`covering` / :func:`value_on` read the history at a date.
-
-Run and version detection uses ``lag`` over windows partitioned by
-(client, attribute): each partition is one entity's short history, so the
-windows parallelise over the whole client base.  Dates are kept as
-``yyyy-MM-dd`` text, whose text order is date order; arithmetic is done on
-parsed dates, and the open end 9999-12-31 is never used in arithmetic.
+"""Value histories of slowly changing attributes, computed on wide rows.
+
+All attributes of a source change with its wide rows, so versions, runs and
+month-over-month changes of every attribute are found in one window per client,
+and only the rows that matter are unpivoted.  The windows hold one client's
+short history each.  Dates are kept as ``yyyy-MM-dd`` text, whose text order is
+date order; arithmetic is done on parsed dates, and the open end 9999-12-31 is
+never used in arithmetic.
 """
 
 from __future__ import annotations
@@ -21,45 +16,16 @@ from pyspark.sql import functions as F
 from attrhouse.functions import parse_date, value_text
 
 OPEN_END = "9999-12-31"
-ENTITY = ("client_id", "attribute_id")
-
-
-def scd1_upsert(target: DataFrame, updates: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Rows of ``updates`` replace rows of ``target`` with the same key; new keys are added."""
-    kept = target.join(updates.select(*key), list(key), "left_anti")
-    return kept.unionByName(updates.select(*target.columns))
-
-
-def _same(a: Column, b: Column) -> Column:
-    """Equal, with NULL equal to NULL."""
-    return a.eqNullSafe(b)
-
-
-def scd2_versions(cells: DataFrame, entity: tuple[str, ...] = ENTITY, start: str = "row_actual_from",
-                  value: str = "attribute_value") -> DataFrame:
-    """Versions of each entity's value from dated cells.
-
-    Cells are ordered by ``start`` per entity; a cell opens a version when it
-    is the first or its value differs from the previous cell's (NULL equal to
-    NULL), and is absorbed otherwise.  A version ends the day before the next
-    version starts, the last one at 9999-12-31.  Cells whose start is not a
-    valid date are left out.  Delivered end dates play no part, so versions
-    never overlap and the result does not depend on the order cells arrive.
-    """
-    valid = cells.where(parse_date(F.col(start)).isNotNull())
-    w = Window.partitionBy(*entity).orderBy(start)
-    marked = valid.withColumn("_prev", F.lag(value).over(w)).withColumn("_rn", F.row_number().over(w))
-    openers = marked.where((F.col("_rn") == 1) | ~_same(F.col(value), F.col("_prev")))
-    nxt = F.lead(start).over(w)
-    return openers.select(
-        *entity, value, start,
-        F.coalesce(F.date_format(F.date_sub(F.to_date(nxt), 1), "yyyy-MM-dd"), F.lit(OPEN_END)).alias("row_actual_to"),
-    )
 
 
 def scd2_versions_wide(wide: DataFrame, entity: str, start: str, attributes: dict[str, int],
                        value_types: dict) -> DataFrame:
-    """:func:`scd2_versions` computed on wide rows, one row per entity and start.
+    """Versions of each attribute's value from wide rows, one per entity and start.
+
+    A row opens a version of an attribute when it is the entity's first or its
+    value differs from the row before (NULL equal to NULL).  A version ends the day
+    before the next one starts, the last one at 9999-12-31.  Rows whose start is not
+    a valid date are left out, and delivered end dates play no part.
 
     Each attribute's cells follow the entity's wide rows in the same start
     order, so the change detection of every attribute runs in one window
@@ -94,65 +60,6 @@ def scd2_versions_wide(wide: DataFrame, entity: str, start: str, attributes: dic
         .alias("row_actual_to"))
 
 
-def compact_intervals(rows: DataFrame, entity: tuple[str, ...] = ENTITY, value: str = "attribute_value") -> DataFrame:
-    """Merge runs of adjacent intervals with equal values.
-
-    A row joins the previous row's run when it starts exactly one day after
-    the previous row ends and carries the same value (NULL equal to NULL).
-    Gapped, overlapping, reversed or undated rows never join a run.
-    """
-    start, end = parse_date(F.col("row_actual_from")), parse_date(F.col("row_actual_to"))
-    w = Window.partitionBy(*entity).orderBy("row_actual_from")
-    marked = rows.select(
-        *entity, value, "row_actual_from", "row_actual_to",
-        (start.isNotNull() & end.isNotNull() & (end >= start)).alias("_ok"),
-        start.alias("_start"),
-    )
-    prev_end = F.lag(parse_date(F.col("row_actual_to"))).over(w)
-    prev_ok = F.lag("_ok").over(w)
-    prev_val = F.lag(value).over(w)
-    joins = (F.col("_ok") & F.coalesce(prev_ok, F.lit(False))
-             & (F.col("_start") == F.date_add(prev_end, 1)) & _same(F.col(value), prev_val))
-    flagged = marked.withColumn("_joins", F.coalesce(joins, F.lit(False)))
-    runs = flagged.withColumn("_run", F.sum(F.when(F.col("_joins"), 0).otherwise(1)).over(w))
-    return runs.groupBy(*entity, "_run").agg(
-        F.min_by(value, "row_actual_from").alias(value),
-        F.min("row_actual_from").alias("row_actual_from"),
-        F.max_by("row_actual_to", "row_actual_from").alias("row_actual_to"),
-        F.count(F.lit(1)).cast("int").alias("merged_rows"),
-    ).drop("_run")
-
-
-def monthly_runs(monthly: DataFrame, entity: tuple[str, ...] = ENTITY, value: str = "attribute_value") -> DataFrame:
-    """Runs of consecutive month ends in which an entity kept one value."""
-    w = Window.partitionBy(*entity).orderBy("report_dt")
-    d = parse_date(F.col("report_dt"))
-    prev_d = F.lag(d).over(w)
-    continues = (d == F.last_day(F.add_months(prev_d, 1))) & _same(F.col(value), F.lag(value).over(w))
-    runs = (monthly.withColumn("_joins", F.coalesce(continues, F.lit(False)))
-            .withColumn("_run", F.sum(F.when(F.col("_joins"), 0).otherwise(1)).over(w)))
-    return runs.groupBy(*entity, "_run").agg(
-        F.min_by(value, "report_dt").alias(value),
-        F.min("report_dt").alias("first_report_dt"),
-        F.max("report_dt").alias("last_report_dt"),
-        F.count(F.lit(1)).cast("int").alias("months"),
-    ).drop("_run")
-
-
-def monthly_changes(monthly: DataFrame, entity: tuple[str, ...] = ENTITY, value: str = "attribute_value") -> DataFrame:
-    """Rows whose value differs from the same entity's value at the previous month end."""
-    w = Window.partitionBy(*entity).orderBy("report_dt")
-    d = parse_date(F.col("report_dt"))
-    marked = monthly.select(
-        *entity, "report_dt", value,
-        F.lag(d).over(w).alias("_prev_d"),
-        F.lag(value).over(w).alias("previous_value"),
-    )
-    return marked.where(
-        (F.col("_prev_d") == F.date_sub(F.trunc(d, "month"), 1)) & ~_same(F.col(value), F.col("previous_value"))
-    ).select(*entity, "report_dt", "previous_value", value)
-
-
 def month_over_month_wide(wide: DataFrame, entity: str, attributes: dict[str, int], value_types: dict) -> DataFrame:
     """Cells that have a value at the previous month end, with that value.
 
@@ -181,7 +88,7 @@ def month_over_month_wide(wide: DataFrame, entity: str, attributes: dict[str, in
 
 
 def monthly_changes_wide(wide: DataFrame, entity: str, attributes: dict[str, int], value_types: dict) -> DataFrame:
-    """:func:`monthly_changes` computed on one monthly source's wide rows."""
+    """Cells whose value differs from the one at the previous month end."""
     compared = month_over_month_wide(wide, entity, attributes, value_types)
     return compared.where(~F.col("attribute_value").eqNullSafe(F.col("previous_value")))
 
@@ -282,17 +189,3 @@ def runs_wide(wide: DataFrame, entity: str, start_col: str, end_col: str, adjace
     long = ends.select(F.col(entity).alias("client_id"), F.col(start_col).alias("_first"), cells)
     return long.where(F.col("_start")).select("client_id", "attribute_id", "attribute_value", "_first", "_end",
                                               "_rows")
-
-
-def covering(daily: DataFrame, d: str) -> DataFrame:
-    """Rows whose [row_actual_from, row_actual_to] holds ``d`` (text compare, inclusive)."""
-    day = F.lit(d)
-    return daily.where((F.col("row_actual_from") <= day) & (day <= F.col("row_actual_to")))
-
-
-def value_on(daily: DataFrame, d: str, entity: tuple[str, ...] = ENTITY, value: str = "attribute_value") -> Column:
-    """Aggregate expression: the (row_actual_from, value) struct of the covering
-    row with the greatest start, or NULL when no row covers ``d``."""
-    day = F.lit(d)
-    hit = (F.col("row_actual_from") <= day) & (day <= F.col("row_actual_to"))
-    return F.max(F.when(hit, F.struct(F.col("row_actual_from").alias("from"), F.col(value).alias("value"))))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from attrhouse.functions import data_type_label, parse_date
 from attrhouse.model import MONTHLY_SCHEMA, conform
 from attrhouse.operators import catalog, eav, keys, scd
-from attrhouse.operators.sketches import frequent_candidates
 from attrhouse.plans.common import (
     Inputs, client_keys, daily_facts, daily_winners, load_inputs, monthly_facts, monthly_winners,
 )
@@ -20,6 +19,9 @@ from attrhouse.plans.warehouse import upsert_monthly, write_monthly
 from attrhouse.sources import read_table
 from attrhouse.sources.sinks import read_stored, work_root
 
+# Values that a frequent-items sketch follows at once.
+SKETCH_ITEMS = 10_000
+
 
 def _facts(spark: SparkSession, data_dir: str) -> tuple[Inputs, DataFrame, DataFrame]:
     inputs = load_inputs(spark, data_dir)
@@ -311,24 +313,17 @@ def value_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 1
 
 
 def frequent_values_approx(spark: SparkSession, data_dir: str, share: float = 0.1) -> DataFrame:
-    """Values holding at least ``share`` of an attribute's non-NULL cells.
-
-    Each partition keeps a Misra-Gries summary of at most ``ceil(1/share)``
-    counters per attribute (:func:`attrhouse.operators.sketches.frequent_candidates`);
-    every value at or above ``share`` of the cells survives in the union of
-    the summaries.  Only the cells of those candidates are then counted.  The
-    candidate set is bounded by attributes x partitions x counters and is
-    broadcast; the full value distribution is never shuffled.
+    """Values holding at least ``share`` of an attribute's non-NULL cells, with estimated counts.
+
+    One aggregation keeps a frequent-items sketch of ``SKETCH_ITEMS`` values per attribute,
+    whose counts are off by far less than a thousandth of the cells.  The cut lies a
+    twentieth below ``share``, so no value is lost to the estimate.
     """
     cells = _cells(load_inputs(spark, data_dir)).where(F.col("attribute_value").isNotNull())
-    candidates = frequent_candidates(cells, "attribute_id", "attribute_value", share)
-    totals = cells.groupBy("attribute_id").agg(F.count(F.lit(1)).alias("_total"))
-    counted = (cells.join(F.broadcast(candidates), ["attribute_id", "attribute_value"], "left_semi")
-               .groupBy("attribute_id", "attribute_value").agg(F.count(F.lit(1)).alias("approx_count")))
-    # One total per attribute: registry-sized, broadcast.
-    return (counted.join(F.broadcast(totals), "attribute_id")
-            .where(F.col("approx_count") >= F.col("_total") * F.lit(share))
-            .select("attribute_id", "attribute_value", "approx_count"))
+    found = cells.groupBy("attribute_id").agg(
+        F.count(F.lit(1)).alias("cells"), F.expr(f"approx_top_k(attribute_value, {int(1 / share) + 1}, {SKETCH_ITEMS})").alias("top"))
+    return found.select("attribute_id", "cells", F.inline("top")).where(F.col("count") >= F.col("cells") * (0.95 * share)).select(
+        "attribute_id", F.col("item").alias("attribute_value"), F.col("count").alias("approx_count"))
 
 
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrhouse.model import DAILY_TARGET, MONTHLY_TARGET, Registry
+from attrhouse.model import AUDIT_COLS, DAILY_TARGET, MONTHLY_TARGET, Registry
 from attrhouse.plans.common import RUN_TIME, Inputs, slice_rows
 from attrhouse.plans.warehouse import load_log_rows, read_warehouse, write_tables
 from attrhouse.sources.slices import SliceError, damaged_slices, find_slices, read_slices
@@ -28,7 +28,8 @@ def load_delivery(spark: SparkSession, registry_df: DataFrame, delivery: str, ro
     bad: dict = {}
     if keep_going:
         for spec, slices in found.items():
-            bad |= damaged_slices(spark, slices, ["id", *spec.period_cols, *spec.attribute_columns])
+            needed = {"id", *spec.period_cols, *AUDIT_COLS, *spec.attribute_columns} - {spec.slice_col}  # the folder has its date
+            bad |= damaged_slices(spark, slices, sorted(needed))
     sound = {spec: kept for spec, slices in found.items() if (kept := [s for s in slices if s not in bad])}
     if not sound:
         raise SliceError(f"no slice of a registered source can be loaded from {delivery}")

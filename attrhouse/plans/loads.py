@@ -22,7 +22,7 @@ from attrhouse.plans.common import (
     slice_rows,
 )
 from attrhouse.plans.warehouse import (
-    FACT_SORT, MONTHLY_PARTITION, load_log_rows, read_daily, upsert_daily, upsert_monthly, with_start_month,
+    FACT_SORT, MONTHLY_PARTITION, load_log_rows, read_daily, stored_keys, upsert_daily, upsert_monthly, with_start_month,
     write_daily, write_monthly,
 )
 from attrhouse.sources import read_table
@@ -43,7 +43,9 @@ def restart_load(spark: SparkSession, data_dir: str, root: str, run_time: str =
     when the journal has a 'success' row for its source and date; failed
     and stopped ('running') attempts are reloaded.  Journal rows of
     unregistered sources are ignored.  Earlier journal rows are never
-    rewritten.  Returns the appended rows; a second run returns none.
+    rewritten.  Clients keep their stored keys, and a slice that arrives late
+    changes only what it would change in a full load.  Returns the appended
+    rows; a second run returns none.
     """
     inputs = load_inputs(spark, data_dir)
     journal_path = os.path.join(root, "load_journal")
@@ -60,7 +62,7 @@ def restart_load(spark: SparkSession, data_dir: str, root: str, run_time: str =
     by_source: dict[int, list[str]] = {}
     for sid, dt in todo:
         by_source.setdefault(sid, []).append(dt)
-    k = client_keys(inputs)
+    k = stored_keys(inputs, root)
     for spec in inputs.registry.sources:
         dates = by_source.get(spec.source_id)
         if not dates:
@@ -201,15 +203,18 @@ def evolved_registry(inputs: Inputs, hist: DataFrame) -> tuple[Registry, list[tu
 
     Kept names stay in registry order; names opened later follow in name
     order.  A name open in the history but absent from the source table is
-    not loaded and is reported as 'missing_column'; a listed name without an
-    open row is reported as 'retired'.
+    not loaded and is reported as 'missing_column'; a listed name whose rows
+    are all closed is reported as 'retired'.  The history says nothing about
+    listed names it has no row of, so they are kept.
     """
+    mentioned = set(_collect_slices(hist, "source_id", "attribute_name"))
     open_rows = _collect_slices(history.history_current(hist), "source_id", "attribute_name")
     status: list[tuple[int, str, str]] = []
     specs = []
     for spec in inputs.registry.sources:
         present = set(inputs.source(spec).columns)
         open_names = [n for sid, n in open_rows if sid == spec.source_id]
+        open_names += [c for c in spec.attribute_columns if (spec.source_id, c) not in mentioned]
         cols = [c for c in spec.attribute_columns if c in open_names]
         added = sorted(n for n in open_names if n not in spec.attribute_columns)
         for c in spec.attribute_columns:
@@ -246,6 +251,11 @@ def schema_evolution_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ids_df = catalog.stable_attribute_ids(inputs.registry_df, changes)
     ids = dict(_collect_slices(ids_df, "attribute_name", "attribute_id"))
     evolved = Inputs(spark, data_dir, registry, inputs.registry_df, inputs.wide, ids)
+    # the next load starts from the new column sets
+    spark.createDataFrame([(s.source_id, s.source_name, s.source_description, s.update_frequency, s.target_table, list(s.attribute_columns))
+                           for s in registry.sources], inputs.registry_df.select(
+        "source_id", "source_name", "source_description", "update_frequency", "target_table", "attribute_columns").schema).coalesce(1).write.parquet(
+        os.path.join(root, "source_registry.parquet"))
     k = client_keys(inputs)
     monthly_path, daily_path = os.path.join(root, MONTHLY_TARGET), os.path.join(root, DAILY_TARGET)
     write_monthly(_facts_with_ids(evolved, k, ids, monthly=True), monthly_path)

@@ -126,7 +126,9 @@ QUARANTINE_SCHEMA = T.StructType([
 def validate_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine wide-source rows with unusable period columns or ids, then load the rest.
 
-    The problems are written to a ``quarantine`` table; the fact tables are
+    The problems are written to a ``quarantine`` table and the rows themselves, with
+    all their columns, to ``quarantined_rows``, from where they can be loaded once
+    they are repaired; the fact tables are
     then built from the rows that pass every check (the same predicates, so
     no join against the quarantine is needed).  Returns the quarantine.
     """
@@ -134,6 +136,9 @@ def validate_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(root, "quarantine")
     overwrite_table(source_row_problems(spark, data_dir), path, QUARANTINE_SCHEMA)
     inputs = load_inputs(spark, data_dir)
+    for name, df in inputs.wide.items():
+        df.where(reduce(lambda a, b: a | b, [c.isNotNull() for c in row_problems(name)])).write.parquet(
+            os.path.join(root, "quarantined_rows", f"{name}.parquet"))
     clean = {name: usable_rows(df, name) for name, df in inputs.wide.items()}
     cleaned = Inputs(spark, data_dir, inputs.registry, inputs.registry_df, clean, inputs.attribute_ids)
     keys = surrogate_keys(list(clean.values()))
@@ -241,8 +246,17 @@ def null_rate_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.union_all(out)
 
 
-def warehouse_constraint_checks(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violating row counts of the declared keys, parent links and required columns."""
+def loaded_batches(inputs: Inputs, log: DataFrame) -> DataFrame:
+    """``row_loading_id`` of every source row in the slices that the load log lists."""
+    parts = [inputs.source(s).select(F.lit(s.source_id).alias("source_id"), F.col(s.slice_col).alias("source_report_dt"),
+                                     F.col("loading_id").cast("bigint").alias("row_loading_id")).distinct() for s in inputs.registry.sources]
+    return audit.union_all(parts).join(log, ["source_id", "source_report_dt"], "left_semi").select("row_loading_id")
+
+
+def warehouse_constraint_checks(tables: dict[str, DataFrame], batches: DataFrame) -> DataFrame:
+    """Violating row counts of the declared keys, parent links and required columns.
+
+    ``batches`` (row_loading_id) are the parents of the fact tables' batch ids."""
     checks = []
     for table, key in PRIMARY_KEYS.items():
         df = tables[table]
@@ -257,13 +271,13 @@ def warehouse_constraint_checks(tables: dict[str, DataFrame]) -> DataFrame:
         ("client_daily_attrs_scd2", "source_id", "dim_sources", "source_id"),
         ("client_monthly_attrs_scd1", "attribute_id", "dim_attributes", "attribute_id"),
         ("client_daily_attrs_scd2", "attribute_id", "dim_attributes", "attribute_id"),
-        ("client_monthly_attrs_scd1", "row_loading_id", "load_log", "load_id"),
-        ("client_daily_attrs_scd2", "row_loading_id", "load_log", "load_id"),
+        ("client_monthly_attrs_scd1", "row_loading_id", "load_log", "row_loading_id"),
+        ("client_daily_attrs_scd2", "row_loading_id", "load_log", "row_loading_id"),
     ]
     for child, col, parent, pcol in links:
         per_value = tables[child].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(
             F.count(F.lit(1)).alias("_n"))
-        parents = tables[parent].select(F.col(pcol).alias("_v")).distinct()
+        parents = (batches if pcol == "row_loading_id" else tables[parent]).select(F.col(pcol).alias("_v")).distinct()
         miss = per_value.join(parents, "_v", "left_anti")
         checks.append(miss.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violating_rows")).select(
             F.lit(child).alias("table_name"), F.lit("foreign_key").alias("check_name"),
@@ -283,4 +297,5 @@ def warehouse_constraint_checks(tables: dict[str, DataFrame]) -> DataFrame:
 def check_warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, then check the written tables' keys, links and required columns."""
     paths = build_tables(spark, data_dir, work_root(spark, "check_warehouse_constraints"))
-    return warehouse_constraint_checks(read_warehouse(spark, paths))
+    tables = read_warehouse(spark, paths)
+    return warehouse_constraint_checks(tables, loaded_batches(load_inputs(spark, data_dir), tables["load_log"]))

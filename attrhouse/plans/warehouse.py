@@ -25,17 +25,21 @@ from attrhouse.model import (
     LOAD_LOG_SCHEMA, MONTHLY_SCHEMA, MONTHLY_TARGET, conform,
 )
 from attrhouse.operators import catalog
+from attrhouse.operators.keys import new_keys
 from attrhouse.plans.common import (
     RUN_TIME, Inputs, client_keys, daily_facts, load_inputs, monthly_facts, slice_rows, target_of,
 )
 from attrhouse.sources import snapshots
-from attrhouse.sources.sinks import file_layout, overwrite_table, read_stored, upsert_partitions, work_root
+from attrhouse.sources.sinks import (
+    append_table, file_layout, overwrite_table, read_stored, table_exists, upsert_partitions, work_root,
+)
 
 FACT_SORT = ("attribute_id", "client_id")
 MONTHLY_PARTITION = "report_dt"
 DAILY_PARTITION = "start_month"
 MONTHLY_KEY = ("client_id", "attribute_id", "report_dt")
 DAILY_KEY = ("client_id", "attribute_id", "row_actual_from")
+DAILY_ORDER = ("row_actual_to", "row_update_dtime", "row_loading_id", "row_hash_val")
 
 
 def with_start_month(df: DataFrame) -> DataFrame:
@@ -217,17 +221,27 @@ def reload_monthly_partition(spark: SparkSession, data_dir: str, month: str = "2
     """
     inputs = load_inputs(spark, data_dir)
     keys = client_keys(inputs)
-    path = os.path.join(work_root(spark, "reload_monthly_partition"), MONTHLY_TARGET)
-    write_monthly(monthly_facts(inputs, keys), path)
-    month_rows = monthly_facts(inputs, keys, where=F.col("report_dt") == F.lit(month))
-    replace_partitions(month_rows, path, MONTHLY_SCHEMA, MONTHLY_PARTITION)
-    return read_stored(spark, path, MONTHLY_SCHEMA).where(F.col("report_dt") == F.lit(month))
+    root = os.path.join(work_root(spark, "reload_monthly_partition"), MONTHLY_TARGET)
+    replace_months(monthly_facts(inputs, keys), root, set())
+    version = replace_months(monthly_facts(inputs, keys, where=F.col("report_dt") == F.lit(month)), root, {month})
+    return snapshots.read_parts(spark, root, version, MONTHLY_SCHEMA, {month})
+
+
+def replace_months(rows: DataFrame, root: str, months: set[str]) -> snapshots.Version:
+    """A new version of the monthly table at ``root`` with ``rows`` in place of ``months``."""
+    return snapshots.replace_parts(rows, root, MONTHLY_SCHEMA, MONTHLY_PARTITION, months, FACT_SORT)
 
 
-def replace_partitions(df: DataFrame, path: str, schema, partition_by: str) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
-    (file_layout(conform(df, schema), partition_by, FACT_SORT).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path))
+def stored_keys(inputs: Inputs, root: str) -> DataFrame:
+    """The key map stored under ``root`` with keys for all ids of ``inputs``.  New keys are
+    appended before any fact uses them; stored ones never change."""
+    spark, path = inputs.spark, os.path.join(root, "client_key_map")
+    if not table_exists(spark, path, KEY_MAP_SCHEMA):
+        overwrite_table(client_keys(inputs), path, KEY_MAP_SCHEMA, sort_by=("raw_client_id",))
+    else:
+        new = new_keys(read_stored(spark, path, KEY_MAP_SCHEMA), inputs.all_wide())
+        append_table(new, path, KEY_MAP_SCHEMA, sort_by=("raw_client_id",))
+    return read_stored(spark, path, KEY_MAP_SCHEMA)
 
 
 def upsert_monthly(spark: SparkSession, path: str, rows: DataFrame) -> list[str]:
@@ -236,7 +250,9 @@ def upsert_monthly(spark: SparkSession, path: str, rows: DataFrame) -> list[str]
 
 def upsert_daily(spark: SparkSession, path: str, rows: DataFrame, touched: list[str] | None = None,
                  exists: bool | None = None) -> list[str]:
+    """Merge daily rows into the stored table; a later or open end beats an earlier
+    one, whichever slice was loaded first."""
     if DAILY_PARTITION not in rows.columns:
         rows = with_start_month(rows)
     return upsert_partitions(spark, path, rows, (*DAILY_KEY, DAILY_PARTITION), DAILY_PARTITION,
-                             DAILY_STORED_SCHEMA, FACT_SORT, touched=touched, exists=exists)
+                             DAILY_STORED_SCHEMA, FACT_SORT, touched=touched, exists=exists, order=DAILY_ORDER)

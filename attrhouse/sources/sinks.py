@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrhouse.model import conform
+from attrhouse.operators.dedup import keep_last
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -74,7 +76,10 @@ def overwrite_table(df: DataFrame, path: str, schema: T.StructType,
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
-    return int(rows.get["n"])
+    try:
+        return int(rows.get["n"])
+    except Py4JJavaError:  # Spark drops the count from a plan that turns out to have no rows
+        return 0
 
 
 def append_table(df: DataFrame, path: str, schema: T.StructType,
@@ -87,7 +92,8 @@ def append_table(df: DataFrame, path: str, schema: T.StructType,
 
 def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, key: tuple[str, ...],
                       partition_by: str, schema: T.StructType, sort_by: tuple[str, ...] = (),
-                      touched: list[str] | None = None, exists: bool | None = None) -> list[str]:
+                      touched: list[str] | None = None, exists: bool | None = None,
+                      order: tuple[str, ...] = ()) -> list[str]:
     """Upsert ``updates`` into the partitioned table at ``path``.
 
     An update replaces the stored row with the same key, NULL values
@@ -95,7 +101,9 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, key: t
     the partitions holding update rows are read and rewritten (dynamic
     partition overwrite).  ``partition_by`` must be part of ``key`` so that a
     key never spans two partitions.  The merged rows are checkpointed before
-    the overwrite, because a plan cannot overwrite the files it reads.
+    the overwrite, because a plan cannot overwrite the files it reads.  With
+    ``order``, the greater row by these columns stays, stored or new, so the
+    result does not depend on the order in which rows arrive.
 
     Callers that already know the partitions the updates touch, or whether
     the table exists, pass ``touched`` / ``exists`` to save the jobs that
@@ -103,7 +111,7 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, key: t
     """
     if partition_by not in key:
         raise ValueError("the partition column must be part of the upsert key")
-    updates = conform(updates, schema)
+    updates = conform(updates, schema).checkpoint()  # they are read up to three times
     if touched is None:
         touched = [r[0] for r in updates.select(partition_by).distinct().collect()]
     if not touched:
@@ -112,8 +120,11 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, key: t
         exists = table_exists(spark, path, schema)
     if exists:
         stored = read_stored(spark, path, schema).where(F.col(partition_by).isin(list(touched)))
-        kept = stored.join(updates.select(*key), list(key), "left_anti")
-        merged = kept.unionByName(updates).checkpoint(eager=True)
+        if order:
+            merged = keep_last(stored.unionByName(updates), key, order)
+        else:
+            merged = stored.join(updates.select(*key), list(key), "left_anti").unionByName(updates)
+        merged = merged.checkpoint(eager=True)
     else:
         merged = updates
     (file_layout(merged, partition_by, sort_by).write.mode("overwrite")

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,4 +79,14 @@ def write_parts(df: DataFrame, root: str, schema: T.StructType, partition_by: st
     (rows.hint("rebalance", _PART).sortWithinPartitions(_PART, *sort_by)
      .write.partitionBy(_PART).parquet(f"{root}/{folder}"))
     written = files.folder_names(df.sparkSession, f"{root}/{folder}")
-    return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in written}
+    return {unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in written}
+
+
+def replace_parts(df: DataFrame, root: str, schema: T.StructType, partition_by: str, values: set[str],
+                  sort_by: tuple[str, ...] = (), batches: dict[str, int] | None = None) -> Version:
+    """Publishes a version with the rows of ``df`` in place of the partitions ``values``, also
+    if no row is left for one of them.  ``df`` may be computed from the current version."""
+    based_on = read_version(df.sparkSession, root)
+    new = write_parts(df, root, schema, partition_by, sort_by)
+    kept = {name: folder for name, folder in based_on.parts.items() if name not in values}
+    return publish(df.sparkSession, root, based_on, kept | new, batches)

@@ -1,29 +1,29 @@
 """Structured Streaming loads.
 
 Each source table is read as a file stream; every micro-batch is merged
-into a stored Parquet table with ``foreachBatch``.  The merge takes the
-batch's rows and the stored rows of the partitions the batch touches, keeps
-the winner per key by the same total order a batch load uses, and rewrites
-only those partitions (checkpointed first, then a dynamic partition
-overwrite).  Because the merge keeps the greatest row whatever arrived
-first, the result does not depend on batch boundaries or arrival order, and
-replaying a batch after a restart changes nothing.  The stream's checkpoint
-folder records progress, so a restart neither loses nor repeats files.
+into a versioned table with ``foreachBatch``.  The merge takes the batch's
+rows and the stored rows of the partitions the batch touches, keeps the
+winner per key by the same total order a batch load uses, and publishes a
+version in which only those partitions are new.  Because the merge keeps the
+greatest row whatever arrived first, the result does not depend on batch
+boundaries or arrival order.  Nothing is deleted: a merge that stops half-way
+leaves the version before it, and the batch is merged again on a restart.
 """
 
 from __future__ import annotations
 
+import json
 import os
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attrhouse.model import HISTORY_SCHEMA, conform
+from attrhouse.model import HISTORY_SCHEMA, SourceSpec, conform
 from attrhouse.operators import dedup, eav, history
-from attrhouse.sources import read_registry, read_table, table_path
-from attrhouse.sources.sinks import overwrite_table, read_stored, table_exists, work_root
+from attrhouse.sources import files, read_registry, read_table, snapshots, table_path
+from attrhouse.sources.sinks import read_stored, work_root
 
 RAW_MONTHLY_SCHEMA = T.StructType([
     T.StructField("raw_client_id", T.StringType()), T.StructField("attribute_id", T.IntegerType()),
@@ -60,26 +60,31 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     path = table_path(data_dir, name)
     schema = read_table(spark, data_dir, name).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
+    if os.path.basename(path) in files.file_names(spark, data_dir):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
     return reader.parquet(path)
 
 
-def merge_winners(spark: SparkSession, path: str, batch: DataFrame, key: tuple[str, ...], order: tuple[str, ...],
-                  partition: str, schema: T.StructType) -> None:
-    """Merge ``batch`` into the table at ``path``: per key the greatest row by ``order`` wins."""
-    batch = batch.select(*schema.fieldNames())
-    touched = [r[0] for r in batch.select(partition).distinct().collect()]
-    if not touched:
+def stream_name(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream with this checkpoint folder."""
+    return json.loads(files.read_text(spark, f"{checkpoint}/metadata"))["id"]
+
+
+def merge_winners(batch: DataFrame, root: str, key: tuple[str, ...], order: tuple[str, ...], partition: str,
+                  schema: T.StructType, stream: str, batch_id: int) -> None:
+    """Merge ``batch`` into the versioned table at ``root``: per key the greatest row by ``order`` wins.
+
+    The version notes the batch, so a batch that the stream sends again after a stop is
+    left out if it was published, and merged as new if it was not."""
+    spark = batch.sparkSession
+    version = snapshots.read_version(spark, root)
+    if batch_id <= version.batches.get(stream, -1):
         return
-    if table_exists(spark, path, schema):
-        stored = read_stored(spark, path, schema).where(F.col(partition).isin(touched))
-        rows = stored.unionByName(batch)
-    else:
-        rows = batch
-    merged = dedup.keep_last(rows, key, order).checkpoint(eager=True)
-    (merged.sortWithinPartitions(partition, "attribute_id", "raw_client_id").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+    batch = batch.select(*schema.fieldNames()).checkpoint(eager=True)
+    touched = {r[0] for r in batch.select(partition).distinct().collect()}
+    stored = snapshots.read_parts(spark, root, version, schema, touched)
+    snapshots.replace_parts(dedup.keep_last(stored.unionByName(batch), key, order), root, schema, partition, touched,
+                            ("attribute_id", "raw_client_id"), version.batches | {stream: batch_id})
 
 
 def _with_digest(df: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
@@ -91,28 +96,33 @@ def _run(query_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _stream_source(spark: SparkSession, data_dir: str, spec: SourceSpec, files_per_batch: int, checkpoint: str, root: str,
+                   reshape: Callable[[DataFrame], DataFrame], schema: T.StructType, partition: str) -> None:
+    """Streams one wide source into the versioned table at ``root``.  The winners of a
+    batch are chosen among its wide rows, so only they are reshaped and merged."""
+    period, order = (dedup.MONTHLY_KEY, dedup.MONTHLY_WINNER) if spec.is_monthly else (dedup.DAILY_KEY, dedup.DAILY_WINNER)
+    key = ("raw_client_id", "attribute_id", *period[1:], *({partition} - set(period)))
+    stored_order = (*("row_loading_id" if c == "loading_id" else c for c in order), DIGEST)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        won = dedup.keep_last(_with_digest(batch, spec.attribute_columns), period, (*order, DIGEST))
+        merge_winners(reshape(won), root, key, stored_order, partition, schema, stream_name(spark, checkpoint), batch_id)
+
+    _run(stream_table(spark, data_dir, spec.source_name, files_per_batch).writeStream.foreachBatch(merge), checkpoint)
+
+
 def stream_monthly_scd1(spark: SparkSession, data_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Stream both monthly sources into an SCD1 table keyed by raw id, attribute and month."""
     registry = read_registry(spark, data_dir)
-    ids = registry.attribute_ids()
-    parts = []
-    for spec in registry.monthly:
-        s = _with_digest(stream_table(spark, data_dir, spec.source_name, files_per_batch), spec.attribute_columns)
-        parts.append(_raw_monthly(s, spec, ids))
-    stream = reduce(DataFrame.unionByName, parts)
-    path = os.path.join(root, "client_monthly_attrs_scd1")
+    ids, table = registry.attribute_ids(), f"{root}/client_monthly_attrs_scd1"
     schema = _stored_schema(RAW_MONTHLY_SCHEMA, None)
-    key = ("raw_client_id", "attribute_id", "report_dt")
-    order = ("row_update_dtime", "row_loading_id", "row_hash_val", DIGEST)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_winners(spark, path, batch, key, order, "report_dt", schema)
-
-    _run(stream.writeStream.foreachBatch(merge), os.path.join(root, "_stream_monthly"))
-    return read_stored(spark, path, schema).select(*RAW_MONTHLY_SCHEMA.fieldNames())
+    for spec in registry.monthly:
+        _stream_source(spark, data_dir, spec, files_per_batch, f"{root}/_stream_monthly/{spec.source_name}", table,
+                       lambda won, spec=spec: _raw_monthly(won, spec, ids), schema, "report_dt")
+    return snapshots.read_parts(spark, table, snapshots.read_version(spark, table), schema).select(*RAW_MONTHLY_SCHEMA.fieldNames())
 
 
-def _raw_monthly(s: DataFrame, spec, ids) -> DataFrame:
+def _raw_monthly(s: DataFrame, spec: SourceSpec, ids: dict[str, int]) -> DataFrame:
     keep = ["id", "report_dt", "row_update_dtime", "loading_id", "row_hash_val", DIGEST]
     long = eav.unpivot_to_ids(s, keep, spec, ids)
     return long.select(
@@ -124,28 +134,22 @@ def _raw_monthly(s: DataFrame, spec, ids) -> DataFrame:
 def stream_daily_scd2(spark: SparkSession, data_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Stream the daily source into an SCD2 table keyed by raw id, attribute and interval start."""
     registry = read_registry(spark, data_dir)
-    ids = registry.attribute_ids()
-    parts = []
-    for spec in registry.daily:
-        s = _with_digest(stream_table(spark, data_dir, spec.source_name, files_per_batch), spec.attribute_columns)
-        keep = ["id", "row_actual_from", "row_actual_to", "row_update_dtime", "loading_id", "row_hash_val", DIGEST]
-        long = eav.unpivot_to_ids(s, keep, spec, ids)
-        parts.append(long.select(
-            F.col("id").cast("string").alias("raw_client_id"), "attribute_id", "attribute_value",
-            "row_actual_from", "row_actual_to", F.lit(spec.source_id).cast("int").alias("source_id"),
-            "row_update_dtime", F.col("loading_id").cast("long").alias("row_loading_id"), "row_hash_val", DIGEST,
-            F.substring("row_actual_from", 1, 7).alias("start_month")))
-    stream = reduce(DataFrame.unionByName, parts)
-    path = os.path.join(root, "client_daily_attrs_scd2")
+    ids, table = registry.attribute_ids(), f"{root}/client_daily_attrs_scd2"
     schema = _stored_schema(RAW_DAILY_SCHEMA, "start_month")
-    key = ("raw_client_id", "attribute_id", "row_actual_from", "start_month")
-    order = ("row_actual_to", "row_update_dtime", "row_loading_id", "row_hash_val", DIGEST)
+    for spec in registry.daily:
+        _stream_source(spark, data_dir, spec, files_per_batch, f"{root}/_stream_daily/{spec.source_name}", table,
+                       lambda won, spec=spec: _raw_daily(won, spec, ids), schema, "start_month")
+    return snapshots.read_parts(spark, table, snapshots.read_version(spark, table), schema).select(*RAW_DAILY_SCHEMA.fieldNames())
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_winners(spark, path, batch, key, order, "start_month", schema)
 
-    _run(stream.writeStream.foreachBatch(merge), os.path.join(root, "_stream_daily"))
-    return read_stored(spark, path, schema).select(*RAW_DAILY_SCHEMA.fieldNames())
+def _raw_daily(s: DataFrame, spec: SourceSpec, ids: dict[str, int]) -> DataFrame:
+    keep = ["id", "row_actual_from", "row_actual_to", "row_update_dtime", "loading_id", "row_hash_val", DIGEST]
+    long = eav.unpivot_to_ids(s, keep, spec, ids)
+    return long.select(
+        F.col("id").cast("string").alias("raw_client_id"), "attribute_id", "attribute_value",
+        "row_actual_from", "row_actual_to", F.lit(spec.source_id).cast("int").alias("source_id"),
+        "row_update_dtime", F.col("loading_id").cast("long").alias("row_loading_id"), "row_hash_val", DIGEST,
+        F.substring("row_actual_from", 1, 7).alias("start_month"))
 
 
 REQUEST_SCHEMA = T.StructType([
@@ -162,7 +166,8 @@ def stream_history_changes(spark: SparkSession, data_dir: str, root: str, files_
     batch overwrites its own folder), then the history rows of the
     (source, attribute) pairs the batch touches are recomputed from all
     their requests, so a request arriving out of order rewrites the rows it
-    affects.  The history is attribute-sized and is rewritten whole.
+    affects.  The history is attribute-sized and is rewritten whole, as a new
+    version of the table.
     """
     stream = stream_table(spark, data_dir, "attribute_changes", files_per_batch)
     requests = os.path.join(root, "attribute_requests")
@@ -174,16 +179,13 @@ def stream_history_changes(spark: SparkSession, data_dir: str, root: str, files_
         log = read_stored(spark, requests, REQUEST_SCHEMA)
         pairs = batch.select("source_id", "attribute_name").distinct()
         redone = history.history_from_changes(log.join(pairs, ["source_id", "attribute_name"], "left_semi"))
-        if table_exists(spark, hist_path, HISTORY_SCHEMA):
-            kept = read_stored(spark, hist_path, HISTORY_SCHEMA).join(pairs, ["source_id", "attribute_name"], "left_anti")
-            new = kept.unionByName(conform(redone, HISTORY_SCHEMA))
-        else:
-            new = conform(redone, HISTORY_SCHEMA)
-        overwrite_table(new.checkpoint(eager=True).coalesce(1), hist_path, HISTORY_SCHEMA,
-                        sort_by=("source_id", "attribute_name"))
+        version = snapshots.read_version(spark, hist_path)
+        kept = snapshots.read_parts(spark, hist_path, version, HISTORY_SCHEMA).join(pairs, ["source_id", "attribute_name"], "left_anti")
+        new = kept.unionByName(conform(redone, HISTORY_SCHEMA)).coalesce(1)
+        snapshots.replace_parts(new, hist_path, HISTORY_SCHEMA, "source_id", set(version.parts), ("attribute_name",))
 
     _run(stream.writeStream.foreachBatch(apply), os.path.join(root, "_stream_history"))
-    return read_stored(spark, hist_path, HISTORY_SCHEMA)
+    return snapshots.read_parts(spark, hist_path, snapshots.read_version(spark, hist_path), HISTORY_SCHEMA)
 
 
 def streaming_monthly_scd1(spark: SparkSession, data_dir: str) -> DataFrame:

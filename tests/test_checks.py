@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from attrhouse.model import Registry, SourceSpec
 from attrhouse.operators import catalog, eav
 from attrhouse.plans import quality, reshape
-from attrhouse.plans.common import WIDE_SOURCES
+from attrhouse.plans.common import WIDE_SOURCES, load_inputs
+from attrhouse.plans.warehouse import build_tables, read_warehouse
+from attrhouse.sources.sinks import work_root
 
 
 def test_null_counts_match_pandas(spark, odd):
@@ -53,3 +55,17 @@ def test_registry_check_reports_a_missing_source_and_raises_on_an_unreadable_one
         (tmp_path / f"{r.source_name}.parquet").write_bytes(b"not a Parquet file")
     with pytest.raises(Exception, match="(?i)footer|parquet"):
         quality.validate_registry(spark, str(tmp_path))
+
+
+def test_constraint_checks_count_planted_violations_and_nothing_else(spark, sf001):
+    tables = read_warehouse(spark, build_tables(spark, sf001, work_root(spark, "test-constraints")))
+    batches = quality.loaded_batches(load_inputs(spark, sf001), tables["load_log"]).checkpoint()
+    clean = quality.warehouse_constraint_checks(tables, batches).collect()
+    assert len(clean) == 5 + 8 + 11 and not any(r.violating_rows for r in clean)
+    # made up for the test: a row twice, with an unknown attribute and an unknown batch
+    monthly = tables["client_monthly_attrs_scd1"]
+    bad = monthly.limit(1).withColumns({"attribute_id": F.lit(999), "row_loading_id": F.lit(-1).cast("bigint")}).checkpoint()
+    tables["client_monthly_attrs_scd1"] = monthly.unionByName(bad).unionByName(bad)
+    found = {(r.check_name, r.columns): r.violating_rows for r in quality.warehouse_constraint_checks(tables, batches).collect() if r.violating_rows}
+    assert found == {("primary_key", "client_id,attribute_id,report_dt"): 2, ("foreign_key", "attribute_id->dim_attributes.attribute_id"): 2,
+                     ("foreign_key", "row_loading_id->load_log.row_loading_id"): 2}

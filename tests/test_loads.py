@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from attrhouse.model import JOURNAL_SCHEMA, MONTHLY_SCHEMA
 from attrhouse.plans import loads, warehouse
-from attrhouse.sources import read_table
+from attrhouse.sources import read_table, snapshots
 from attrhouse.sources.sinks import overwrite_table, read_stored, work_root
 from conftest import rows_of
 
@@ -40,16 +40,14 @@ def test_replay_equals_full_daily_build(spark, sf001):
     assert rows_of(loads.replay_daily_slices(spark, sf001)) == rows_of(warehouse.daily_scd2(spark, sf001))
 
 
-def test_reload_leaves_other_months_untouched(spark, sf001):
-    inputs_path = os.path.join(work_root(spark, "test_reload"), "m")
-    full = warehouse.monthly_scd1_frame(spark, sf001)
-    warehouse.write_monthly(full, inputs_path)
-    before = rows_of(read_stored(spark, inputs_path, MONTHLY_SCHEMA).where(F.col("report_dt") != "2025-03-31"))
-    month = warehouse.monthly_scd1_frame(spark, sf001).where(F.col("report_dt") == "2025-03-31")
-    warehouse.replace_partitions(month, inputs_path, MONTHLY_SCHEMA, "report_dt")
-    after = read_stored(spark, inputs_path, MONTHLY_SCHEMA)
-    assert rows_of(after.where(F.col("report_dt") != "2025-03-31")) == before
-    assert rows_of(after) == rows_of(full)
+def test_reload_replaces_one_month_and_leaves_the_others(spark, sf001):
+    root = os.path.join(work_root(spark, "test_reload"), "m")
+    full = warehouse.monthly_scd1_frame(spark, sf001).checkpoint()
+    warehouse.replace_months(full, root, set())
+    changed = full.where(F.col("report_dt") == "2025-03-31").withColumn("attribute_value", F.lit("changed")).limit(10).checkpoint()
+    version = warehouse.replace_months(changed, root, {"2025-03-31"})
+    expected = full.where(F.col("report_dt") != "2025-03-31").unionByName(changed)
+    assert rows_of(snapshots.read_parts(spark, root, version, MONTHLY_SCHEMA)) == rows_of(expected)
 
 
 def test_build_twice_gives_identical_tables(spark, sf001):

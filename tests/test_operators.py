@@ -1,21 +1,18 @@
 """Worked examples and edge cases of the building blocks, on small rows made
 up for the tests."""
 
-import os
-import tempfile
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from attrhouse.functions import value_text
 from attrhouse.model import Registry, RegistryError, SourceSpec
 from attrhouse.operators import dedup, eav, keys, scd
-from attrhouse.sources import scan_slice_dirs
 from conftest import rows_of
 
 T0 = datetime(2025, 1, 1, 10, 0, 0)
@@ -42,39 +39,25 @@ def test_value_text_formats(spark):
     assert tuple(row) == ("12345678.90", "-0.50", "0.00", "-7", "12345678.90")
 
 
-def test_scd1_later_value_replaces_earlier(spark):
-    target = spark.createDataFrame([(1, 5, "2025-01-31", "100000")], "client_id int, attribute_id int, "
-                                   "report_dt string, attribute_value string")
-    updates = spark.createDataFrame([(1, 5, "2025-01-31", "120000"), (2, 5, "2025-01-31", None)],
-                                    target.schema)
-    got = rows_of(scd.scd1_upsert(target, updates, ("client_id", "attribute_id", "report_dt")))
-    assert got == [(1, 5, "2025-01-31", "120000"), (2, 5, "2025-01-31", None)]
+WIDE = "client_id int, a string, row_actual_from string, row_actual_to string"
 
 
-def test_scd2_change_closes_previous_interval(spark):
-    cells = spark.createDataFrame([(1, 1, "A", "2023-01-01"), (1, 1, "A", "2023-02-01"), (1, 1, "B", "2023-03-02")],
-                                  "client_id int, attribute_id int, attribute_value string, row_actual_from string")
-    got = rows_of(scd.scd2_versions(cells))
-    assert got == [(1, 1, "A", "2023-01-01", "2023-03-01"), (1, 1, "B", "2023-03-02", "9999-12-31")]
+def wide_rows(spark, rows):
+    return spark.createDataFrame(rows, WIDE), {"a": 1}, {"a": T.StringType()}
 
 
-def test_scd2_versions_treat_null_as_a_value_and_skip_bad_dates(spark):
-    cells = spark.createDataFrame([(1, 1, None, "2023-01-01"), (1, 1, None, "2023-01-05"), (1, 1, "x", "2023-02-30"),
-                                   (1, 1, "y", "2023-03-01")],
-                                  "client_id int, attribute_id int, attribute_value string, row_actual_from string")
-    assert set(rows_of(scd.scd2_versions(cells))) == {(1, 1, None, "2023-01-01", "2023-02-28"),
-                                                      (1, 1, "y", "2023-03-01", "9999-12-31")}
+def test_a_change_closes_the_version_before_and_null_is_a_value(spark):
+    df, ids, types = wide_rows(spark, [(1, v, start, None) for v, start in (
+        ("A", "2023-01-01"), ("A", "2023-02-01"), ("B", "2023-03-02"), ("x", "2023-02-30"), (None, "2023-04-01"), (None, "2023-04-05"))])
+    assert rows_of(scd.scd2_versions_wide(df, "client_id", "row_actual_from", ids, types).drop("attribute_id")) == rows_of(spark.createDataFrame(
+        [(1, "A", "2023-01-01", "2023-03-01"), (1, "B", "2023-03-02", "2023-03-31"), (1, None, "2023-04-01", "9999-12-31")], WIDE))
 
 
-def test_compact_merges_only_adjacent_equal_rows(spark):
-    rows = spark.createDataFrame([
-        (1, 1, "a", "2025-01-01", "2025-01-10"), (1, 1, "a", "2025-01-11", "2025-01-20"),   # adjacent, equal
-        (1, 1, "a", "2025-01-22", "2025-01-25"),                                            # gap
-        (1, 1, None, "2025-01-26", "2025-01-27"), (1, 1, None, "2025-01-28", "9999-12-31"),  # NULL equals NULL
-    ], "client_id int, attribute_id int, attribute_value string, row_actual_from string, row_actual_to string")
-    assert set(rows_of(scd.compact_intervals(rows))) == {
-        (1, 1, "a", "2025-01-01", "2025-01-20", 2), (1, 1, "a", "2025-01-22", "2025-01-25", 1),
-        (1, 1, None, "2025-01-26", "9999-12-31", 2)}
+def test_runs_join_only_adjacent_rows_of_equal_value(spark):
+    df, ids, types = wide_rows(spark, [(1, "a", "1", "2"), (1, "a", "3", "4"), (1, "a", "6", "6"), (1, None, "7", "7"), (1, None, "8", "9")])
+    adjacent = lambda w: F.col("row_actual_from").cast("int") == F.lag("row_actual_to").over(w).cast("int") + 1
+    got = scd.runs_wide(df, "client_id", "row_actual_from", "row_actual_to", adjacent, ids, types)
+    assert {tuple(r)[2:] for r in got.collect()} == {("a", "1", "4", 2), ("a", "6", "6", 1), (None, "7", "9", 2)}
 
 
 def test_keep_last_takes_the_whole_later_row_with_its_nulls(spark):
@@ -138,22 +121,3 @@ def test_registry_rejects_repeated_names_and_unknown_frequency():
     assert {"repeated_attribute", "unknown_frequency"} <= problems
     with pytest.raises(RegistryError):
         reg.validate()
-
-
-def test_quoted_slice_directories_are_read_and_empty_ones_fail(spark):
-    root = tempfile.mkdtemp(prefix="slices-")
-    spark.createDataFrame([("1", "2023-03-31")], "id string, report_dt string").write.parquet(
-        os.path.join(root, "report_dt='2023-03-31'"))
-    spark.createDataFrame([("2",)], "id string").write.parquet(os.path.join(root, "report_dt=2023-02-28"))
-    os.makedirs(os.path.join(root, "report_dt='2023-04-30'"))
-    got = rows_of(scan_slice_dirs(spark, root, "report_dt", ["2023-02-28", "2023-03-31"]))
-    assert got == [("1", "2023-03-31"), ("2", "2023-02-28")]
-    with pytest.raises((FileNotFoundError, AnalysisException)):
-        scan_slice_dirs(spark, root, "report_dt", ["2023-04-30"])
-
-
-def test_rows_within_a_month_do_not_hide_its_end(spark):
-    rows = [("a", "2025-01-31", 1), ("a", "2025-02-15", 1), ("a", "2025-02-28", 2), ("b", "2025-01-30", 1), ("b", "2025-02-28", 2)]
-    wide = spark.createDataFrame(rows, "client_id string, report_dt string, n_qty int")
-    got = scd.monthly_changes_wide(wide, "client_id", {"n_qty": 7}, {"n_qty": wide.schema["n_qty"].dataType})
-    assert rows_of(got) == [("a", 7, "2025-02-28", "1", "2")]

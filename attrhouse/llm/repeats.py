@@ -5,9 +5,9 @@ somewhere else, in the same or another document.
 
 Fingerprints come first: of every ``LENGTH`` bytes the 50-byte substring with the
 smallest hash is an anchor, so equal strings have an equal anchor at the same
-place.  Only surroundings of anchors that occur twice are looked at again.  Equal
-surroundings are put together; the different ones of an anchor are indexed by
-their Burrows-Wheeler transform.  The length of the longest match of a position
+place.  The surroundings of each anchor are told apart by a hash, and equal ones are put
+together.  Only if an anchor has different ones, one text of each kind is read again; they
+are indexed by their Burrows-Wheeler transform.  The length of the longest match of a position
 with its lexicographic neighbour has to be found only where a run of the transform
 begins: inside a run it is that of the position before, less one.  Both
 neighbours with a match of ``LENGTH`` bytes or more are marked.  An anchor with more
@@ -16,7 +16,8 @@ is not indexed: hashes of all strings of ``LENGTH`` bytes around it are counted,
 spreads over all tasks.
 
 Edge cases: null, empty and shorter texts have nothing to remove; repeated rows
-with different ids repeat each other; rows with a null ``doc_id`` are passed over.
+with different ids repeat each other, and so do rows that share id and text; rows with a
+null ``doc_id`` have nothing to remove; extra columns are kept.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
 from attrhouse.llm.batches import add_columns, binary, mix, ranges, span_hashes, text_chunks, utf8
 
@@ -35,7 +36,10 @@ LENGTH, ANCHOR = 400, 50
 #: Bytes of surroundings that are indexed at once; strings around anchors with more are counted.
 INDEX_BYTES = 1_000_000
 _REACH = LENGTH - ANCHOR
+#: Bytes by which suffixes are ordered at first.
+_WORD = 4
 
+_FOUND = "_repeated_spans"
 _SPANS = ArrayType(StructType([StructField("start", LongType()), StructField("end", LongType())]))
 
 
@@ -62,29 +66,34 @@ def _list(rows: np.ndarray, *columns: tuple[str, np.ndarray]) -> pa.Array:
         [pa.array(c) for _, c in columns], names=[n for n, _ in columns]))
 
 
-def _find_anchors(part: pa.RecordBatch) -> list[pa.Array]:
+def _find_regions(part: pa.RecordBatch) -> list[pa.Array]:
+    """Surroundings of the anchors of each text; those of one anchor that overlap are one region."""
     data, bounds = utf8(part.column(part.schema.get_field_index("text")))
     places, hashes = _anchors(data, bounds)
-    rows = np.searchsorted(places, bounds)
-    return [_list(rows, ("anchor", hashes), ("at", places - np.repeat(bounds[:-1], np.diff(rows))))]
-
-
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bytes around the repeated anchors of each text; those of one anchor that overlap are one region."""
-    for batch in batches:
-        for text, found, doc in zip(batch.column(1), batch.column(2).to_pylist(), batch.column(0)):
-            data = text.as_py().encode()
-            out: list[list[int]] = []
-            for anchor, at in sorted((x["anchor"], x["at"]) for x in found):
-                start, end = max(0, at - _REACH), min(len(data), at + LENGTH)
-                if out and out[-1][0] == anchor and start <= out[-1][2]:
-                    out[-1][2:] = end, True
-                else:
-                    out.append([anchor, start, end, False])
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array([doc.as_py()] * len(out), pa.int64()), "anchor": pa.array([x[0] for x in out], pa.int64()),
-                "start": pa.array([x[1] for x in out], pa.int64()), "periodic": pa.array([x[3] for x in out], pa.bool_()),
-                "region": pa.array([data[a:b] for _, a, b, _ in out], pa.binary())})
+    row = np.searchsorted(bounds, places, "right") - 1
+    order = np.lexsort((places, hashes, row))
+    places, hashes, row = places[order], hashes[order], row[order]
+    apart = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1]) | (np.diff(places) > _REACH + LENGTH)
+    first = np.flatnonzero(np.append(True, apart)[:len(places)])
+    last = np.append(first[1:], len(places))[:len(first)] - 1
+    row, anchor = row[first], hashes[first]
+    start, end = np.maximum(bounds[row], places[first] - _REACH), np.minimum(bounds[row + 1], places[last] + LENGTH)
+    content = mix(span_hashes(data, start, end) + (end - start).astype(np.uint64)).view(np.int64)
+    return [_list(np.searchsorted(row, np.arange(part.num_rows + 1)), ("anchor", anchor), ("start", start - bounds[row]), ("size", end - start),
+                  ("content", content), ("periodic", last > first))]
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bytes of the wanted regions of each text."""
+    for part in (part for batch in batches for part in text_chunks(batch, "text")):
+        data, bounds = utf8(part.column(0))
+        lists = part.column(1)
+        row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        wanted = lists.flatten()
+        size = wanted.field("size").to_numpy()
+        region = data[ranges(bounds[row] + wanted.field("start").to_numpy(), size)]
+        yield pa.RecordBatch.from_arrays([wanted.field("anchor"), wanted.field("content"), binary(region, np.append(0, np.cumsum(size))),
+                                          wanted.field("large")], names=["anchor", "content", "region", "large"])
 
 
 def _repeated(data: np.ndarray, bounds: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -93,27 +102,35 @@ def _repeated(data: np.ndarray, bounds: np.ndarray, group: np.ndarray) -> np.nda
     size = len(data)
     region = np.repeat(np.arange(len(group)), np.diff(bounds))
     left = bounds[1:][region] - np.arange(size)  # bytes up to the end of the region
-    symbols = group[region] * 256 + data
-    _, rank = np.unique(symbols, return_inverse=True)
-    ranks, step = [rank], 1
+    padded = np.append(data, np.zeros(_WORD, np.uint8)).astype(np.int64)
+    begin = sum(np.where(left > k, padded[k:size + k], 0) << 8 * (_WORD - 1 - k) for k in range(_WORD))
+    _, rank, count = np.unique(begin + (group[region] << 8 * _WORD), return_inverse=True, return_counts=True)
+    # the rank of a suffix is the number of smaller ones, so it stays once no other has the same
+    rank = (np.cumsum(count) - count)[rank]
+    ranks, step = [rank], _WORD
     while step < left.max(initial=0):  # order by twice as many bytes in each round
-        after = np.where(left > step, np.append(rank[step:], np.zeros(step, np.int64))[:size] + len(group), group.size - 1 - region)
-        key = rank * (size + len(group) + 1) + after
+        tied = np.flatnonzero(np.bincount(rank, minlength=size)[rank] > 1)
+        after = np.where(left[tied] > step, rank[np.minimum(tied + step, size - 1)] + len(group), len(group) - 1 - region[tied])
+        key = rank[tied] * (size + len(group) + 1) + after
         order = np.argsort(key, kind="stable")
-        rank = np.empty(size, np.int64)
-        rank[order] = np.cumsum(np.append(0, key[order][1:] != key[order][:-1]))
+        tied, key, old = tied[order], key[order], rank[tied[order]]
+        at = np.arange(len(tied))
+        first = lambda x: np.maximum.accumulate(np.where(np.append(True, x[1:] != x[:-1])[:len(x)], at, 0))
+        rank = rank.copy()
+        rank[tied] = old + first(key) - first(old)
         ranks.append(rank)
         step *= 2
     suffixes = np.argsort(rank, kind="stable")
-    before = np.where(suffixes == bounds[:-1][region[suffixes]], -1 - region[suffixes], symbols[suffixes - 1])
+    before = np.where(suffixes == bounds[:-1][region[suffixes]], -1 - region[suffixes], group[region[suffixes]] * 256 + data[suffixes - 1])
     heads = np.flatnonzero(before[1:] != before[:-1]) + 1  # rows where a run of the transform begins
     i, j = suffixes[heads], suffixes[heads - 1]
     match = np.zeros(len(heads), np.int64)
     for level in range(len(ranks) - 1, -1, -1):
-        a, b = i + match, j + match
-        inside = (match < left[i]) & (match < left[j])
-        same = inside & (ranks[level][np.minimum(a, size - 1)] == ranks[level][np.minimum(b, size - 1)])
-        match += same << level
+        length = _WORD << level
+        inside = match + length <= np.minimum(left[i], left[j])
+        match += length * (inside & (ranks[level][np.minimum(i + match, size - 1)] == ranks[level][np.minimum(j + match, size - 1)]))
+    for _ in range(_WORD - 1):  # what is left is shorter than the words that were ranked first
+        match += (match < np.minimum(left[i], left[j])) & (data[np.minimum(i + match, size - 1)] == data[np.minimum(j + match, size - 1)])
     sampled, value = np.full(size, -1), np.zeros(size, np.int64)
     sampled[i], value[i] = i, match
     sampled[suffixes[0]] = suffixes[0]
@@ -186,35 +203,31 @@ def _counted(regions: DataFrame) -> DataFrame:
 def repeated_spans(df: DataFrame) -> DataFrame:
     """Rows (doc_id, spans) of the documents with repeated passages: start and end
     of covered bytes, which may overlap."""
-    found = add_columns(df.where("doc_id IS NOT NULL").select("doc_id", "text"), "text", StructType([StructField("anchors", ArrayType(
-        StructType([StructField("anchor", LongType()), StructField("at", LongType())])))]), _find_anchors).select(
-        "doc_id", F.explode("anchors").alias("a")).select("doc_id", "a.*").checkpoint()
-    twice = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    by_text = found.join(twice, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at")).alias("anchors"))
-    regions = df.select("doc_id", "text").join(by_text, "doc_id").mapInArrow(
-        _surroundings, "doc_id bigint, anchor bigint, start bigint, periodic boolean, region binary").withColumn(
-        "content", F.xxhash64("region")).checkpoint()
-    contents = regions.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.max("periodic").alias("periodic"),
-                                                        F.min(F.struct("doc_id", "start")).alias("one"), F.max(F.length("region")).alias("size"))
+    field = lambda name, kind=LongType(): StructField(name, kind)
+    found = add_columns(df.where("doc_id IS NOT NULL").select("doc_id", "text"), "text", StructType([StructField("regions", ArrayType(StructType(
+        [field("anchor"), field("start"), field("size"), field("content"), field("periodic", BooleanType())])))]), _find_regions).select(
+        "doc_id", F.explode("regions").alias("r")).select("doc_id", "r.*").checkpoint()
+    contents = found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("n"), F.max("periodic").alias("periodic"), F.max("size").alias("size"),
+                                                      F.min(F.struct("doc_id", "start")).alias("one"))
     several = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.max("periodic").alias("periodic"), F.sum("size").alias(
         "size")).where("kinds > 1 OR periodic").select("anchor", (F.col("size") > INDEX_BYTES).alias("large")).checkpoint()
-
-    def different(anchors: DataFrame) -> DataFrame:
-        return regions.join(contents.join(anchors.select("anchor"), "anchor").select("anchor", "content", "one"), ["anchor", "content"]).where(
-            F.struct("doc_id", "start") == F.col("one")).select("anchor", "content", "region")
-
-    indexed = (different(several.where("NOT large")).repartition("anchor").sortWithinPartitions("anchor")
+    wanted = contents.join(several, "anchor").groupBy(F.col("one.doc_id").alias("doc_id")).agg(F.collect_list(F.struct(
+        "anchor", "content", F.col("one.start").alias("start"), "size", "large")).alias("wanted"))
+    different = df.select("doc_id", "text").join(wanted, "doc_id").select("text", "wanted").mapInArrow(
+        _cut, "anchor bigint, content bigint, region binary, large boolean")
+    any_large = not several.where("large").isEmpty()
+    if any_large:
+        different = different.checkpoint()
+    indexed = (different.where("NOT large").select("anchor", "content", "region").repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(_index, StructType([StructField("anchor", LongType()), StructField("content", LongType()),
                                                StructField("spans", _SPANS)])))
-    large = several.where("large")
-    if not large.isEmpty():
-        indexed = indexed.unionByName(_counted(different(large).checkpoint()))
-    size = F.length("region").cast("long")
-    whole = F.when((F.col("n") > 1) & (size >= LENGTH), F.array(F.struct(F.lit(0).cast("long").alias("start"), size.alias("end"))))
-    spans = regions.join(contents.select("anchor", "content", "n"), ["anchor", "content"]).join(
-        indexed, ["anchor", "content"], "left").select("doc_id", "start", F.coalesce(whole, "spans").alias("spans"))
-    return spans.select("doc_id", "start", F.explode("spans").alias("s")).groupBy("doc_id").agg(F.collect_set(F.struct(
-        (F.col("start") + F.col("s.start")).alias("start"), (F.col("start") + F.col("s.end")).alias("end"))).alias("spans"))
+    if any_large:
+        indexed = indexed.unionByName(_counted(different.where("large").select("anchor", "content", "region")))
+    whole = contents.where((F.col("n") > 1) & (F.col("size") >= LENGTH)).select(
+        "anchor", "content", F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end"))).alias("spans"))
+    repeated = whole.unionByName(indexed.where(F.size("spans") > 0)).checkpoint()
+    return found.join(repeated, ["anchor", "content"]).select("doc_id", "start", F.explode("spans").alias("s")).groupBy("doc_id").agg(
+        F.collect_set(F.struct((F.col("start") + F.col("s.start")).alias("start"), (F.col("start") + F.col("s.end")).alias("end"))).alias("spans"))
 
 
 def remove_repeats(df: DataFrame) -> DataFrame:
@@ -222,7 +235,7 @@ def remove_repeats(df: DataFrame) -> DataFrame:
     ``kept``, the bytes that are left of each text."""
     def cut(part: pa.RecordBatch) -> list[pa.Array]:
         data, bounds = utf8(part.column(part.schema.get_field_index("text")))
-        lists = part.column(part.schema.get_field_index("spans")).to_pylist()
+        lists = part.column(part.schema.get_field_index(_FOUND)).to_pylist()
         change = np.zeros(len(data) + 1, np.int64)
         for row, spans in zip(bounds, lists):
             for s in spans or ():
@@ -236,5 +249,5 @@ def remove_repeats(df: DataFrame) -> DataFrame:
         return [pa.array(np.diff(bounds)), *(pa.array(np.diff(count(m))) for m in (removed, starts)),
                 binary(data[~removed], count(~removed))]
 
-    return add_columns(df.join(repeated_spans(df), "doc_id", "left"), "text", StructType(
-        [StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")] + [StructField("kept", BinaryType())]), cut).drop("spans")
+    return add_columns(df.join(repeated_spans(df).withColumnRenamed("spans", _FOUND), "doc_id", "left"), "text", StructType(
+        [StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")] + [StructField("kept", BinaryType())]), cut).drop(_FOUND)

@@ -171,7 +171,7 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, indexed):
     texts = [noise(300) + passage + noise(50), passage[100:] + noise(500), "xy" * 500, passage[:399], None, "", noise(900), passage]
     data = [(t or "").encode() for t in texts]
     seen = Counter(t[k:k + 400] for t in data for k in range(len(t) - 399))
-    for r in repeats.remove_repeats(table(spark, texts).select("doc_id", "text")).collect():
+    for r in repeats.remove_repeats(table(spark, texts).withColumnRenamed("N_Tokens", "spans")).collect():
         text = data[r.doc_id]
         gone = {k + j for k in range(len(text) - 399) if seen[text[k:k + 400]] > 1 for j in range(400)}
         assert bytes(r.kept) == bytes(b for k, b in enumerate(text) if k not in gone) and r.n_removed == len(gone)
@@ -193,7 +193,7 @@ def test_a_passage_quoted_everywhere_is_not_indexed_at_once(spark, monkeypatch):
 
     monkeypatch.setattr(repeats, "_index", bounded)
     seen = Counter(hash(t[k:k + 400]) for t in texts for k in range(len(t) - 399))
-    for r in repeats.remove_repeats(table(spark, texts).select("doc_id", "text")).collect():
+    for r in repeats.remove_repeats(table(spark, texts).withColumnRenamed("N_Tokens", "spans")).collect():
         text = texts[r.doc_id]
         starts = [k for k in range(len(text) - 399) if seen[hash(text[k:k + 400])] > 1]
         assert bytes(r.kept).decode() == text[:starts[0]] + text[starts[-1] + 400:]

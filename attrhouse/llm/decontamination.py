@@ -5,7 +5,8 @@ turns a question into its template.  Windows of five template words of documents
 and items meet in a hash join.  Where a window begins with a placeholder, the
 value behind it is kept: in a re-parameterised copy each value of the item is
 replaced by one and the same new value wherever it stands, so a passage counts
-only if its values are consistent in that sense.  A document is contaminated by
+only if its values are consistent in that sense.  A window of nothing but placeholders
+says nothing about its question, so there the values themselves must be equal.  A document is contaminated by
 an item if at least ``MIN_SHARE`` of the item's windows are found in it.
 
 Edge cases: null and empty texts contain nothing; items of fewer than five words
@@ -44,10 +45,12 @@ def _windows(df: DataFrame, key: str) -> DataFrame:
     words = lambda text: F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")
     hashes = "transform(template, w -> xxhash64(w))"
     window = ", ".join(f"hashes[i + {k}]" for k in range(WINDOW))
+    values = ", ".join(f"words[i + {k}]" for k in range(WINDOW))
+    only_values = " AND ".join(f"contains(template[i + {k}], '#')" for k in range(WINDOW))
     return (df.where("text IS NOT NULL").select(key, words(F.col("text")).alias("words"), words(_template(F.col("text"))).alias("template"))
             .where(F.size("template") >= WINDOW).withColumn("hashes", F.expr(hashes))
             .select(key, F.explode(F.expr(
-                f"transform(sequence(0, size(hashes) - {WINDOW}), i -> struct(i as at, xxhash64({window}) as window, "
+                f"transform(sequence(0, size(hashes) - {WINDOW}), i -> struct(i as at, if({only_values}, xxhash64({values}), xxhash64({window})) as window, "
                 "if(contains(template[i], '#'), words[i], null) as slot))")).alias("w")).select(key, "w.*"))
 
 

@@ -5,7 +5,8 @@ the other.  Each line then has a variant with one word deleted that equals a
 variant of the other line (or the other line itself), so near copies meet in an
 equality join of hashed variants instead of a comparison of all pairs.  Met pairs
 are verified word by word.  A line stays if it is the earliest, by ``doc_id`` and
-then line number, of its copies and near copies.
+then line number, of its copies and near copies.  Near copies can form a chain in which
+only neighbours are near; it counts as one group, and its earliest line stays for all.
 
 Writing out the variants of every line would multiply the data, so lines without
 any possible partner are left out first: a single edit leaves the first or the
@@ -81,7 +82,7 @@ def _within_one_word(a: str, b: str) -> Column:
 
 
 def _near_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """For each distinct line with an earlier near copy, the earliest one's place."""
+    """For each distinct line with an earlier near copy, the place of its group's earliest line."""
     halves = _halves(lines)
     shared = halves.groupBy("half").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a <> b")
     sides = halves.join(shared.select("half"), "half").groupBy("line_hash").agg(
@@ -99,8 +100,14 @@ def _near_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     pairs = members.join(earliest, "key").select("line_hash", "place", F.when(
         F.col("whole"), F.col("any")).otherwise(F.col("of_whole")).alias("kept")).where("kept < place").distinct()
     texts = candidates.select("place", F.split("line", " ").alias("words"))
-    return (pairs.join(texts, "place").join(texts.select(F.col("place").alias("kept"), F.col("words").alias("others")), "kept")
-            .where(_within_one_word("words", "others")).groupBy("line_hash").agg(F.min("kept").alias("near")))
+    near = (pairs.join(texts, "place").join(texts.select(F.col("place").alias("kept"), F.col("words").alias("others")), "kept")
+            .where(_within_one_word("words", "others")).groupBy("line_hash", "place").agg(F.min("kept").alias("near"))).checkpoint()
+    while True:  # each round doubles how far a line has followed its chain
+        further = near.select(F.col("place").alias("near"), F.col("near").alias("next"))
+        near = near.join(further, "near", "left").select("line_hash", "place", F.coalesce("next", "near").alias("near"), "next").checkpoint()
+        if near.where("next IS NOT NULL").isEmpty():
+            return near.select("line_hash", "near")
+        near = near.drop("next")
 
 
 def repeated_lines(df: DataFrame) -> DataFrame:

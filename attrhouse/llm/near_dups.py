@@ -14,6 +14,10 @@ that meets most others in its buckets: among copies of one original, which can b
 less alike than ``MIN_SIMILARITY`` among themselves, that is the original.  Only
 pairs that agree in ``MIN_AGREEING`` of all registers are compared here.
 
+Weights part texts of which one repeats a passage many times from those that have it
+once.  Links are defined on distinct shingles, so a second set of registers and bands
+gives every shingle the weight 1, and the comparison of registers uses that set.
+
 Buckets whose documents are then still in different groups are searched exactly.
 Two sets of which a given part is shared have a shingle in common among the rarest
 few of both, so documents meet by their rare shingles, and a passage or form that
@@ -88,13 +92,13 @@ def signatures(df: DataFrame, text: str = "text") -> DataFrame:
     without words, and ``registers``, one byte of each register."""
     def compute(part: pa.RecordBatch) -> list[pa.Array]:
         row, shingle, weight = _shingles(*utf8(part.column(part.schema.get_field_index(text))))
-        holders = _signatures(row, shingle, weight, part.num_rows)
-        held = holders.reshape(-1, BANDS, BAND_REGISTERS)
-        bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), held.shape[:2])
+        weighted, holders = (_signatures(row, shingle, w, part.num_rows) for w in (weight, np.ones_like(weight)))
+        held = np.concatenate([weighted, holders], 1).reshape(-1, 2 * BANDS, BAND_REGISTERS)
+        bands = np.broadcast_to(np.arange(2 * BANDS, dtype=np.uint64), held.shape[:2])
         for k in range(BAND_REGISTERS):
             bands = mix(bands * np.uint64(_BASE) + held[:, :, k])
         empty = np.bincount(row, minlength=part.num_rows) == 0
-        offsets = pa.array(np.arange(part.num_rows + 1) * BANDS, pa.int32(), mask=np.append(empty, False))
+        offsets = pa.array(np.arange(part.num_rows + 1) * 2 * BANDS, pa.int32(), mask=np.append(empty, False))
         return [pa.ListArray.from_arrays(offsets, pa.array(bands.view(np.int64).ravel())),
                 binary(holders.astype(np.uint8).ravel(), np.arange(part.num_rows + 1) * REGISTERS)]
 

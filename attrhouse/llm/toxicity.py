@@ -29,8 +29,6 @@ from attrhouse.llm.batches import add_columns
 
 #: Labelled texts that the evidence is learned from, at most.
 LABELLED_ROWS = 20_000
-#: Words and word beginnings that are remembered as evidence, the strongest first.
-EVIDENCE = 50_000
 #: Characters that are used in place of letters.
 LOOKS_LIKE = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a",
               "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
@@ -180,7 +178,7 @@ def fit(df: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> Scorer:
         return scorer
     weight = F.log((F.col("toxic") + 0.1) / totals.toxic) - F.log((F.col("clean") + 0.1) / totals.clean)
     strong = sums.where("clue <> '' AND toxic >= 4").withColumn("weight", weight).where("weight > 2")
-    scorer.evidence = {r.clue: r.weight for r in strong.orderBy(F.desc("weight"), "clue").limit(EVIDENCE).collect()}
+    scorer.evidence = {r.clue: r.weight for r in strong.collect()}  # as many as the labelled texts hold
     scorer.cache = {}
 
     weighed = _weights(known.where("held").select("text", "toxic"), scorer).toPandas().sort_values(["weight", "toxic"])

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import struct
+import time
 from collections import Counter
 
 import pytest
@@ -116,6 +117,73 @@ def test_personal_data_matches_the_formats(spark):
     assert got[2].spans == "" and got[3].n_card == 0
 
 
+def test_long_texts_full_of_addresses_and_words_without_end_are_read_in_seconds(spark):
+    texts = ["10.0.0.1 password: hunter " * 100_000, "1.2.3.4"]
+    begin = time.time()
+    got = {r.doc_id: r for r in pii.span_report(table(spark, texts)).collect()}
+    assert got[0].n_ip == 100_000 and got[1].spans == "ip:0:7"
+    model = toxicity.CharacterModel.from_counts({"  a": 3, " ab": 2, "aba": 4, "bab": 4, "ab ": 1})
+    assert set(model.restore("4b" * 200_000)) == {"a", "b"}
+    assert time.time() - begin < 120
+
+
+def test_a_chain_of_near_lines_is_one_group_that_its_earliest_line_stands_for(spark):
+    line = "one two three four five six seven"
+    chain = [line]
+    for word, new in (("one", "1"), ("three", "3"), ("five", "5"), ("seven", "7")):
+        chain.append(chain[-1].replace(word, new))
+    got = {r.doc_id: r.kept_doc_id for r in line_dedup.repeated_lines(table(spark, chain)).collect()}
+    assert got == {1: 0, 2: 0, 3: 0, 4: 0}
+
+
+def within_one_word(a, b):
+    """Whether one word replaced, added or left out turns one line into the other, by trying every place."""
+    a, b = sorted((a.split(" "), b.split(" ")), key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) <= 1
+    return len(b) == len(a) + 1 and any(b[:k] + b[k + 1:] == a for k in range(len(b)))
+
+
+def test_removed_lines_match_a_comparison_of_all_lines(spark):
+    pick = random.Random(21)
+    lines = [" ".join(pick.choices("abcd", k=pick.randint(4, 8))) for _ in range(250)]
+    long = [len(line.split(" ")) >= line_dedup.MIN_WORDS for line in lines]
+    repeated = {k for k in range(len(lines)) if any(
+        lines[j] == lines[k] or long[j] and long[k] and within_one_word(lines[j], lines[k]) for j in range(k))}
+    got = line_dedup.repeated_lines(table(spark, lines)).collect()
+    assert {r.doc_id for r in got} == repeated and not repeated & {r.kept_doc_id for r in got}
+
+
+def test_items_made_of_numbers_are_found_by_their_values(spark):
+    items = spark.createDataFrame([(1, "3 5 7 11 13 17 19"), (2, "3 5 7 11 13 17 19 are the first odd primes in order")], "item_id bigint, text string")
+    texts = ["1 2 4 8 16 32 64", "see 3 5 7 11 13 17 19", "9 5 7 11 13 17 19 are the first odd primes in order"]
+    assert {(r.doc_id, r.item_id) for r in decontamination.contaminated(table(spark, texts), items).collect()} == {(1, 1), (2, 2)}
+
+
+def test_a_text_that_repeats_a_line_is_still_a_near_copy(spark):
+    pick = random.Random(22)
+    body = " ".join(f"w{pick.randrange(10 ** 6)}" for _ in range(200))
+    texts = [body, body + "\n" + "\n".join(["ten words that this text says again and again here"] * 50), "other " + " ".join(f"v{k}" for k in range(90))]
+    assert {r.doc_id: r.class_id for r in near_dups.near_duplicate_groups(table(spark, texts)).collect()} == {0: 0, 1: 0, 2: 2}
+
+
+def test_groups_match_a_comparison_of_all_pairs(spark):
+    pick = random.Random(23)
+    texts = []
+    for _ in range(25):
+        body = pick.choices([f"w{k}" for k in range(3000)], k=pick.randint(40, 200))
+        for _ in range(pick.randint(1, 5)):
+            copy = [w if pick.random() > 0.012 else "new" for w in body]
+            texts.append(" ".join(copy + pick.choice([[], body[:20] * 6])))
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    root = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                root = [min(root[a], root[b]) if r in (root[a], root[b]) else r for r in root]
+    assert {r.doc_id: r.class_id for r in near_dups.near_duplicate_groups(table(spark, texts)).collect()} == dict(enumerate(root))
+
+
 def test_copies_and_near_copies_share_a_class(spark):
     pick = random.Random(1)
     words = [f"w{k}" for k in range(500)]

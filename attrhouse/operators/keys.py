@@ -90,19 +90,20 @@ def surrogate_keys(frames: list[DataFrame], id_col: str = "id") -> DataFrame:
     return dense_keys(union_raw_ids(frames, id_col, fail_on_null=True))
 
 
-def new_keys(stored: DataFrame, frames: list[DataFrame], id_col: str = "id") -> DataFrame:
+def new_keys(stored: DataFrame, frames: list[DataFrame], id_col: str = "id", given_out: int = 0) -> DataFrame:
     """Keys for the raw ids that a stored key map lacks: each gets the largest stored
-    key plus its position among the new ids in text order."""
+    key plus its position among the new ids in text order.  ``given_out`` is the largest
+    key that the map ever held, if keys have been taken out of it."""
     new_ids = union_raw_ids(frames, id_col, fail_on_null=True).join(
         stored.select(F.col(RAW).cast("string").alias(RAW)), RAW, "left_anti")
     top = stored.agg(F.max(KEY)).first()[0] or 0
-    return dense_keys(new_ids, start_after=int(top))
+    return dense_keys(new_ids, start_after=max(int(top), given_out))
 
 
-def extend_keys(stored: DataFrame, frames: list[DataFrame], id_col: str = "id") -> DataFrame:
+def extend_keys(stored: DataFrame, frames: list[DataFrame], id_col: str = "id", given_out: int = 0) -> DataFrame:
     """Stored key map, its pairs unchanged, plus keys for raw ids it lacks."""
     stored = stored.select(F.col(RAW).cast("string").alias(RAW), F.col(KEY).cast("long").alias(KEY))
-    return stored.unionByName(new_keys(stored, frames, id_col))
+    return stored.unionByName(new_keys(stored, frames, id_col, given_out))
 
 
 def attach_keys(df: DataFrame, keys: DataFrame, id_col: str = "id", key_col: str = KEY) -> DataFrame:

@@ -15,7 +15,6 @@ Tables written (Parquet, under an output folder):
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,11 +24,11 @@ from attrhouse.model import (
     LOAD_LOG_SCHEMA, MONTHLY_SCHEMA, MONTHLY_TARGET, conform,
 )
 from attrhouse.operators import catalog
-from attrhouse.operators.keys import new_keys
+from attrhouse.operators.keys import extend_keys, new_keys
 from attrhouse.plans.common import (
     RUN_TIME, Inputs, client_keys, daily_facts, load_inputs, monthly_facts, slice_rows, target_of,
 )
-from attrhouse.sources import snapshots
+from attrhouse.sources import files, snapshots
 from attrhouse.sources.sinks import (
     append_table, file_layout, overwrite_table, read_stored, table_exists, upsert_partitions, work_root,
 )
@@ -89,7 +88,7 @@ def build_tables(spark: SparkSession, data_dir: str, out_root: str, run_time: st
 
 
 def write_tables(inputs: Inputs, out_root: str, run_time: str = RUN_TIME, counts: dict[str, int] | None = None,
-                 log: DataFrame | None = None) -> dict[str, str]:
+                 log: DataFrame | None = None, keys: DataFrame | None = None) -> dict[str, str]:
     """Writes the five warehouse tables and the key map.
 
     The registry is validated before any source is read; the key map is
@@ -97,9 +96,10 @@ def write_tables(inputs: Inputs, out_root: str, run_time: str = RUN_TIME, counts
     job with nothing written.  Writes are full overwrites of deterministic
     results, so a rerun gives identical tables.  When ``counts`` is given,
     it receives the rows written per table, observed during the writes.
-    ``log`` replaces the log rows, for loads in which slices can fail.
+    ``log`` replaces the log rows, for loads in which slices can fail; ``keys`` is a
+    key map to use instead of a new numbering.
     """
-    keys = client_keys(inputs)
+    keys = client_keys(inputs) if keys is None else keys
     paths = {name: os.path.join(out_root, name) for name in
              ("dim_sources", "dim_attributes", MONTHLY_TARGET, DAILY_TARGET, "load_log", "client_key_map")}
     written = {
@@ -134,14 +134,19 @@ def read_warehouse(spark: SparkSession, paths: dict[str, str]) -> dict[str, Data
     return out
 
 
-def publish_load(inputs: Inputs, root: str, run_time: str = RUN_TIME) -> snapshots.Version:
+def publish_load(inputs: Inputs, root: str, run_time: str = RUN_TIME, keys: DataFrame | None = None) -> snapshots.Version:
     """Builds all tables and makes them the current version under ``root`` together.
 
     Readers keep the version they began with; until everything is written, and
-    for good if the load stops, new readers get the version before."""
+    for good if the load stops, new readers get the version before.  Clients keep the keys
+    of the version before; the first load can be given a key map to begin with."""
     based_on = snapshots.read_version(inputs.spark, root)
-    folder = f"loads/{uuid.uuid4().hex}"
-    paths = write_tables(inputs, f"{root}/{folder}", run_time)
+    if "client_key_map" in based_on.parts:
+        keys = read_stored(inputs.spark, f"{root}/{based_on.parts['client_key_map']}", KEY_MAP_SCHEMA)
+    if keys is not None:
+        keys = extend_keys(keys, inputs.all_wide(), given_out=based_on.given_out.get("client_id", 0))
+    folder = files.new_folder(f"{root}/loads").removeprefix(f"{root}/")
+    paths = write_tables(inputs, f"{root}/{folder}", run_time, keys=keys)
     return snapshots.publish(inputs.spark, root, based_on, {name: f"{folder}/{name}" for name in paths})
 
 

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Folders and files that this process has made; nothing else is ever removed.
+_made: set[str] = set()
+
 
 def file_system(spark: SparkSession, path: str):
     """The file system of a path, and the path as that system knows it."""
@@ -45,6 +48,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def new_folder(parent: str) -> str:
+    """The path of a new folder, which the caller is about to fill."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    _made.add(folder)
+    return folder
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Removes a folder or file if this process made it, or made a folder that it lies in.
+    Returns whether nothing is left at the path."""
+    parents = [path[:k] for k, c in enumerate(path) if c == "/"]
+    system, at = file_system(spark, path)
+    if _made.isdisjoint([path, *parents]):
+        return not system.exists(at)
+    return system.delete(at, True) or not system.exists(at)
+
+
 def write_new(spark: SparkSession, path: str, text: str) -> bool:
     """Writes a file that appears with its whole content or not at all.  Returns whether
     it is new: a file that is already there stays as it is."""
@@ -56,6 +76,7 @@ def write_new(spark: SparkSession, path: str, text: str) -> bool:
     finally:
         stream.close()
     if not system.exists(at) and system.rename(hidden, at):
+        _made.add(path)
         return True
     system.delete(hidden, False)
     return False

@@ -13,7 +13,6 @@ data are published together and a batch that is sent again is known.
 from __future__ import annotations
 
 import json
-import uuid
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -35,6 +34,8 @@ class Version:
     parts: dict[str, str] = field(default_factory=dict)
     #: Last batch taken in, by the name of its stream.
     batches: dict[str, int] = field(default_factory=dict)
+    #: Largest number ever given out, by the column it is for, so that none is given twice.
+    given_out: dict[str, int] = field(default_factory=dict)
 
 
 def _file(root: str, number: int) -> str:
@@ -53,10 +54,11 @@ def read_version(spark: SparkSession, root: str, number: int | None = None) -> V
 
 
 def publish(spark: SparkSession, root: str, based_on: Version, parts: dict[str, str],
-            batches: dict[str, int] | None = None) -> Version:
+            batches: dict[str, int] | None = None, given_out: dict[str, int] | None = None) -> Version:
     """Makes ``parts`` the next version after the one they were made from.  Fails if another
     writer has published since, as its changes would be lost."""
-    new = Version(based_on.number + 1, parts, batches if batches is not None else based_on.batches)
+    new = Version(based_on.number + 1, parts, batches if batches is not None else based_on.batches,
+                  given_out if given_out is not None else based_on.given_out)
     if not files.write_new(spark, _file(root, new.number), json.dumps(new.__dict__)):
         raise RuntimeError(f"version {new.number} of {root} was published by another writer")
     return new
@@ -69,11 +71,26 @@ def read_parts(spark: SparkSession, root: str, version: Version, schema: T.Struc
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
+def remove_replaced(spark: SparkSession, root: str) -> list[str]:
+    """Removes what only earlier versions name, and those versions, so that their rows cannot
+    be read again.  Only folders that this process wrote are removed; returns the others,
+    for whoever looks after the storage."""
+    current = read_version(spark, root)
+    left: dict[str, None] = {}
+    for number in numbers(spark, root)[:-1]:
+        replaced = [f"{root}/{f}" for f in read_version(spark, root, number).parts.values() if f not in current.parts.values()]
+        kept = [folder for folder in replaced if not files.remove_own(spark, folder)]
+        if not kept:
+            files.remove_own(spark, _file(root, number))
+        left.update(dict.fromkeys(kept))
+    return list(left)
+
+
 def write_parts(df: DataFrame, root: str, schema: T.StructType, partition_by: str,
                 sort_by: tuple[str, ...] = ()) -> dict[str, str]:
     """Writes the rows to a new folder with a part for each value of ``partition_by``;
     returns the parts, which no reader sees before they are published."""
-    folder = f"data/{uuid.uuid4().hex}"
+    folder = files.new_folder(f"{root}/data").removeprefix(f"{root}/")
     rows = conform(df, schema).withColumn(_PART, F.col(partition_by).cast("string"))
     # rows of one part meet in few tasks, so few files are written for it
     (rows.hint("rebalance", _PART).sortWithinPartitions(_PART, *sort_by)

@@ -30,10 +30,12 @@ MIN_WORDS = 5
 
 def _lines(df: DataFrame) -> DataFrame:
     """Rows (doc_id, line_no, line, line_hash, n_words) of all lines that are not blank."""
-    blanks = F.length("line") - F.length(F.replace("line", F.lit(" ")))
+    blanks = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    # most lines begin with a visible ASCII character; only the others are searched for one
+    visible = (F.col("line") >= "!") & (F.col("line") < "\x7f") | F.col("line").rlike(r"[^\s\p{Z}]")
     return (df.where("doc_id IS NOT NULL AND text IS NOT NULL")
             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.col("line").rlike(r"[^\s\p{Z}]")).withColumn("n_words", blanks + 1)
+            .where(visible).withColumn("n_words", blanks + 1)
             .withColumn("line_hash", F.xxhash64("line")))
 
 
@@ -41,14 +43,16 @@ def _halves(lines: DataFrame) -> DataFrame:
     """Hashes of the first and last half of each line, as its partners of equal
     length or one word more or less would cut them."""
     def cut(words: str, sign: int) -> Column:
-        return F.expr(f"substring_index(line, ' ', {sign} * ({words}))")
-
-    parts = []
-    for words in ("cast(floor(n_words / 2) as int)", "cast(floor((n_words - 1) / 2) as int)"):
-        for sign in (1, -1):
-            parts.append(F.struct(F.xxhash64(cut(words, sign), F.expr(words), F.lit(sign)).alias("half"),
-                                  F.lit(sign == 1).alias("is_head")))
-    return lines.select("line_hash", F.explode(F.array_distinct(F.array(*parts))).alias("part")).select("line_hash", "part.*")
+        return F.expr(f"substring_index(line, ' ', cast({sign} * ({words}) as int))")
+
+    def ends(words: str) -> list[Column]:
+        return [F.struct(F.xxhash64(cut(words, sign), F.expr(words), F.lit(sign)).alias("half"), F.lit(sign == 1).alias("is_head"))
+                for sign in (1, -1)]
+
+    shorter = ends("(n_words - 1) div 2")
+    # an odd number of words is cut at the same place for all partners
+    parts = F.when(F.col("n_words") % 2 == 1, F.array(*shorter)).otherwise(F.array(*shorter, *ends("n_words div 2")))
+    return lines.select("line_hash", F.explode(parts).alias("part")).select("line_hash", "part.*")
 
 
 def _variants(lines: DataFrame) -> DataFrame:

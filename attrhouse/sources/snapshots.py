@@ -92,9 +92,7 @@ def write_parts(df: DataFrame, root: str, schema: T.StructType, partition_by: st
     returns the parts, which no reader sees before they are published."""
     folder = files.new_folder(f"{root}/data").removeprefix(f"{root}/")
     rows = conform(df, schema).withColumn(_PART, F.col(partition_by).cast("string"))
-    # rows of one part meet in few tasks, so few files are written for it
-    (rows.hint("rebalance", _PART).sortWithinPartitions(_PART, *sort_by)
-     .write.partitionBy(_PART).parquet(f"{root}/{folder}"))
+    rows.sortWithinPartitions(_PART, *sort_by).write.partitionBy(_PART).parquet(f"{root}/{folder}")
     written = files.folder_names(df.sparkSession, f"{root}/{folder}")
     return {unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in written}
 

@@ -11,7 +11,7 @@ from attrhouse.model import DAILY_SCHEMA, HISTORY_SCHEMA, JOURNAL_SCHEMA, MONTHL
 from attrhouse.plans import history, loads, warehouse
 from attrhouse.plans.deliveries import load_delivery
 from attrhouse.sources import read_table, snapshots
-from attrhouse.sources.sinks import overwrite_table, read_stored, work_root
+from attrhouse.sources.sinks import file_layout, overwrite_table, read_stored, work_root
 from attrhouse.sources.slices import SliceError, find_slices, read_slices
 from attrhouse.streaming import loads as streaming
 from conftest import rows_of
@@ -103,6 +103,13 @@ def test_a_batch_sent_again_after_a_stop_gives_the_batch_result(spark, monkeypat
     assert values() == ["new"] and snapshots.read_version(spark, root).number == 2
 
 
+def test_facts_are_written_without_moving_them_again(spark):
+    rows = spark.createDataFrame([(2, 1, "2025-01-31"), (1, 2, "2025-01-31"), (1, 1, "2025-01-31")], "client_id int, attribute_id int, report_dt string")
+    laid_out = file_layout(rows.coalesce(1), "report_dt", warehouse.FACT_SORT)
+    assert "Exchange" not in laid_out._jdf.queryExecution().executedPlan().toString()
+    assert [(r.client_id, r.attribute_id) for r in laid_out.collect()] == [(1, 1), (1, 2), (2, 1)]
+
+
 def test_an_empty_month_leaves_no_old_rows(spark):
     root = work_root(spark, "test-months")
     rows = spark.createDataFrame([(1, 1, m, "v", 2, None, 1, None) for m in ("2025-01-31", "2025-02-28")], MONTHLY_SCHEMA)

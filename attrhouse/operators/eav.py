@@ -63,12 +63,12 @@ def monthly_eav(df: DataFrame, spec: SourceSpec, attribute_ids: dict[str, int],
     )
 
 
-def daily_eav(df: DataFrame, spec: SourceSpec, attribute_ids: dict[str, int]) -> DataFrame:
+def daily_eav(df: DataFrame, spec: SourceSpec, attribute_ids: dict[str, int], key_type: str = "int") -> DataFrame:
     """Daily layout from wide rows that carry ``client_id``; intervals copied."""
     keep = ["client_id", "row_actual_from", "row_actual_to", "row_update_dtime", "loading_id", "row_hash_val"]
     long = unpivot_to_ids(df, keep, spec, attribute_ids)
     return long.select(
-        F.col("client_id").cast("int").alias("client_id"),
+        F.col("client_id").cast(key_type).alias("client_id"),
         "attribute_id",
         "attribute_value",
         "row_actual_from",

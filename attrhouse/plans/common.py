@@ -97,7 +97,7 @@ def monthly_facts(inputs: Inputs, client_map: DataFrame, where=None, key_type: s
     return reduce(DataFrame.unionByName, parts) if parts else empty_frame(inputs.spark, MONTHLY_SCHEMA)
 
 
-def daily_facts(inputs: Inputs, client_map: DataFrame, where=None, winners_where=None) -> DataFrame:
+def daily_facts(inputs: Inputs, client_map: DataFrame, where=None, winners_where=None, key_type: str = "int") -> DataFrame:
     """Daily SCD2 rows of every daily source, intervals copied as delivered.
 
     ``where`` filters source rows before the winners are chosen (a slice
@@ -113,7 +113,7 @@ def daily_facts(inputs: Inputs, client_map: DataFrame, where=None, winners_where
         won = daily_winners(src)
         if winners_where is not None:
             won = won.where(winners_where)
-        parts.append(eav.daily_eav(keys.attach_keys(won, client_map), spec, ids))
+        parts.append(eav.daily_eav(keys.attach_keys(won, client_map), spec, ids, key_type))
     return reduce(DataFrame.unionByName, parts) if parts else empty_frame(inputs.spark, DAILY_SCHEMA)
 
 

@@ -14,6 +14,10 @@ from attrhouse.sources import files, snapshots
 from attrhouse.sources.sinks import overwrite_table, read_stored
 
 
+#: Up to so many erased keys (16 MB) are sent to every task, which spares moving the facts.
+SENT_KEYS = 1_000_000
+
+
 class Erasure(NamedTuple):
     #: One row per requested client: raw_client_id, had_key, monthly_rows, daily_rows.
     receipt: DataFrame
@@ -40,6 +44,8 @@ def erase_clients(spark: SparkSession, root: str, requests: DataFrame) -> Erasur
     asked = requests.select(F.col(RAW).cast("string").alias(RAW)).where(F.col(RAW).isNotNull()).distinct()
     asked = asked.join(key_map, RAW, "left").checkpoint()
     keys = asked.where(F.col(KEY).isNotNull()).select(KEY)
+    if (known := keys.count()) <= SENT_KEYS:
+        keys = F.broadcast(keys)
 
     def rows_of(table: str, name: str) -> DataFrame:
         return facts[table].select(KEY).join(keys, KEY).groupBy(KEY).agg(F.count(F.lit(1)).alias(name))
@@ -48,7 +54,7 @@ def erase_clients(spark: SparkSession, root: str, requests: DataFrame) -> Erasur
     receipt = (asked.join(rows_of(MONTHLY_TARGET, "monthly_rows"), KEY, "left").join(rows_of(DAILY_TARGET, "daily_rows"), KEY, "left")
                .select(RAW, F.col(KEY).isNotNull().alias("had_key"), F.coalesce("monthly_rows", F.lit(0)).alias("monthly_rows"),
                        F.coalesce("daily_rows", F.lit(0)).alias("daily_rows"))).checkpoint()
-    if not keys.isEmpty():
+    if known:
         folder = files.new_folder(f"{root}/erasures")
         write_monthly(facts[MONTHLY_TARGET].join(keys, KEY, "left_anti"), f"{folder}/{MONTHLY_TARGET}")
         write_daily(facts[DAILY_TARGET].join(keys, KEY, "left_anti"), f"{folder}/{DAILY_TARGET}")

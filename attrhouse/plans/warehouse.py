@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from attrhouse.model import (
     DAILY_SCHEMA, DAILY_STORED_SCHEMA, DAILY_TARGET, DIM_ATTRIBUTES_SCHEMA, DIM_SOURCES_SCHEMA, KEY_MAP_SCHEMA,
@@ -71,12 +73,17 @@ def load_log_rows(slices: DataFrame, inputs: Inputs, run_time: str = RUN_TIME, f
     )
 
 
+def _keyed_as(df: DataFrame, schema: T.StructType) -> T.StructType:
+    """The schema with client keys as wide as those of ``df``."""
+    return T.StructType([T.StructField("client_id", df.schema["client_id"].dataType, False) if f.name == "client_id" else f for f in schema])
+
+
 def write_monthly(df: DataFrame, path: str) -> int | None:
-    return overwrite_table(df, path, MONTHLY_SCHEMA, partition_by=MONTHLY_PARTITION, sort_by=FACT_SORT)
+    return overwrite_table(df, path, _keyed_as(df, MONTHLY_SCHEMA), partition_by=MONTHLY_PARTITION, sort_by=FACT_SORT)
 
 
 def write_daily(df: DataFrame, path: str) -> int | None:
-    return overwrite_table(with_start_month(df), path, DAILY_STORED_SCHEMA, partition_by=DAILY_PARTITION,
+    return overwrite_table(with_start_month(df), path, _keyed_as(df, DAILY_STORED_SCHEMA), partition_by=DAILY_PARTITION,
                            sort_by=FACT_SORT)
 
 
@@ -97,8 +104,10 @@ def write_tables(inputs: Inputs, out_root: str, run_time: str = RUN_TIME, counts
     results, so a rerun gives identical tables.  When ``counts`` is given,
     it receives the rows written per table, observed during the writes.
     ``log`` replaces the log rows, for loads in which slices can fail; ``keys`` is a
-    key map to use instead of a new numbering.
+    key map to use instead of a new numbering.  Its keys may have outgrown 32 bits, so the
+    facts then have 64-bit keys.
     """
+    key_type = "int" if keys is None else "bigint"
     keys = client_keys(inputs) if keys is None else keys
     paths = {name: os.path.join(out_root, name) for name in
              ("dim_sources", "dim_attributes", MONTHLY_TARGET, DAILY_TARGET, "load_log", "client_key_map")}
@@ -108,8 +117,8 @@ def write_tables(inputs: Inputs, out_root: str, run_time: str = RUN_TIME, counts
                                        paths["dim_sources"], DIM_SOURCES_SCHEMA),
         "dim_attributes": overwrite_table(catalog.dim_attributes(inputs.registry_df, run_time).coalesce(1),
                                           paths["dim_attributes"], DIM_ATTRIBUTES_SCHEMA),
-        MONTHLY_TARGET: write_monthly(monthly_facts(inputs, keys), paths[MONTHLY_TARGET]),
-        DAILY_TARGET: write_daily(daily_facts(inputs, keys), paths[DAILY_TARGET]),
+        MONTHLY_TARGET: write_monthly(monthly_facts(inputs, keys, key_type=key_type), paths[MONTHLY_TARGET]),
+        DAILY_TARGET: write_daily(daily_facts(inputs, keys, key_type=key_type), paths[DAILY_TARGET]),
         "load_log": overwrite_table((log if log is not None else load_log_rows(slice_rows(inputs), inputs, run_time)).coalesce(1),
                                     paths["load_log"], LOAD_LOG_SCHEMA),
     }
@@ -151,9 +160,16 @@ def publish_load(inputs: Inputs, root: str, run_time: str = RUN_TIME, keys: Data
 
 
 def read_published(spark: SparkSession, root: str, version: int | None = None) -> dict[str, DataFrame]:
-    """The five tables of one published version, by default the current one."""
+    """The five tables of one published version, by default the current one, with client keys
+    as wide as they are stored."""
     parts = snapshots.read_version(spark, root, version).parts
-    return read_warehouse(spark, {name: f"{root}/{folder}" for name, folder in parts.items()})
+    schemas = dict(WAREHOUSE_SCHEMAS)
+    for name in (MONTHLY_TARGET, DAILY_TARGET):
+        try:
+            schemas[name] = _keyed_as(spark.read.parquet(f"{root}/{parts[name]}"), schemas[name])
+        except AnalysisException:  # a table without rows has no files
+            pass
+    return {name: read_stored(spark, f"{root}/{parts[name]}", schema) for name, schema in schemas.items()}
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,15 @@ def asked(spark, *ids):
     return spark.createDataFrame([(i,) for i in ids], "raw_client_id string")
 
 
+def test_clients_with_keys_beyond_32_bits_are_loaded_and_erased(spark):
+    root, high = work_root(spark, "test-erase"), 3_000_000_000
+    keys = spark.createDataFrame([("1", high), ("2", high + 1)], KEY_MAP_SCHEMA)
+    publish_load(small_inputs(spark, ["1", "2"]), root, keys=keys)
+    assert rows_of(erasure.erase_clients(spark, root, asked(spark, "2")).receipt) == [("2", True, 2, 1)]
+    for name in ("client_monthly_attrs_scd1", "client_daily_attrs_scd2"):
+        assert {r.client_id for r in read_published(spark, root)[name].collect()} == {high}
+
+
 def test_erased_clients_leave_no_file_and_their_keys_stay_unused(spark):
     root = work_root(spark, "test-erase")
     publish_load(small_inputs(spark, ["1", "01", "9"]), root)

@@ -8,6 +8,9 @@ version in which only those partitions are new.  Because the merge keeps the
 greatest row whatever arrived first, the result does not depend on batch
 boundaries or arrival order.  Nothing is deleted: a merge that stops half-way
 leaves the version before it, and the batch is merged again on a restart.
+
+Every merge writes the partitions it touches anew, so by default one batch takes all
+files that wait: the cost of a run then follows its input, not the number of files.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import json
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,7 +53,7 @@ def _stored_schema(schema: T.StructType, partition: str | None) -> T.StructType:
     return T.StructType(fields)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table of the data folder as a file stream (schema from the table itself).
 
     A table stored as a folder of part files is streamed from that folder,
@@ -59,7 +62,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """
     path = table_path(data_dir, name)
     schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if os.path.basename(path) in files.file_names(spark, data_dir):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
     return reader.parquet(path)
@@ -71,8 +76,11 @@ def stream_name(spark: SparkSession, checkpoint: str) -> str:
 
 
 def merge_winners(batch: DataFrame, root: str, key: tuple[str, ...], order: tuple[str, ...], partition: str,
-                  schema: T.StructType, stream: str, batch_id: int) -> None:
-    """Merge ``batch`` into the versioned table at ``root``: per key the greatest row by ``order`` wins.
+                  schema: T.StructType, stream: str, batch_id: int, touched: set[str] | None = None) -> None:
+    """Merge ``batch``, one row per key, into the versioned table at ``root``: per key the greatest row by ``order`` wins.
+
+    Only rows of partitions that are already stored need the comparison; a batch of new ones
+    is written as it is.  ``touched`` names the partitions of the batch, if the caller knows them.
 
     The version notes the batch, so a batch that the stream sends again after a stop is
     left out if it was published, and merged as new if it was not."""
@@ -80,11 +88,13 @@ def merge_winners(batch: DataFrame, root: str, key: tuple[str, ...], order: tupl
     version = snapshots.read_version(spark, root)
     if batch_id <= version.batches.get(stream, -1):
         return
-    batch = batch.select(*schema.fieldNames()).checkpoint(eager=True)
-    touched = {r[0] for r in batch.select(partition).distinct().collect()}
-    stored = snapshots.read_parts(spark, root, version, schema, touched)
-    snapshots.replace_parts(dedup.keep_last(stored.unionByName(batch), key, order), root, schema, partition, touched,
-                            ("attribute_id", "raw_client_id"), version.batches | {stream: batch_id})
+    batch = batch.select(*schema.fieldNames())
+    if touched is None:
+        touched = {r[0] for r in batch.select(partition).distinct().collect()}
+    if not touched.isdisjoint(version.parts):
+        batch = dedup.keep_last(snapshots.read_parts(spark, root, version, schema, touched).unionByName(batch), key, order)
+    snapshots.replace_parts(batch, root, schema, partition, touched, ("raw_client_id", "attribute_id"),
+                            version.batches | {stream: batch_id})
 
 
 def _with_digest(df: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
@@ -96,29 +106,35 @@ def _run(query_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _stream_source(spark: SparkSession, data_dir: str, spec: SourceSpec, files_per_batch: int, checkpoint: str, root: str,
-                   reshape: Callable[[DataFrame], DataFrame], schema: T.StructType, partition: str) -> None:
+def _stream_source(spark: SparkSession, data_dir: str, spec: SourceSpec, files_per_batch: int | None, checkpoint: str, root: str,
+                   reshape: Callable[[DataFrame], DataFrame], schema: T.StructType, partition: str, part: Column) -> None:
     """Streams one wide source into the versioned table at ``root``.  The winners of a
-    batch are chosen among its wide rows, so only they are reshaped and merged."""
+    batch are chosen among its wide rows, so only they are reshaped and merged.  ``part`` is
+    the partition of a wide row; it follows from the key."""
     period, order = (dedup.MONTHLY_KEY, dedup.MONTHLY_WINNER) if spec.is_monthly else (dedup.DAILY_KEY, dedup.DAILY_WINNER)
     key = ("raw_client_id", "attribute_id", *period[1:], *({partition} - set(period)))
     stored_order = (*("row_loading_id" if c == "loading_id" else c for c in order), DIGEST)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         won = dedup.keep_last(_with_digest(batch, spec.attribute_columns), period, (*order, DIGEST))
-        merge_winners(reshape(won), root, key, stored_order, partition, schema, stream_name(spark, checkpoint), batch_id)
+        touched = {r[0] for r in batch.select(part).distinct().collect()}
+        merge_winners(reshape(won).withColumn(partition, part), root, key, stored_order, partition, schema,
+                      stream_name(spark, checkpoint), batch_id, touched)
 
     _run(stream_table(spark, data_dir, spec.source_name, files_per_batch).writeStream.foreachBatch(merge), checkpoint)
 
 
-def stream_monthly_scd1(spark: SparkSession, data_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream both monthly sources into an SCD1 table keyed by raw id, attribute and month."""
+def stream_monthly_scd1(spark: SparkSession, data_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream both monthly sources into an SCD1 table keyed by raw id, attribute and month.
+
+    Each source has partitions of its own, so a batch never rewrites rows of the other."""
     registry = read_registry(spark, data_dir)
     ids, table = registry.attribute_ids(), f"{root}/client_monthly_attrs_scd1"
-    schema = _stored_schema(RAW_MONTHLY_SCHEMA, None)
+    schema = _stored_schema(RAW_MONTHLY_SCHEMA, "source_month")
     for spec in registry.monthly:
         _stream_source(spark, data_dir, spec, files_per_batch, f"{root}/_stream_monthly/{spec.source_name}", table,
-                       lambda won, spec=spec: _raw_monthly(won, spec, ids), schema, "report_dt")
+                       lambda won, spec=spec: _raw_monthly(won, spec, ids), schema, "source_month",
+                       F.concat_ws("-", F.lit(spec.source_id), F.col("report_dt")))
     return snapshots.read_parts(spark, table, snapshots.read_version(spark, table), schema).select(*RAW_MONTHLY_SCHEMA.fieldNames())
 
 
@@ -131,14 +147,14 @@ def _raw_monthly(s: DataFrame, spec: SourceSpec, ids: dict[str, int]) -> DataFra
         F.col("loading_id").cast("long").alias("row_loading_id"), "row_hash_val", DIGEST)
 
 
-def stream_daily_scd2(spark: SparkSession, data_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_daily_scd2(spark: SparkSession, data_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the daily source into an SCD2 table keyed by raw id, attribute and interval start."""
     registry = read_registry(spark, data_dir)
     ids, table = registry.attribute_ids(), f"{root}/client_daily_attrs_scd2"
     schema = _stored_schema(RAW_DAILY_SCHEMA, "start_month")
     for spec in registry.daily:
         _stream_source(spark, data_dir, spec, files_per_batch, f"{root}/_stream_daily/{spec.source_name}", table,
-                       lambda won, spec=spec: _raw_daily(won, spec, ids), schema, "start_month")
+                       lambda won, spec=spec: _raw_daily(won, spec, ids), schema, "start_month", F.substring("row_actual_from", 1, 7))
     return snapshots.read_parts(spark, table, snapshots.read_version(spark, table), schema).select(*RAW_DAILY_SCHEMA.fieldNames())
 
 
@@ -148,8 +164,7 @@ def _raw_daily(s: DataFrame, spec: SourceSpec, ids: dict[str, int]) -> DataFrame
     return long.select(
         F.col("id").cast("string").alias("raw_client_id"), "attribute_id", "attribute_value",
         "row_actual_from", "row_actual_to", F.lit(spec.source_id).cast("int").alias("source_id"),
-        "row_update_dtime", F.col("loading_id").cast("long").alias("row_loading_id"), "row_hash_val", DIGEST,
-        F.substring("row_actual_from", 1, 7).alias("start_month"))
+        "row_update_dtime", F.col("loading_id").cast("long").alias("row_loading_id"), "row_hash_val", DIGEST)
 
 
 REQUEST_SCHEMA = T.StructType([
@@ -159,7 +174,7 @@ REQUEST_SCHEMA = T.StructType([
 ])
 
 
-def stream_history_changes(spark: SparkSession, data_dir: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_history_changes(spark: SparkSession, data_dir: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep the attribute history current while change requests stream in.
 
     Each batch is stored in the request log under its batch id (a replayed

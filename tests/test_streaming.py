@@ -6,7 +6,7 @@ import tempfile
 
 from attrhouse.plans import history as history_jobs
 from attrhouse.streaming import loads as streaming
-from attrhouse.sources import read_table
+from attrhouse.sources import read_table, snapshots
 from conftest import rows_of
 
 
@@ -49,3 +49,15 @@ def test_daily_stream_in_batches_equals_one_batch(spark, sf001):
     root = tempfile.mkdtemp(prefix="stream-out-")
     got = streaming.stream_daily_scd2(spark, data, root, files_per_batch=1)
     assert rows_of(got) == rows_of(streaming.streaming_daily_scd2(spark, sf001))
+
+
+def test_a_run_takes_all_waiting_files_in_one_merge_per_source(spark, sf001):
+    data = split_copy(spark, sf001, ["credit_cards_info", "deb_cards_info"], 3, "loading_id")
+    root = tempfile.mkdtemp(prefix="stream-out-")
+    got = streaming.stream_monthly_scd1(spark, data, root)
+    table = f"{root}/client_monthly_attrs_scd1"
+    assert len(snapshots.numbers(spark, table)) == 2
+    # the second source left the files of the first as they were
+    first, last = (set(snapshots.read_version(spark, table, n).parts.values()) for n in (1, 2))
+    assert first < last
+    assert rows_of(got) == rows_of(streaming.streaming_monthly_scd1(spark, sf001))

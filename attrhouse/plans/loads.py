@@ -22,7 +22,7 @@ from attrhouse.plans.common import (
     slice_rows,
 )
 from attrhouse.plans.warehouse import (
-    FACT_SORT, MONTHLY_PARTITION, load_log_rows, read_daily, stored_keys, upsert_daily, upsert_monthly, with_start_month,
+    MONTHLY_PARTITION, load_log_rows, read_daily, stored_keys, upsert_daily, upsert_monthly, with_start_month,
     write_daily, write_monthly,
 )
 from attrhouse.sources import read_table
@@ -114,9 +114,9 @@ def incremental_monthly_load(spark: SparkSession, data_dir: str, first_until: st
     for step, where in enumerate([F.col("report_dt") <= F.lit(first_until), F.col("report_dt") > F.lit(first_until)]):
         facts = monthly_facts(monthly_only, key_map, where=where, key_type="long")
         if step == 0:
-            overwrite_table(facts, table, MONTHLY_SCHEMA_LONG_KEY, partition_by=MONTHLY_PARTITION, sort_by=FACT_SORT)
+            overwrite_table(facts, table, MONTHLY_SCHEMA_LONG_KEY, partition_by=MONTHLY_PARTITION)
         else:
-            append_table(facts, table, MONTHLY_SCHEMA_LONG_KEY, partition_by=MONTHLY_PARTITION, sort_by=FACT_SORT)
+            append_table(facts, table, MONTHLY_SCHEMA_LONG_KEY, partition_by=MONTHLY_PARTITION)
         slices = slice_rows(monthly_only).where(F.col("source_report_dt") <= F.lit(first_until)) if step == 0 else \
             slice_rows(monthly_only).where(F.col("source_report_dt") > F.lit(first_until))
         log = load_log_rows(slices, monthly_only, first_id=first_id).checkpoint(eager=True)

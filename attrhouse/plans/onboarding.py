@@ -14,7 +14,7 @@ from attrhouse.model import (
 from attrhouse.operators import catalog
 from attrhouse.plans.common import RUN_TIME, Inputs, load_inputs, monthly_facts, slice_rows
 from attrhouse.plans.warehouse import (
-    FACT_SORT, MONTHLY_PARTITION, load_log_rows, stored_keys, upsert_monthly, write_tables,
+    MONTHLY_PARTITION, load_log_rows, stored_keys, upsert_monthly, write_tables,
 )
 from attrhouse.sources import read_table
 from attrhouse.sources.sinks import append_table, read_stored, work_root
@@ -86,7 +86,7 @@ def add_monthly_source(spark: SparkSession, root: str, name: str, description: s
     if begun:
         upsert_monthly(spark, table, monthly_facts(inputs, keys, F.col("report_dt").isin(list(begun))))
     if new := months - begun:
-        append_table(monthly_facts(inputs, keys, F.col("report_dt").isin(list(new))), table, MONTHLY_SCHEMA, MONTHLY_PARTITION, FACT_SORT)
+        append_table(monthly_facts(inputs, keys, F.col("report_dt").isin(list(new))), table, MONTHLY_SCHEMA, MONTHLY_PARTITION)
     last = log.agg(F.max("load_id")).first()[0] or 0
     append_table(load_log_rows(pending, inputs, run_time, first_id=last + 1).coalesce(1), log_at, LOAD_LOG_SCHEMA)
     return spec

@@ -79,12 +79,11 @@ def _keyed_as(df: DataFrame, schema: T.StructType) -> T.StructType:
 
 
 def write_monthly(df: DataFrame, path: str) -> int | None:
-    return overwrite_table(df, path, _keyed_as(df, MONTHLY_SCHEMA), partition_by=MONTHLY_PARTITION, sort_by=FACT_SORT)
+    return overwrite_table(df, path, _keyed_as(df, MONTHLY_SCHEMA), partition_by=MONTHLY_PARTITION)
 
 
 def write_daily(df: DataFrame, path: str) -> int | None:
-    return overwrite_table(with_start_month(df), path, _keyed_as(df, DAILY_STORED_SCHEMA), partition_by=DAILY_PARTITION,
-                           sort_by=FACT_SORT)
+    return overwrite_table(with_start_month(df), path, _keyed_as(df, DAILY_STORED_SCHEMA), partition_by=DAILY_PARTITION)
 
 
 def build_tables(spark: SparkSession, data_dir: str, out_root: str, run_time: str = RUN_TIME,
@@ -250,7 +249,7 @@ def reload_monthly_partition(spark: SparkSession, data_dir: str, month: str = "2
 
 def replace_months(rows: DataFrame, root: str, months: set[str]) -> snapshots.Version:
     """A new version of the monthly table at ``root`` with ``rows`` in place of ``months``."""
-    return snapshots.replace_parts(rows, root, MONTHLY_SCHEMA, MONTHLY_PARTITION, months, FACT_SORT)
+    return snapshots.replace_parts(rows, root, MONTHLY_SCHEMA, MONTHLY_PARTITION, months)
 
 
 def stored_keys(inputs: Inputs, root: str) -> DataFrame:

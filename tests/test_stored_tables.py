@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from attrhouse.model import DAILY_SCHEMA, HISTORY_SCHEMA, JOURNAL_SCHEMA, MONTHLY_SCHEMA, SourceSpec, empty_frame
 from attrhouse.plans import history, loads, warehouse
 from attrhouse.plans.deliveries import load_delivery
-from attrhouse.sources import read_table, snapshots
+from attrhouse.sources import read_table, sinks, snapshots
 from attrhouse.sources.sinks import file_layout, overwrite_table, read_stored, work_root
 from attrhouse.sources.slices import SliceError, find_slices, read_slices
 from attrhouse.streaming import loads as streaming
@@ -110,6 +110,22 @@ def test_facts_are_written_without_moving_them_again(spark):
     assert [(r.client_id, r.attribute_id) for r in laid_out.collect()] == [(1, 1), (1, 2), (2, 1)]
 
 
+def test_facts_are_written_without_sorting_them_by_month(spark, monkeypatch):
+    """Sorting would take memory for all facts of a task, several times its wide rows."""
+    months = [f"2025-{m:02}-28" for m in range(1, 13)]
+    rows = spark.createDataFrame([(c, a, m, "v", 2, None, 1, None) for c in (2, 1) for m in months for a in (1, 2)], MONTHLY_SCHEMA).coalesce(1)
+    setting, keys = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"), [(2, 1), (2, 2), (1, 1), (1, 2)]
+    for open_files in (sinks.OPEN_FILES, 3):  # with fewer files than months, Spark sorts the rest
+        monkeypatch.setattr(sinks, "OPEN_FILES", open_files)
+        path = work_root(spark, "test-layout")
+        assert warehouse.write_monthly(rows, path) == 48
+        stored = {m: [(r.client_id, r.attribute_id) for r in spark.read.parquet(f"{path}/report_dt={m}").collect()] for m in months}
+        assert all(sorted(found) == sorted(keys) for found in stored.values())
+        if open_files > len(months):
+            assert all(found == keys for found in stored.values())
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == setting
+
+
 def test_an_empty_month_leaves_no_old_rows(spark):
     root = work_root(spark, "test-months")
     rows = spark.createDataFrame([(1, 1, m, "v", 2, None, 1, None) for m in ("2025-01-31", "2025-02-28")], MONTHLY_SCHEMA)

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from attrhouse.model import conform
 from attrhouse.sources import files
+from attrhouse.sources.sinks import file_layout, open_partitions
 
 #: Partition column of the written folders; the data keeps its own column.
 _PART = "part_of"
@@ -92,7 +93,8 @@ def write_parts(df: DataFrame, root: str, schema: T.StructType, partition_by: st
     returns the parts, which no reader sees before they are published."""
     folder = files.new_folder(f"{root}/data").removeprefix(f"{root}/")
     rows = conform(df, schema).withColumn(_PART, F.col(partition_by).cast("string"))
-    rows.sortWithinPartitions(_PART, *sort_by).write.partitionBy(_PART).parquet(f"{root}/{folder}")
+    with open_partitions(df.sparkSession):
+        file_layout(rows, _PART, sort_by).write.partitionBy(_PART).parquet(f"{root}/{folder}")
     written = files.folder_names(df.sparkSession, f"{root}/{folder}")
     return {unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}" for name in written}
 

@@ -93,8 +93,7 @@ def merge_winners(batch: DataFrame, root: str, key: tuple[str, ...], order: tupl
         touched = {r[0] for r in batch.select(partition).distinct().collect()}
     if not touched.isdisjoint(version.parts):
         batch = dedup.keep_last(snapshots.read_parts(spark, root, version, schema, touched).unionByName(batch), key, order)
-    snapshots.replace_parts(batch, root, schema, partition, touched, ("raw_client_id", "attribute_id"),
-                            version.batches | {stream: batch_id})
+    snapshots.replace_parts(batch, root, schema, partition, touched, batches=version.batches | {stream: batch_id})
 
 
 def _with_digest(df: DataFrame, attributes: tuple[str, ...]) -> DataFrame:

@@ -40,11 +40,13 @@ def pivot_eav_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per client and month, one text column per monthly attribute.
 
     The pivot values are given, so Spark does not run a job to find them;
-    the pivot is a single aggregation keyed by (client, month).
+    the pivot is a single aggregation keyed by (client, month).  Facts are dealt
+    out by client and month first, as an aggregation on both sides of the shuffle would
+    also sort all facts of the tasks that make them.
     """
     inputs, monthly, _ = _facts(spark, data_dir)
     attrs = [(aid, name, spec) for aid, name, spec in inputs.registry.attribute_rows() if spec.is_monthly]
-    wide = monthly.groupBy("client_id", "report_dt").pivot("attribute_id", [aid for aid, _, _ in attrs]) \
+    wide = monthly.repartition("client_id", "report_dt").groupBy("client_id", "report_dt").pivot("attribute_id", [aid for aid, _, _ in attrs]) \
         .agg(F.first("attribute_value"))
     return wide.select("client_id", "report_dt", *[F.col(str(aid)).alias(name) for aid, name, _ in attrs])
 

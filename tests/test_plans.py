@@ -1,7 +1,7 @@
 """Physical plans: built-in expressions only, no single-partition shuffle of
 entity-sized data, and filters pushed to the Parquet scan."""
 
-from attrhouse.plans import reshape, warehouse
+from attrhouse.plans import analysis, reshape, warehouse
 
 
 def plan_text(df) -> str:
@@ -23,3 +23,9 @@ def test_slice_filter_reaches_the_scan(spark, sf001):
 def test_winners_are_pre_aggregated_before_the_shuffle(spark, sf001):
     text = plan_text(warehouse.monthly_scd1_frame(spark, sf001))
     assert "partial_max" in text
+
+
+def test_the_pivot_aggregates_after_dealing_out_the_facts(spark, sf001):
+    """Aggregating before as well would sort all facts of a task."""
+    above, exchange, below = plan_text(analysis.pivot_eav_to_wide(spark, sf001)).partition("Exchange hashpartitioning(client_id")
+    assert exchange and "first(" in above and "first(" not in below

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from attrhouse.functions import data_type_label, parse_date
 from attrhouse.model import MONTHLY_SCHEMA, conform
-from attrhouse.operators import catalog, eav, keys, scd
+from attrhouse.operators import catalog, eav, scd
 from attrhouse.plans.common import (
-    Inputs, client_keys, daily_facts, daily_winners, load_inputs, monthly_facts, monthly_winners,
+    Inputs, client_keys, daily_facts, daily_winners, keyed_winners, load_inputs, monthly_facts, monthly_winners,
 )
 from attrhouse.plans.warehouse import upsert_monthly, write_monthly
 from attrhouse.sources import read_table
@@ -54,7 +54,7 @@ def pivot_eav_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def _keyed_winners(inputs: Inputs, k: DataFrame, spec, winners):
     """Winning wide rows of a source with an int ``client_id``, its value types and attribute ids."""
     src = inputs.source(spec)
-    won = keys.attach_keys(winners(src), k).withColumn("client_id", F.col("client_id").cast("int"))
+    won = keyed_winners(src, k, winners).withColumn("client_id", F.col("client_id").cast("int"))
     types = {f.name: f.dataType for f in src.schema.fields}
     return won, types, {c: inputs.attribute_ids[c] for c in spec.attribute_columns}
 

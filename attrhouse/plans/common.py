@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,6 +18,9 @@ RUN_TIME = "2025-07-01 00:00:00"
 
 WIDE_SOURCES = ("client_cards_daily", "credit_cards_info", "deb_cards_info")
 
+#: Share of a source's rows from which an id counts as frequent.
+FREQUENT = 0.01
+
 
 @dataclass
 class Inputs:
@@ -79,6 +83,29 @@ def daily_winners(df: DataFrame) -> DataFrame:
     return dedup.keep_last(df, dedup.DAILY_KEY, dedup.DAILY_WINNER)
 
 
+def frequent_ids(src: DataFrame) -> list[str]:
+    """Ids on more than the share ``FREQUENT`` of the rows.  The candidates include all of them
+    and some others, so they are counted."""
+    candidates = [i for i in src.freqItems(["id"], FREQUENT).first()[0] or () if i is not None]
+    counts = dict(tuple(r) for r in src.groupBy(F.when(F.col("id").isin(candidates), F.col("id")).alias("id")).count().collect())
+    return [i for i, n in counts.items() if i is not None and n > FREQUENT * sum(counts.values())]
+
+
+def keyed_winners(src: DataFrame, client_map: DataFrame, winners: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The winners of ``src`` with their client keys.
+
+    The rows are dealt out by client, which serves the choice of the winners as well
+    as the join, so they move once.  An id on a large share of the rows, as a placeholder
+    has, would end in one task; its rows are reduced to winners before they move.
+    """
+    frequent = frequent_ids(src)
+    if not frequent:
+        return keys.attach_keys(winners(src.repartition("id")), client_map)
+    is_frequent = F.coalesce(F.col("id").isin(frequent), F.lit(False))
+    return keys.attach_keys(winners(src.where(~is_frequent).repartition("id")), client_map).unionByName(
+        keys.attach_keys(winners(src.where(is_frequent)), client_map))
+
+
 def monthly_facts(inputs: Inputs, client_map: DataFrame, where=None, key_type: str = "int") -> DataFrame:
     """Monthly SCD1 rows of every monthly source.
 
@@ -92,8 +119,7 @@ def monthly_facts(inputs: Inputs, client_map: DataFrame, where=None, key_type: s
         src = inputs.source(spec)
         if where is not None:
             src = src.where(where)
-        won = monthly_winners(src)
-        parts.append(eav.monthly_eav(keys.attach_keys(won, client_map), spec, ids, key_type))
+        parts.append(eav.monthly_eav(keyed_winners(src, client_map, monthly_winners), spec, ids, key_type))
     return reduce(DataFrame.unionByName, parts) if parts else empty_frame(inputs.spark, MONTHLY_SCHEMA)
 
 
@@ -110,10 +136,10 @@ def daily_facts(inputs: Inputs, client_map: DataFrame, where=None, winners_where
         src = inputs.source(spec)
         if where is not None:
             src = src.where(where)
-        won = daily_winners(src)
+        won = keyed_winners(src, client_map, daily_winners)
         if winners_where is not None:
             won = won.where(winners_where)
-        parts.append(eav.daily_eav(keys.attach_keys(won, client_map), spec, ids, key_type))
+        parts.append(eav.daily_eav(won, spec, ids, key_type))
     return reduce(DataFrame.unionByName, parts) if parts else empty_frame(inputs.spark, DAILY_SCHEMA)
 
 

@@ -18,8 +18,8 @@ from attrhouse.model import (
 )
 from attrhouse.operators import catalog, dedup, eav, history, keys
 from attrhouse.plans.common import (
-    RUN_TIME, Inputs, client_keys, daily_facts, daily_winners, load_inputs, monthly_facts, monthly_winners,
-    slice_rows,
+    RUN_TIME, Inputs, client_keys, daily_facts, daily_winners, keyed_winners, load_inputs, monthly_facts,
+    monthly_winners, slice_rows,
 )
 from attrhouse.plans.warehouse import (
     MONTHLY_PARTITION, load_log_rows, read_daily, stored_keys, upsert_daily, upsert_monthly, with_start_month,
@@ -157,9 +157,9 @@ def replay_daily(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     step = 0
     for spec in inputs.registry.daily:
         src = inputs.source(spec)
-        per_slice = dedup.keep_last(src, (spec.slice_col, *dedup.DAILY_KEY),
-                                    tuple(c for c in dedup.DAILY_WINNER if c != spec.slice_col))
-        rows = conform(eav.daily_eav(keys.attach_keys(per_slice, k), spec, ids), DAILY_SCHEMA)
+        per_slice = keyed_winners(src, k, lambda rows: dedup.keep_last(
+            rows, (spec.slice_col, *dedup.DAILY_KEY), tuple(c for c in dedup.DAILY_WINNER if c != spec.slice_col)))
+        rows = conform(eav.daily_eav(per_slice, spec, ids), DAILY_SCHEMA)
         # Staged once, partitioned by slice, so each step reads only its own
         # slice's files; rebalance lets AQE split a large slice over tasks.
         (rows.withColumn("_slice", F.col("row_actual_to")).hint("rebalance", "_slice")
@@ -283,7 +283,7 @@ def _facts_with_ids(inputs: Inputs, k: DataFrame, ids: dict[str, int], monthly:
             continue
         src = inputs.source(spec)
         if monthly:
-            parts.append(eav.monthly_eav(keys.attach_keys(monthly_winners(src), k), spec, ids))
+            parts.append(eav.monthly_eav(keyed_winners(src, k, monthly_winners), spec, ids))
         else:
-            parts.append(eav.daily_eav(keys.attach_keys(daily_winners(src), k), spec, ids))
+            parts.append(eav.daily_eav(keyed_winners(src, k, daily_winners), spec, ids))
     return reduce(DataFrame.unionByName, parts)

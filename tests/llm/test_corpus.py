@@ -245,6 +245,26 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, indexed):
         assert bytes(r.kept) == bytes(b for k, b in enumerate(text) if k not in gone) and r.n_removed == len(gone)
 
 
+@pytest.mark.parametrize("indexed", [repeats.INDEX_BYTES, 0])
+def test_texts_are_dealt_out_once_to_remove_repeats(spark, monkeypatch, tmp_path, indexed):
+    monkeypatch.setattr(repeats, "INDEX_BYTES", indexed)
+    pick = random.Random(21)
+    noise = lambda n: "".join(pick.choices("abcdefgh ", k=n))
+    passage = noise(600)
+    rows = [(k, noise(400) + "ABCDEFGHIJKLMNOPQRST"[k] + passage + "ABCDEFGHIJKLMNOPQRST"[k] + noise(400)) for k in range(20)] + [(None, passage)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/texts")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = repeats.remove_repeats(spark.read.parquet(f"{tmp_path}/texts"))
+        got = kept.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(r.n_removed for r in got) == [0] + [600] * 20
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange \[doc_id#\d+L, text#\d+\]", plan)
+
+
 def test_a_passage_quoted_everywhere_is_not_indexed_at_once(spark, monkeypatch):
     pick = random.Random(14)
     noise = lambda n: "".join(pick.choices("abcdefgh ", k=n))

@@ -52,6 +52,14 @@ def test_search_matches_scores_of_all_documents(spark, monkeypatch, segment):
     assert sorted((tuple(r) for r in got), key=str) == ranked(docs, items, 12)
 
 
+def test_terms_are_counted_in_text_batches_as_the_pattern_finds_them(spark):
+    texts = [None, "", " ... ", "The the É-é", "漢字 x1_1", "\x00a\x7fb\n", "w " * 3000]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [len(TERM.findall(t or "")) for t in texts]
+    assert search.count_terms(docs) == (sum(n > 0 for n in found), sum(found))
+    assert search.count_terms(docs.limit(0)) == (0, 0)
+
+
 def test_search_without_documents_or_queries(spark):
     items = spark.createDataFrame([(1, "word")], "item_id bigint, text string")
     empty = search.write_index(table(spark, []).limit(0), f"{work_root(spark, 'test-search')}/index")

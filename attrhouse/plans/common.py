@@ -21,6 +21,9 @@ WIDE_SOURCES = ("client_cards_daily", "credit_cards_info", "deb_cards_info")
 #: Share of a source's rows from which an id counts as frequent.
 FREQUENT = 0.01
 
+#: Wide rows that a task gets when a source is dealt out.
+ROWS_PER_TASK = 1_000_000
+
 
 @dataclass
 class Inputs:
@@ -83,6 +86,13 @@ def daily_winners(df: DataFrame) -> DataFrame:
     return dedup.keep_last(df, dedup.DAILY_KEY, dedup.DAILY_WINNER)
 
 
+def partitions_for(spark: SparkSession, rows: int) -> tuple[int, ...]:
+    """The number of partitions to deal out ``rows`` wide rows to, if the session's own number is
+    too small for ``ROWS_PER_TASK``; otherwise nothing, which lets Spark join small ones."""
+    needed = -(-rows // ROWS_PER_TASK)
+    return (needed,) if needed > int(spark.conf.get("spark.sql.shuffle.partitions")) else ()
+
+
 def frequent_ids(src: DataFrame) -> list[str]:
     """Ids on more than the share ``FREQUENT`` of the rows.  The candidates include all of them
     and some others, so they are counted."""

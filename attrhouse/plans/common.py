@@ -93,26 +93,29 @@ def partitions_for(spark: SparkSession, rows: int) -> tuple[int, ...]:
     return (needed,) if needed > int(spark.conf.get("spark.sql.shuffle.partitions")) else ()
 
 
-def frequent_ids(src: DataFrame) -> list[str]:
-    """Ids on more than the share ``FREQUENT`` of the rows.  The candidates include all of them
-    and some others, so they are counted."""
+def frequent_ids(src: DataFrame) -> tuple[list[str], int]:
+    """Ids on more than the share ``FREQUENT`` of the rows, and the number of rows.  The
+    candidates include all of these ids and some others, so they are counted."""
     candidates = [i for i in src.freqItems(["id"], FREQUENT).first()[0] or () if i is not None]
     counts = dict(tuple(r) for r in src.groupBy(F.when(F.col("id").isin(candidates), F.col("id")).alias("id")).count().collect())
-    return [i for i, n in counts.items() if i is not None and n > FREQUENT * sum(counts.values())]
+    total = sum(counts.values())
+    return [i for i, n in counts.items() if i is not None and n > FREQUENT * total], total
 
 
 def keyed_winners(src: DataFrame, client_map: DataFrame, winners: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The winners of ``src`` with their client keys.
 
     The rows are dealt out by client, which serves the choice of the winners as well
-    as the join, so they move once.  An id on a large share of the rows, as a placeholder
-    has, would end in one task; its rows are reduced to winners before they move.
+    as the join, so they move once, to more tasks the more rows there are.  An id on a large
+    share of the rows, as a placeholder has, would end in one task; its rows are reduced to
+    winners before they move.
     """
-    frequent = frequent_ids(src)
+    frequent, rows = frequent_ids(src)
+    partitions = partitions_for(src.sparkSession, rows)
     if not frequent:
-        return keys.attach_keys(winners(src.repartition("id")), client_map)
+        return keys.attach_keys(winners(src.repartition(*partitions, "id")), client_map)
     is_frequent = F.coalesce(F.col("id").isin(frequent), F.lit(False))
-    return keys.attach_keys(winners(src.where(~is_frequent).repartition("id")), client_map).unionByName(
+    return keys.attach_keys(winners(src.where(~is_frequent).repartition(*partitions, "id")), client_map).unionByName(
         keys.attach_keys(winners(src.where(is_frequent)), client_map))
 
 

@@ -1,6 +1,8 @@
 """Physical plans: built-in expressions only, no single-partition shuffle of
 entity-sized data, and filters pushed to the Parquet scan."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from attrhouse.plans import analysis, common, reshape, warehouse
@@ -50,3 +52,15 @@ def test_rows_move_once_for_winners_and_keys(spark, tmp_path):
             ((r.id, r.report_dt, r.loading_id, int(r.id) + 1) for r in last), key=lambda r: tuple(map(str, r)))
         moved = plan_text(keyed).count("Exchange hashpartitioning(id")
         assert moved == (1 if name == "even" else 3)  # a frequent id's rows are reduced before they move
+
+
+def test_a_source_goes_to_more_tasks_the_more_rows_it_has(spark, monkeypatch):
+    """Ids are made up for the test."""
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    client_map = spark.range(3000).select(F.col("id").cast("string").alias("raw_client_id"), (F.col("id") + 1).alias("client_id"))
+    for rows, tasks in ((3000, 30), (500, 8)):  # the session's own number is 8
+        source = spark.range(rows).select(F.col("id").cast("string"), F.lit("2025-01-31").alias("report_dt"), F.lit("2025-05-01").alias(
+            "row_update_dtime"), F.lit(1).alias("loading_id"), F.lit(None).cast("string").alias("row_hash_val"))
+        keyed = common.keyed_winners(source, client_map.hint("merge"), common.monthly_winners)
+        assert re.search(r"Exchange hashpartitioning\(id#\d+, (\d+)\)", plan_text(keyed))[1] == str(tasks)
+        assert keyed.where("client_id = CAST(id AS INT) + 1").count() == rows
